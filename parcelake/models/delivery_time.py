@@ -96,13 +96,15 @@ class DeliveryTimeModel:
         spread = max(self.promise_error - self.median_error, _LEAST_SPREAD)
         scale = spread / math.log(PROMISE_KEPT / (1 - PROMISE_KEPT))
         margin = F.coalesce(to_log(F.col("promised_days") + 0.5) - typical, F.lit(spread))
-        promise = F.ceil(from_log(F.col("expected") + self.promise_error))
+        days = F.round(from_log(typical), 2)
+        # Deliveries take whole days, so the quantile's fraction of a day keeps no further promise.
+        promise = F.greatest(F.floor(from_log(F.col("expected") + self.promise_error)), F.ceil(days))
         return (
             _with_effects(orders, self.effects)
             .withColumn("expected", expected)
             .select(
                 *orders.columns,
-                F.round(from_log(typical), 2).alias("predicted_days"),
+                days.alias("predicted_days"),
                 promise.cast("int").alias("promise_days"),
                 F.round(1 / (1 + F.exp(margin / scale)), 6).alias("late_probability"),
             )

@@ -18,7 +18,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
 
 
 def _unshared(key: str) -> Column:
-    return F.when(F.isnotnull(key), F.col(key))
+    """The key's own value, in a form that the optimizer does not fold back into the column."""
+    return F.greatest(key, key)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

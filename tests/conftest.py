@@ -66,3 +66,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_exports(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)

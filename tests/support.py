@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,11 +14,48 @@ from parcelake.sources.datasets import EXPORTS, INBOX_LINES, ORDER_UPDATES
 
 DATASETS = (*EXPORTS, ORDER_UPDATES, INBOX_LINES)
 
+# A made-up delivery of the six exports.
+CSV_EXPORTS = {
+    "orders": (
+        "order_id,customer_id,order_purchase_timestamp,"
+        "order_delivered_customer_date,order_estimated_delivery_date\n"
+        "o1,c1,2024-07-24 23:59:59,2024-08-02 00:00:01,2024-08-01 00:00:00\n"
+        "o2,c1,,,2024-08-01 00:00:00\n"
+    ),
+    "order_items": (
+        "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\r\n"
+        + "o1,1,p1,s1,2024-07-30 00:00:00,10.5,2\r\n" * 2
+    ),
+    "customers": (
+        "customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\n"
+        '"c1","b1","01037","vila ""nova"", sul",AA\n'
+    ),
+    "products": 'product_id,product_category_name\np1,\np2,""\np3, \n',
+    "sellers": (
+        "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
+        "s1,01037,porto,AA\ns2,,porto,AA\n"
+    ),
+    "geolocation": (
+        "geolocation_zip_code_prefix,geolocation_lat,geolocation_lng\n"
+        "01037,-10,-45\n01037,-10,-45\n1037,-40,-45\n01037,,-45\n,1,1\n"
+    ),
+}
+
+
+def write_csv_exports(folder, pattern="{dataset}.csv", without=None):
+    folder.mkdir(exist_ok=True)
+    for name in CSV_EXPORTS.keys() - {without}:
+        (folder / pattern.format(dataset=name)).write_text(CSV_EXPORTS[name])
+    return folder
+
 
 def write_rows(path, dataset, rows):
-    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    """Write under a hidden name first, so that a running stream never sees half a file."""
+    hidden = Path(path).with_name(".unfinished")
+    hidden.parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(dataset.columns, row)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(dataset.schema)), path)
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(dataset.schema)), hidden)
+    hidden.rename(path)
 
 
 def write_exports(folder, **rows_by_name):
@@ -97,3 +135,15 @@ def final_plan(rows):
     """Run the query, and return the plan that adaptive execution ended with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def least_distance_sum(points):
+    """The least sum of distances to the points, by searching an ever finer grid."""
+    points = np.array(points, dtype=float)
+    steps = np.stack(np.meshgrid(*[np.linspace(-1, 1, 7)] * 2), axis=-1).reshape(-1, 2)
+    best, reach = np.median(points, axis=0), np.ptp(points, axis=0).max()
+    for _ in range(45):
+        tried = best + steps * reach
+        costs = np.linalg.norm(tried[:, None] - points, axis=2).sum(axis=1)
+        best, reach = tried[costs.argmin()], reach * 0.6
+    return costs.min()
