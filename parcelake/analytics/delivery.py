@@ -11,6 +11,7 @@ from parcelake.functions.delivery import (
     DELAY,
     delay_counts,
     delivery_delay,
+    is_late,
     late_share,
     status_is_none_of,
 )
@@ -24,6 +25,8 @@ from parcelake.sources.datasets import (
     APPROVED,
     DELIVERED,
     HANDED_OVER,
+    MILESTONES,
+    ORDER_ITEMS,
     PROMISED,
     PURCHASED,
 )
@@ -95,6 +98,46 @@ def delivery_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who made orders late, month by month, and by how many days in all.
+
+    The cause is the 'seller' if the handover missed the order's first shipping limit by at least
+    the delay, the 'carrier' if it kept to that day, 'both' in between, and otherwise 'unknown'.
+    """
+    market = Marketplace(spark, data_dir)
+    month = month_of(PURCHASED).alias("purchase_month")
+    late = market.orders(month, HANDED_OVER, delivery_delay()).where(is_late())
+    lines = market.tables.read(ORDER_ITEMS)
+    limits = lines.groupBy("order_id").agg(F.min("shipping_limit_date").alias("limit"))
+    overrun = F.datediff(HANDED_OVER, "limit")
+    cause = (
+        F.when(overrun >= F.col(DELAY), "seller")
+        .when(overrun > 0, "both")
+        .when(overrun <= 0, "carrier")
+        .otherwise("unknown")
+    )
+    return (
+        late.join(limits, "order_id", "left")
+        .groupBy("purchase_month", cause.alias("cause"))
+        .agg(F.count("*").alias("late_orders"), F.sum(DELAY).alias("days_late"))
+    )
+
+
+def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's orders reached each milestone, to see where they drop out.
+
+    An order with a later milestone has passed the earlier ones, even if their dates are missing.
+    """
+    later = {"approved": MILESTONES[1:], "shipped": MILESTONES[2:], "delivered": MILESTONES[3:]}
+    orders = Marketplace(spark, data_dir).orders(
+        month_of(PURCHASED).alias("purchase_month"),
+        *(F.coalesce(*times).isNotNull().alias(stage) for stage, times in later.items()),
+        F.col("order_status").isin(*ABANDONED_STATUSES).alias("abandoned"),
+    )
+    counts = (F.count_if(stage).alias(f"{stage}_count") for stage in (*later, "abandoned"))
+    return orders.groupBy("purchase_month").agg(F.count("*").alias("order_count"), *counts)
+
+
 def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day and state, the orders that were bought but not yet delivered.
 

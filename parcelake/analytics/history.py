@@ -1,10 +1,30 @@
-"""Periods of validity: how long orders kept a status, and buyers an address."""
+"""The past as it was: orders on a given day, and how long statuses and addresses held."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelake.marketplace import BUYER, Marketplace, zip_of
+from parcelake.operators.dedupe import newest
 from parcelake.operators.ordered import runs
-from parcelake.sources.datasets import ORDER_UPDATES, PURCHASED, VERSION
+from parcelake.plans import star
+from parcelake.sources.datasets import ORDER_UPDATES, ORDERS, PURCHASED, VERSION
+from parcelake.sources.deliveries import ParquetDelivery
+
+
+def fact_orders_as_of(
+    spark: SparkSession, data_dir: str, day: date = date(2025, 1, 31)
+) -> DataFrame:
+    """The order fact as it stood at the end of ``day``, to reproduce a closing report.
+
+    The day must not precede the export, which is the oldest state on record.
+    """
+    tables = ParquetDelivery(spark, data_dir)
+    updates = tables.read(ORDER_UPDATES).where(F.to_date("updated_at") <= day)
+    # Exported rows have no version, which puts them before every update.
+    versions = tables.read(ORDERS).unionByName(updates, allowMissingColumns=True)
+    return star.order_fact(newest(versions, ["order_id"], VERSION).select(*ORDERS.columns))
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,25 @@ def seller_rolling_late_rate(spark: SparkSession, data_dir: str, days: int = 30)
     return rolling.withColumn("late_share", F.col("window_late") / F.col("window_orders"))
 
 
+def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each category depends on few sellers, among those with revenue in it.
+
+    ``concentration`` is the Herfindahl index, the sum of squared shares: 1 for a sole seller.
+    """
+    market = Marketplace(spark, data_dir)
+    lines = market.lines("product_id", "seller_id", price_cents()).where("seller_id IS NOT NULL")
+    revenue = F.sum("price_cents").alias("price_cents")
+    offers = market.with_category(lines.groupBy("product_id", "seller_id").agg(revenue))
+    sellers = offers.groupBy("category_name", "seller_id").agg(revenue).where("price_cents > 0")
+    own = F.col("price_cents").cast("double")
+    return sellers.groupBy("category_name").agg(
+        F.count("*").alias("seller_count"),
+        money(F.sum("price_cents")).alias("revenue"),
+        (F.max(own) / F.sum(own)).alias("top_seller_share"),
+        (F.sum(own * own) / F.sum(own) ** 2).alias("concentration"),
+    )
+
+
 def shipping_lane_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, freight and lateness on every lane from a seller's state to a customer's state."""
     market = Marketplace(spark, data_dir)

@@ -51,7 +51,10 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _intake(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     lake = Lakehouse(spark)
     landed = intake.land_files(lake, inbox.read_lines(spark, arguments.folder))
-    return intake.quarantine_lines(lake, landed)
+    rejected, accepted = intake.quarantine_lines(lake, landed)
+    if arguments.refresh:
+        refresh.refresh(lake, accepted)
+    return rejected
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -100,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("intake", parents=[shared], help="land and check CSV files")
     command.add_argument("folder", help="the folder with the CSV files")
+    command.add_argument("--refresh", action="store_true", help="then refresh from the sound lines")
     command.set_defaults(action=_intake)
 
     command = commands.add_parser("sql", parents=[shared], help="query the star schema")

@@ -17,7 +17,8 @@ def great_circle_km(from_lat: str, from_lng: str, to_lat: str, to_lng: str) -> C
     """The haversine distance: exactly 0 between equal points, null if a coordinate is."""
 
     def haversine(start: str, end: str) -> Column:
-        return F.sin(F.radians(F.col(end) - F.col(start)) / 2) ** 2
+        sine = F.sin(F.radians(F.col(end) - F.col(start)) / 2)
+        return sine * sine
 
     narrowing = F.cos(F.radians(from_lat)) * F.cos(F.radians(to_lat))
     half_chord = F.sqrt(haversine(from_lat, to_lat) + narrowing * haversine(from_lng, to_lng))

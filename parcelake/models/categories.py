@@ -95,7 +95,8 @@ def _learn_classes(known: DataFrame) -> DataFrame:
         mean = F.try_divide(total, count)
         scatter = squares - total * mean + _PRIOR_PRODUCTS * _PRIOR_VARIANCE
         variance = scatter / (count + _PRIOR_PRODUCTS)
-        moments += [mean.alias(f"{feature}_mean"), variance.alias(f"{feature}_variance")]
+        bell = {"mean": mean, "variance": variance, "peak": -F.log(variance) / 2}
+        moments += [column.alias(f"{feature}_{name}") for name, column in bell.items()]
     in_fold = Window.partitionBy("fold")
     most_common_first = in_fold.orderBy(F.desc("products"), "known_category")
     return (
@@ -121,5 +122,5 @@ def _learn_seller_ranges(known: DataFrame, classes: DataFrame) -> DataFrame:
 def _log_likelihood(feature: str) -> Column:
     """0 if the product lacks the feature; as for three deviations off if only the class does."""
     value, mean, variance = (F.col(feature + part) for part in ("", "_mean", "_variance"))
-    fit = -((value - mean) ** 2 / variance + F.log(variance)) / 2
+    fit = F.col(f"{feature}_peak") - (value - mean) * (value - mean) / (2 * variance)
     return F.when(value.isNull(), 0.0).otherwise(F.coalesce(fit, F.lit(-4.5)))

@@ -1,15 +1,17 @@
 """The geometric median of groups of any size, with a proven error.
 
-Each group is summed up on a polar grid around a first guess. The rings widen with the distance,
-so the grid has a fixed number of cells, each small for how far away it lies. The sum of distances
-to the cells' means is never above the true sum, and with their variances added never below it.
-Where the two are not yet close enough, the grid is laid again around the better guess.
+Each group is summed up on a polar grid around a guess. The rings widen with the distance, so the
+grid has a fixed number of cells, each small for how far away it lies. The sum of distances to the
+cells' means is never above the true sum, and with their variances added never below it.
+
+Where the two are not yet close enough, a grid is laid around the better guess. The points nearer
+to the previous guess keep theirs, or the search could swing between two equally good towns.
 """
 
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelake import kernels
@@ -19,11 +21,13 @@ from parcelake.scratch import materialize
 RELATIVE_ERROR = 9e-4
 ERROR_PER_POINT = 9e-7
 
-# Cells are about as long as they are wide. Across the whole globe that makes some 90,000 of them.
+# Cells are about as long as they are wide. Across the whole globe that makes some 90,000 per grid.
 _SECTOR_ANGLE = 2 * math.pi / 160
 _INNER_RADIUS = 1e-7
 _MAX_PASSES = 20
 
+_GUESSES = ["guess_lat", "guess_lng", "previous_lat", "previous_lng"]
+
 
 def geometric_medians(points: DataFrame, key: str) -> DataFrame:
     """Per ``key``: ``point_count``, and the ``lat`` and ``lng`` with the least sum of distances.
@@ -31,24 +35,33 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
     Distances are straight lines in degrees. The sum exceeds the least possible one by at most
     ``RELATIVE_ERROR`` of it plus ``ERROR_PER_POINT`` for each point.
     """
-    guesses = points.groupBy(key).agg(
-        *(F.percentile_approx(axis, 0.5, 100).alias(axis) for axis in ("lat", "lng"))
-    )
-    guesses, settled = materialize(guesses), []
+    middle = [F.percentile_approx(axis, 0.5, 100) for axis in ("lat", "lng")]
+    guesses = materialize(points.groupBy(key).agg(*middle, *middle).toDF(key, *_GUESSES))
+    settled = []
     for _ in range(_MAX_PASSES):
         improved = materialize(_improve(points, guesses, key))
-        settled.append(improved.where("proven").drop("proven"))
-        guesses = improved.where("NOT proven").select(key, "lat", "lng")
+        settled.append(improved.where("proven").select(key, "point_count", "lat", "lng"))
+        unproven = improved.where("NOT proven").select(key, "lat", "lng", *_GUESSES[:2])
+        guesses = unproven.toDF(key, *_GUESSES)
         if guesses.isEmpty():
             return reduce(DataFrame.union, settled)
     raise ArithmeticError(f"Some geometric medians were not proven in {_MAX_PASSES} passes.")
 
 
+def _offset(origin: str) -> tuple[Column, Column]:
+    return F.col("lng") - F.col(f"{origin}_lng"), F.col("lat") - F.col(f"{origin}_lat")
+
+
+def _grid_cell() -> list[Column]:
+    (x, y), (old_x, old_y) = _offset("guess"), _offset("previous")
+    stays = old_x * old_x + old_y * old_y < x * x + y * y
+    x, y = F.when(stays, old_x).otherwise(x), F.when(stays, old_y).otherwise(y)
+    log_radius = F.log(x * x + y * y + _INNER_RADIUS**2) / 2
+    return [stays, F.floor(log_radius / _SECTOR_ANGLE), F.floor(F.atan2(y, x) / _SECTOR_ANGLE)]
+
+
 def _improve(points: DataFrame, guesses: DataFrame, key: str) -> DataFrame:
-    origin = [key, "origin_lat", "origin_lng"]
-    x, y = F.col("lng") - F.col("origin_lng"), F.col("lat") - F.col("origin_lat")
-    ring = F.floor(F.log(F.greatest(F.hypot(x, y), F.lit(_INNER_RADIUS))) / _SECTOR_ANGLE)
-    sector = F.floor(F.atan2(y, x) / _SECTOR_ANGLE)
+    x, y = _offset("guess")
     cell = F.struct(
         F.avg(x).alias("x"),
         F.avg(y).alias("y"),
@@ -56,10 +69,10 @@ def _improve(points: DataFrame, guesses: DataFrame, key: str) -> DataFrame:
         (F.var_pop(x) + F.var_pop(y)).alias("variance"),
     )
     grids = (
-        lookup(points, guesses.toDF(*origin), key, "inner")
-        .groupBy(*origin, ring, sector)
+        lookup(points, guesses, key, "inner")
+        .groupBy(key, *_GUESSES[:2], *_grid_cell())
         .agg(cell.alias("cell"))
-        .groupBy(*origin)
+        .groupBy(key, *_GUESSES[:2])
         .agg(F.collect_list("cell").alias("cells"), F.sum("cell.weight").alias("point_count"))
     )
     solve = F.arrow_udf(kernels.weighted_medians, "x double, y double, cost double, floor double")
@@ -67,7 +80,8 @@ def _improve(points: DataFrame, guesses: DataFrame, key: str) -> DataFrame:
     return grids.withColumn("median", solve("cells")).select(
         key,
         "point_count",
-        (F.col("origin_lat") + F.col("median.y")).alias("lat"),
-        (F.col("origin_lng") + F.col("median.x")).alias("lng"),
+        *_GUESSES[:2],
+        (F.col("guess_lat") + F.col("median.y")).alias("lat"),
+        (F.col("guess_lng") + F.col("median.x")).alias("lng"),
         (F.col("median.cost") <= allowed).alias("proven"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from parcelake.operators.joins import null_safe_join
 from parcelake.scratch import materialize
 
-_SLICE = "_slice"
+_SLICE, _WHOLE_TABLE = "_slice", "_whole_table"
 
 
 def scan_in_order(
@@ -28,10 +28,12 @@ def scan_in_order(
     """Add ``running_x`` and ``total_x`` for each of ``sums``, and ``next_x`` for each of ``leads``.
 
     ``order`` names columns that, ascending, tell all rows of a group apart. A running total
-    includes its own row. The summed columns must not be null.
+    includes its own row. The summed columns must not be null. Without keys, all rows are one group.
     """
+    if not keys:
+        rows, keys = rows.withColumn(_WHOLE_TABLE, F.lit(0)), [_WHOLE_TABLE]
     slices = _Slices(rows, keys, order)
-    return slices.scan(slices.rows, sums=sums, leads=leads).drop(_SLICE)
+    return slices.scan(slices.rows, sums=sums, leads=leads).drop(_SLICE, _WHOLE_TABLE)
 
 
 def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from parcelake.functions.geo import chord, great_circle_km, unit_vector
 from parcelake.operators.joins import lookup
 from parcelake.scratch import materialize
+from parcelake.session import fixed_partitions
 
 SITES_PER_LEAF = 64
 
-# The coarsest grid has cells of 90 degrees. Each finer one cuts them 8 by 8, down to centimetres.
+# The coarsest grid has cells of 90 degrees. Each finer one cuts them 4 by 4, to below a metre.
 _TOP_ROWS, _TOP_COLUMNS, _TOP_DEGREES = 2, 4, 90
-_BITS_PER_LEVEL = 3
-_FINEST_LEVEL = 9
+_BITS_PER_LEVEL = 2
+_FINEST_LEVEL = 14
 _ROW_STRIDE = 2**32
 
 # Keeps sites that tie for nearest from being told apart by the last bits of a double.
@@ -34,11 +35,12 @@ class SiteIndex:
     """An index of ``sites``: rows with a unique ``site``, ``lat``, ``lng`` and a ``weight``.
 
     Sites at the very same place act as one, the smallest of them, with their weights added.
+    Each search reads ``sites`` again, so they should be a stored table.
     """
 
     def __init__(self, sites: DataFrame, sites_per_leaf: int = SITES_PER_LEAF):
         summary = [F.min("site").alias("site"), F.sum("weight").alias("weight")]
-        places = materialize(sites.groupBy("lat", "lng").agg(*summary)).withColumns(unit_vector())
+        places = sites.groupBy("lat", "lng").agg(*summary).withColumns(unit_vector())
         level = F.col("level")
         cells = materialize(
             places.withColumn("level", F.explode(F.lit(list(range(_FINEST_LEVEL + 1)))))
@@ -51,10 +53,12 @@ class SiteIndex:
                 *(F.max(axis).alias(f"{axis}_max") for axis in _AXES),
             )
         )
-        crowded = F.max(F.when(F.col("places") > sites_per_leaf, level + 1))
-        depth = min(cells.agg(F.zeroifnull(crowded)).first()[0], _FINEST_LEVEL)
-        self._grids = [cells.where(level == number) for number in range(depth + 1)]
-        self._places = places.select(
+        depth, self._top_cells = cells.agg(
+            F.zeroifnull(F.max(F.when(F.col("places") > sites_per_leaf, level + 1))),
+            F.collect_list(F.when(level == 0, F.col("cell"))),
+        ).first()
+        depth = min(depth, _FINEST_LEVEL)
+        leaves = places.select(
             _cell(F.lit(depth)).alias("parent"),
             F.lit(None).cast("bigint").alias("cell"),
             "site",
@@ -63,6 +67,9 @@ class SiteIndex:
             F.col("lng").alias("site_lng"),
             *(F.col(axis).alias(f"{axis}_{end}") for axis in _AXES for end in ("min", "max")),
         )
+        first, *deeper = *(cells.where(level == number + 1) for number in range(depth)), leaves
+        # The eight top cells have at most 16 cells, or one leaf of sites, each.
+        self._levels = [F.broadcast(first), *deeper]
 
     def nearest(self, points: DataFrame, key: str) -> DataFrame:
         """Each point's nearest ``site`` and its ``distance_km``. Ties go to the smallest site.
@@ -72,8 +79,8 @@ class SiteIndex:
         to_nearest_side, to_farthest_corner, _ = _box_distances()
         certain_reach = F.min(to_farthest_corner).over(Window.partitionBy(key)) + _SLACK
         may_be_nearest = to_nearest_side <= certain_reach
-        searches = _start(points.select(key, "lat", "lng"))
-        for grid in self._grids:
+        searches = self._start(points.select(key, "lat", "lng"), key)
+        for grid in self._levels[:-1]:
             searches = (
                 lookup(searches, grid, "parent", "inner")
                 .withColumn("may_be_nearest", may_be_nearest)
@@ -82,7 +89,7 @@ class SiteIndex:
             )
         distance = great_circle_km("lat", "lng", "site_lat", "site_lng").alias("distance_km")
         return (
-            lookup(searches, self._places, "parent", "inner")
+            lookup(searches, self._levels[-1], "parent", "inner")
             .groupBy(key)
             .agg(F.min(F.struct(distance, "site")).alias("nearest"))
             .select(key, "nearest.site", "nearest.distance_km")
@@ -99,8 +106,9 @@ class SiteIndex:
         counts_whole = F.greatest(to_farthest_corner, diagonal) <= reach
         group = F.coalesce("group", F.when(counts_whole, F.struct("site", "weight")))
         undecided = F.isnotnull("x_min") & (to_nearest_side <= reach)
-        searches = _start(points.select(key, "radius_km", "lat", "lng", F.lit(None).alias("group")))
-        for grid in (*self._grids, self._places):
+        searches = self._start(points.select(key, "radius_km", "lat", "lng"), key)
+        searches = searches.withColumn("group", F.lit(None))
+        for grid in self._levels:
             searches = (
                 lookup(searches, grid, "parent")
                 .where(F.isnotnull("group") | undecided)
@@ -110,6 +118,12 @@ class SiteIndex:
             )
         return searches.select(key, "radius_km", "group.*")
 
+    def _start(self, points: DataFrame, key: str) -> DataFrame:
+        """A search is much work for a few bytes, so even few points are spread over all cores."""
+        tasks = fixed_partitions(points.sparkSession)
+        spread = points.repartition(tasks, key).withColumns(unit_vector())
+        return spread.withColumn("parent", F.explode(F.lit(self._top_cells).cast("array<bigint>")))
+
 
 def _cell(level: Column) -> Column:
     """The number of the cell in which ``lat`` and ``lng`` lie."""
@@ -122,11 +136,6 @@ def _cell(level: Column) -> Column:
     return index("lat", _TOP_ROWS) * _ROW_STRIDE + index("lng", _TOP_COLUMNS)
 
 
-def _start(points: DataFrame) -> DataFrame:
-    top = [row * _ROW_STRIDE + column for row in range(_TOP_ROWS) for column in range(_TOP_COLUMNS)]
-    return points.withColumns(unit_vector()).withColumn("parent", F.explode(F.lit(top)))
-
-
 def _box_distances() -> tuple[Column, Column, Column]:
     """From a point to the nearest side and the farthest corner of a box, and across the box."""
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from parcelake.functions.parsing import parse, unquote
 from parcelake.lakehouse import Lakehouse
 from parcelake.plans import star
+from parcelake.plans.refresh import refresh, table_sizes
 from parcelake.sources import inbox
 from parcelake.sources.datasets import INBOX_LINES, ORDER_ITEMS, ORDERS, PURCHASED, Dataset
-from parcelake.sources.deliveries import ParquetDelivery
+from parcelake.sources.deliveries import InboxDelivery, ParquetDelivery
 
 LANDING_PREFIX = "inbox"
 
@@ -94,11 +95,10 @@ def read_leniently(
 
     A malformed field is null, and harms neither its line nor the other fields.
     """
-    lines = inbox.csv_files(lines, f"{dataset.name}_")
+    lines = inbox.files_of(lines, dataset)
     schema = dataset.schema_for([*dataset.columns, *extra_columns])
-    texts = inbox.read_records(lines, inbox.read_headers(lines)).select(
-        "file_path", "columns", *(inbox.field(name).alias(name) for name in schema.names)
-    )
+    records = inbox.read_records(lines, inbox.read_headers(lines))
+    texts = records.select("file_path", "columns", *map(inbox.field, schema.names))
     return texts.withColumns(
         {field.name: parse(F.col(field.name), field.dataType.simpleString()) for field in schema}
     )
@@ -151,10 +151,10 @@ def _fault(reason: Column, column_name: Column, index: Column) -> Column:
     return F.struct(reason.alias("reason"), column_name.alias("column_name"), index.alias("index"))
 
 
-def quarantine_lines(lake: Lakehouse, lines: DataFrame) -> DataFrame:
-    """Split the CSV files' data lines into ``rejected_lines`` and ``accepted_lines``.
+def quarantine_lines(lake: Lakehouse, lines: DataFrame) -> tuple[DataFrame, InboxDelivery]:
+    """Split the CSV files' data lines into the rejected ones and a delivery of all others.
 
-    The first is stored in the quarantine zone and returned, the second is stored in silver.
+    They are stored as quarantine table ``rejected_lines`` and silver table ``accepted_lines``.
     """
     lines = inbox.csv_files(lines)
     headers = inbox.read_headers(lines)
@@ -163,9 +163,17 @@ def quarantine_lines(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     data_lines = inbox.read_records(lines, headers).select(*INBOX_LINES.columns)
     accepted = data_lines.join(rejected, list(INBOX_LINES.key), "left_anti")
     lake.silver.replace("accepted_lines", accepted)
-    return rejected
+    return rejected, InboxDelivery(lake.silver.read("accepted_lines"), headers)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all CSV lines against their headers and column types, and set the bad ones aside."""
-    return quarantine_lines(Lakehouse(spark), _inbox_lines(spark, data_dir))
+    rejected, _ = quarantine_lines(Lakehouse(spark), _inbox_lines(spark, data_dir))
+    return rejected
+
+
+def inbox_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the warehouse from the sound lines of dirty CSV files, and report the table sizes."""
+    lake = Lakehouse(spark)
+    _, accepted = quarantine_lines(lake, _inbox_lines(spark, data_dir))
+    return table_sizes(spark, refresh(lake, accepted))

@@ -65,7 +65,7 @@ def refresh(
 def _land_for(steps: Sequence[Step], lake: Lakehouse, delivery: Delivery) -> list[StoredTable]:
     delivered = [dataset for dataset in EXPORTS if delivery.has(dataset)]
     if not delivered:
-        raise FileNotFoundError(f"There are no exports in {delivery.folder}.")
+        raise FileNotFoundError("The delivery holds none of the exports.")
     needed = [dataset for dataset in delivered if any(dataset in step.needs for step in steps)]
     return land(lake, delivery, needed)
 
@@ -73,7 +73,7 @@ def _land_for(steps: Sequence[Step], lake: Lakehouse, delivery: Delivery) -> lis
 def _run_if_delivered(step: Step, lake: Lakehouse, delivery: Delivery) -> list[StoredTable]:
     for dataset in step.needs:
         if not delivery.has(dataset):
-            raise FileNotFoundError(f"There is no {dataset.name} export in {delivery.folder}.")
+            raise FileNotFoundError(f"The delivery lacks the {dataset.name} export.")
     return step.run(lake)
 
 

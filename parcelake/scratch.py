@@ -12,17 +12,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelake.session import runs_in_one_process
 from parcelake.sources.files import hadoop_path
 
 _own_folders: dict[str, str] = {}
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder that every executor can reach."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -1,4 +1,4 @@
-"""Starting a Spark session, and running independent jobs in it at the same time."""
+"""Starting a Spark session, and making use of its cores."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,9 +10,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows that share a key compress well, so a hot partition is slow long before it is large.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -25,6 +29,23 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The number of partitions for work that adaptive execution cannot size by its bytes.
+
+    It follows the cores unless the session sets one. A cluster may still be growing when it is
+    asked, so it never gets less than Spark's default.
+    """
+    if chosen := spark.conf.getAll.get(SHUFFLE_PARTITIONS):
+        return int(chosen)
+    least = 1 if runs_in_one_process(spark) else int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return max(spark.sparkContext.defaultParallelism, least)
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -3,13 +3,21 @@
 from collections.abc import Mapping
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
-from parcelake.scratch import runs_in_one_process
+from parcelake.session import runs_in_one_process
+
+READ_DEFAULTS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
 # Large insert batches, and no more connections than a database server takes gladly.
 WRITE_DEFAULTS = {"batchsize": "10000", "numPartitions": "32"}
 
+_LOAD_ATTEMPTS = 3
+
+# Ids are hexadecimal, so their first digits split a table evenly. One more task reads the rest.
+_FIRST_DIGITS = ("01", "23", "45", "67", "89", "ab", "cd")
+
 
 class Database:
     """``options`` are those of Spark's JDBC source: ``url``, ``user``, ``password`` and others."""
@@ -19,6 +27,7 @@ class Database:
             raise ValueError("A database needs the JDBC option 'url'.")
         self.spark = spark
         self._options = dict(options)
+        self._url = self._options.pop("url")
 
     @classmethod
     def in_memory(cls, spark: SparkSession) -> "Database":
@@ -29,20 +38,33 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls(spark, {"url": f"jdbc:derby:memory:{uuid4().hex};create=true"})
 
-    def _reader(self) -> DataFrameReader:
-        reader = self.spark.read.format("jdbc").option("preferTimestampNTZ", True)
-        return reader.option("fetchsize", 10_000).options(**self._options)
-
-    def read(self, table: str, **options: str) -> DataFrame:
-        """What the table holds. Pass ``partitionColumn`` and its bounds to read in parallel."""
-        return self._reader().options(dbtable=table, **options).load()
+    def read(self, table: str) -> DataFrame:
+        """What the table holds, read in parallel if its first column is a text id."""
+        whole = self._read(table)
+        key = whole.schema[0]
+        if not isinstance(key.dataType, StringType):
+            return whole
+        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self._url)
+        column = dialect.quoteIdentifier(key.name)
+        shares = [" OR ".join(f"{column} LIKE '{d}%'" for d in digits) for digits in _FIRST_DIGITS]
+        return self._read(table, [*shares, f"{column} IS NULL OR NOT ({' OR '.join(shares)})"])
 
     def replace(self, table: str, rows: DataFrame) -> int:
-        """Drop, recreate and load the table, and return the database's own count of its rows.
+        """Drop, recreate and load the table, and return its number of rows.
 
-        Each partition commits by itself, so a load that fails leaves the table partly filled.
+        Each task commits by itself. One that is run again after its commit adds its rows twice,
+        so the load is repeated if the counts differ. A failed load leaves the table partly filled.
         """
-        writer = rows.write.format("jdbc").options(**WRITE_DEFAULTS).options(**self._options)
-        writer.option("dbtable", table).mode("overwrite").save()
-        count = self._reader().option("query", f"SELECT COUNT(*) AS n FROM {table}").load()
-        return int(count.first()[0])
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            rows.write.jdbc(self._url, table, "overwrite", {**WRITE_DEFAULTS, **self._options})
+            if self._count(table) == expected:
+                return expected
+        raise OSError(f"Table {table} does not hold the {expected} rows that were loaded into it.")
+
+    def _count(self, table: str) -> int:
+        return self._read(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0]
+
+    def _read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
+        options = {**READ_DEFAULTS, **self._options}
+        return self.spark.read.jdbc(self._url, table, predicates=predicates, properties=options)

@@ -1,13 +1,23 @@
-"""The folders in which the exports are delivered, as typed Parquet tables or as CSV files."""
+"""The forms in which the exports are delivered: typed Parquet tables or CSV files."""
+
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelake.sources import files
+from parcelake.sources import files, inbox
 from parcelake.sources.datasets import Dataset
 
 DEFAULT_FILE_PATTERN = "{dataset}*.csv"
 
 
+class Delivery(Protocol):
+    """What a refresh needs of its input."""
+
+    def has(self, dataset: Dataset) -> bool: ...
+
+    def as_delivered(self, dataset: Dataset) -> DataFrame: ...
+
+
 class ParquetDelivery:
     """A folder with one Parquet file, or one folder of Parquet files, per table."""
 
@@ -31,17 +41,18 @@ class ParquetDelivery:
 
     def stream(self, dataset: Dataset, files_per_batch: int = 10_000) -> DataFrame:
         """The table's files as they arrive. A backlog is worked off in bounded batches."""
-        reader = self.spark.readStream.schema(dataset.schema)
+        # By default Spark ignores a file whose timestamp is a week behind the newest one.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         # The braces make this a pattern, which a stream accepts for a file as well as a folder.
         pattern = f"{self.folder}/{{{dataset.table}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return self.spark.readStream.schema(dataset.schema).options(**options).parquet(pattern)
 
 
 class CsvDelivery:
     """A folder of headed CSV files with one record per line. Subfolders are not searched.
 
     ``pattern`` finds a dataset's files, with ``{dataset}`` standing for its name. They must share
-    one header; ``parcelake.sources.inbox`` reads files that do not.
+    one header; ``InboxDelivery`` reads files that do not.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pattern: str = DEFAULT_FILE_PATTERN):
@@ -61,4 +72,17 @@ class CsvDelivery:
         return reader.csv(self._location(dataset))
 
 
-Delivery = ParquetDelivery | CsvDelivery
+class InboxDelivery:
+    """The ``lines`` of files named ``<dataset>_*.csv``, each read by its own one of ``headers``."""
+
+    def __init__(self, lines: DataFrame, headers: DataFrame):
+        self.lines = lines
+        self.headers = headers
+
+    def has(self, dataset: Dataset) -> bool:
+        return not inbox.files_of(self.headers, dataset).isEmpty()
+
+    def as_delivered(self, dataset: Dataset) -> DataFrame:
+        """The declared columns as text; null in the files that lack them."""
+        records = inbox.read_records(inbox.files_of(self.lines, dataset), self.headers)
+        return records.select(*map(inbox.field, dataset.columns))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from parcelake.functions.parsing import split_fields, unquote
 from parcelake.operators.joins import lookup
 from parcelake.scratch import materialize
+from parcelake.sources.datasets import Dataset
 
 # monotonically_increasing_id keeps a row's number within its task in the low 33 bits.
 _ROWS_PER_TASK = 2**33
@@ -30,10 +31,15 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def csv_files(lines: DataFrame, prefix: str = "") -> DataFrame:
-    """The lines of the files named ``<prefix>*.csv`` outside subfolders. Case matters."""
+def csv_files(lines: DataFrame) -> DataFrame:
+    """The lines of the files named ``*.csv`` outside subfolders. Case matters."""
     path = F.col("file_path")
-    return lines.where(path.startswith(prefix) & path.endswith(".csv") & ~path.contains("/"))
+    return lines.where(path.endswith(".csv") & ~path.contains("/"))
+
+
+def files_of(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """The lines of the CSV files named ``<dataset>_*.csv``."""
+    return csv_files(lines).where(F.col("file_path").startswith(f"{dataset.name}_"))
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
@@ -62,4 +68,5 @@ def read_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def field(name: str) -> Column:
     """A record's value under ``name``; null if it is empty or the line or file lacks it."""
-    return unquote(F.get("fields", (F.array_position("columns", name) - 1).cast("int")))
+    index = (F.array_position("columns", name) - 1).cast("int")
+    return unquote(F.get("fields", index)).alias(name)

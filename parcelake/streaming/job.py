@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from parcelake.scratch import scratch_scope
+from parcelake.session import SHUFFLE_PARTITIONS, fixed_partitions
 from parcelake.sources import files
 from parcelake.sources.keyed_table import KeyedTable
 
@@ -23,6 +24,7 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -45,7 +47,8 @@ class StreamJob(ABC):
         """Look for new files at an interval such as '5 minutes', or else end once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _unless_set(self.spark, STATE_ON_DISK):
+        state_partitions = {SHUFFLE_PARTITIONS: str(fixed_partitions(self.spark))}
+        with _unless_set(self.spark, STATE_ON_DISK | state_partitions):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -57,6 +60,10 @@ class StreamJob(ABC):
 class MergingJob(StreamJob):
     """A job that merges each batch of ``_changes`` into its tables, as commit 1, 2 and so on."""
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        self._first_load()
+        return super().start(every)
+
     def _first_load(self) -> None:
         """Write what the tables hold before any batch, as commit 0."""
 
@@ -77,7 +84,6 @@ class MergingJob(StreamJob):
             with scratch_scope(self.spark):
                 self._merge(batch, batch_id + 1)
 
-        self._first_load()
         return self._changes().writeStream.outputMode("update").foreachBatch(merge)
 
 

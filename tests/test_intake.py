@@ -1,5 +1,6 @@
 """What the intake and cleansing jobs leave in the lake."""
 
+from parcelake import catalog
 from parcelake.lakehouse import Lakehouse
 from parcelake.plans import cleansing, intake
 from parcelake.sources import inbox
@@ -39,6 +40,19 @@ def test_each_data_line_is_either_accepted_or_rejected(spark, awkward_dir, lake_
     assert_same_table(both, ask_duckdb(awkward_dir, data_lines))
 
 
+def test_a_refresh_from_the_inbox_loads_all_lines_but_the_rejected(spark, medium_dir, lake_root):
+    sizes = intake.inbox_refresh(spark, medium_dir)
+    sound = f"""(FROM (FROM inbox_lines WHERE line_text <> '')
+        ANTI JOIN ({catalog.equivalent_sql(intake.csv_quarantine)}) USING (file_path, line_no))"""
+    per_dataset = rf"""
+        SELECT 'raw', regexp_extract(file_path, '^(\w+)_\d+\.csv$', 1) AS dataset, count(*)
+        FROM {sound} WHERE line_no > 1 AND dataset <> '' GROUP BY dataset"""
+    assert_same_rows(sizes.where("layer = 'raw'"), ask_duckdb(medium_dir, per_dataset))
+    items = catalog.equivalent_sql(intake.csv_items_lenient_scan).replace("inbox_lines", sound)
+    expected = ask_duckdb(medium_dir, items).drop_columns("file_path")
+    assert_same_table(Lakehouse(spark).warehouse.read("fact_items"), expected)
+
+
 def test_each_order_is_either_valid_or_quarantined(spark, awkward_dir, lake_root):
     cleansing.order_validation(spark, awkward_dir)
     lake = Lakehouse(spark)

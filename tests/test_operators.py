@@ -204,3 +204,14 @@ def test_geometric_medians_of_hard_shapes(spark):
         cost = np.hypot(*(np.array(shapes[name]) - median).T).sum()
         assert count == len(shapes[name])
         assert cost <= 1.001 * least_distance_sum(shapes[name]) + 1e-6 * count, name
+
+
+def test_geometric_medians_settle_between_two_equally_good_towns(spark):
+    noise = np.random.default_rng(7)
+    towns = np.repeat(noise.normal(size=(500, 2, 2)), 6, axis=1)
+    groups = towns + noise.normal(size=towns.shape) / 100
+    rows = [(number, *point) for number, points in enumerate(groups.tolist()) for point in points]
+    points = spark.createDataFrame(rows, "id int, lat double, lng double")
+    for number, _, *median in rows_of(geometric_medians(points, "id")):
+        cost = np.hypot(*(groups[number] - median).T).sum()
+        assert cost <= 1.001 * least_distance_sum(groups[number]) + 12e-6

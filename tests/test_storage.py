@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from parcelake.lakehouse import Lakehouse
@@ -77,6 +78,27 @@ def test_a_failed_write_and_a_missing_table_raise(spark, store):
         store.read("missing")
 
 
+def test_a_database_is_read_in_parallel_with_every_row_once(spark):
+    ids = [(text,) for text in (*"0123456789abcdef", "A", "z", "%", "", None)]
+    database = Database.in_memory(spark)
+    database.replace("ids", spark.createDataFrame(ids, "id string"))
+    assert_same_rows(database.read("ids"), ids)
+    assert database.read("ids").select(F.spark_partition_id()).distinct().count() == 8
+
+
+def test_a_load_whose_tasks_committed_twice_is_repeated(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice_once(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        write(writer, url, table, mode, properties)
+        write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
+    database = Database.in_memory(spark)
+    assert database.replace("things", spark.range(5)) == database.read("things").count() == 5
+
+
 def test_any_text_survives_the_csv_zone(spark, tmp_path):
     # Made-up values that CSV readers tend to mangle.
     texts = ["a\nb", "a\r\nb", "\r", " x ", '"', '""', "\\", 'a\\"b', "#c", "\ufeffx", "\x00", ","]

@@ -1,5 +1,8 @@
 """Streaming jobs end with the right tables for any batching, across stops and crashes."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -39,6 +42,8 @@ class Feed:
             chosen = rows[part * len(rows) // PARTS : (part + 1) * len(rows) // PARTS]
             path = f"{self.folder}/{dataset.table}.parquet/{name or part}.parquet"
             write_rows(path, dataset, chosen)
+            # Later parts carry ever older timestamps, as files restored from an archive do.
+            os.utime(path, (0, time.time() - part * 30 * 24 * 3600))
 
     def expected(self, job):
         return ask_duckdb(self.folder, catalog.equivalent_sql(job))
