@@ -7,8 +7,8 @@ from parcelake.marketplace import Marketplace, state
 from parcelake.operators.joins import null_safe_join
 from parcelake.scratch import materialize
 
-# The lots are counted in 2 ** 16 ranges per state.
-_RANGE_BITS = 16
+# The lots are counted in 2 ** 12 ranges per state.
+_RANGE_BITS = 12
 
 
 def stratified_order_sample(

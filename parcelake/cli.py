@@ -32,6 +32,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("parcelake").setLevel(logging.INFO)
     spark = build_session({SETTINGS_PREFIX + name: value for name, value in arguments.settings})
+    if "folder" in arguments:
+        arguments.folder = arguments.folder or spark.conf.get(f"{SETTINGS_PREFIX}input", None)
+        if not arguments.folder:
+            parser.error("give a folder, or set 'input'")
     result = arguments.action(spark, arguments)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -95,14 +99,14 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("jobs", help="list the jobs")
 
     command = commands.add_parser("refresh", parents=[shared], help="rebuild the star schema")
-    command.add_argument("folder", help="the folder with the six exports")
+    command.add_argument("folder", nargs="?", help="the folder with the six exports")
     command.add_argument("--pattern", default=DEFAULT_FILE_PATTERN, help="default: %(default)s")
     command.add_argument("--parquet", action="store_true", help="the exports are Parquet tables")
     command.add_argument("--resume-at", choices=refresh.STEP_NAMES, default=refresh.LANDING)
     command.set_defaults(action=_refresh)
 
     command = commands.add_parser("intake", parents=[shared], help="land and check CSV files")
-    command.add_argument("folder", help="the folder with the CSV files")
+    command.add_argument("folder", nargs="?", help="the folder with the CSV files")
     command.add_argument("--refresh", action="store_true", help="then refresh from the sound lines")
     command.set_defaults(action=_intake)
 
@@ -112,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("run", parents=[shared], help="run a job")
     command.add_argument("job", choices=catalog.jobs(), metavar="job", help="see 'jobs'")
-    command.add_argument("folder", help="the folder with the exports as Parquet tables")
+    command.add_argument("folder", nargs="?", help="the folder with the exports as Parquet tables")
     command.add_argument("--with", dest="options", help="an option of the job", **assignments)
     command.set_defaults(action=_run)
     return parser

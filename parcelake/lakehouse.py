@@ -1,5 +1,6 @@
 """Where the layers are stored, as the session's ``spark.parcelake.*`` settings say."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,8 @@ from parcelake.scratch import fresh_folder
 from parcelake.sources.database import Database
 from parcelake.sources.zones import CsvZone, ParquetZone
 
+log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.parcelake."
 
 
@@ -30,6 +33,7 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, overrides: Mapping[str, str] | None = None):
         settings = {**_under(SETTINGS_PREFIX, spark.conf.getAll), **(overrides or {})}
         root = (settings.get("root") or fresh_folder(spark, "trial")).rstrip("/")
+        log.info("Zones without a root of their own lie under %s", root)
 
         def zone_root(zone: str) -> str:
             return settings.get(f"{zone}.root") or f"{root}/{zone}"

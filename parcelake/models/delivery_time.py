@@ -98,14 +98,14 @@ class DeliveryTimeModel:
         margin = F.coalesce(to_log(F.col("promised_days") + 0.5) - typical, F.lit(spread))
         days = F.round(from_log(typical), 2)
         # Deliveries take whole days, so the quantile's fraction of a day keeps no further promise.
-        promise = F.greatest(F.floor(from_log(F.col("expected") + self.promise_error)), F.ceil(days))
+        promise = F.floor(from_log(F.col("expected") + self.promise_error))
         return (
             _with_effects(orders, self.effects)
             .withColumn("expected", expected)
             .select(
                 *orders.columns,
                 days.alias("predicted_days"),
-                promise.cast("int").alias("promise_days"),
+                F.greatest(promise, F.ceil(days)).cast("int").alias("promise_days"),
                 F.round(1 / (1 + F.exp(margin / scale)), 6).alias("late_probability"),
             )
         )

@@ -66,7 +66,11 @@ FILES = {
     "orders_0001.csv": ["order_id,Order_Purchase_Timestamp", "o5,2024-01-01 00:00:00"],
     "orders_0002.csv": ["order_id,order_purchase_timestamp"],
     "orders_0003.csv.bak": ["order_id", "o6"],
-    "zips a=b+ç%20.csv": ["zip_prefix,big,far_lat,seen_at,none", "01037,3000000000,1,,", "+2,1,2.5,,"],
+    "zips a=b+ç%20.csv": [
+        "zip_prefix,big,far_lat,seen_at,none",
+        "01037,3000000000,1,,",
+        "+2,1,2.5,,",
+    ],
     "_times.csv": ["seen_at,huge", "2024-02-29 00:00:00,99999999999999999999"],
     "notes.txt": ["not a table"],
 }

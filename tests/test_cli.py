@@ -35,7 +35,8 @@ def test_intake_reports_bad_lines(spark, tmp_path):
     folder = write_csv_exports(tmp_path / "input")
     # A made-up file with a malformed price.
     (folder / "extra.csv").write_text("price\n1.5\nfree\n")
-    main(["intake", str(folder), "--output", str(tmp_path / "result")])
+    with settings(spark, {"spark.parcelake.input": str(folder)}):
+        main(["intake", "--output", str(tmp_path / "result")])
     rejected = spark.read.parquet(str(tmp_path / "result"))
     assert_same_rows(rejected, [("extra.csv", 3, "bad_number", "price", "free")])
 

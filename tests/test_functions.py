@@ -65,8 +65,14 @@ def test_only_missing_and_empty_categories_get_the_default(spark):
 
 
 def test_spelling_keys(spark):
-    cases = [(" SÃO \t Tome\u0301\n", "sao tome"), ("d'Ø, x", "d'ø, x"), ("a\u00a0b", "a\u00a0b")]
-    check(spark, "city string", spelling_key("city"), [*cases, (" \u0301", None), (None, None)])
+    cases = [
+        (" SÃO \t Tome\u0301\n", "sao tome"),
+        ("d'Ø, x", "d'ø, x"),
+        ("a\u00a0b", "a\u00a0b"),
+        (" \u0301", None),
+        (None, None),
+    ]
+    check(spark, "city string", spelling_key("city"), cases)
 
 
 def test_lines_split_at_commas_outside_quotes(spark):

@@ -27,8 +27,9 @@ def test_landing_keeps_lines_as_they_are_and_replaces_whole_files(spark, awkward
     intake.raw_ingest(spark, awkward_dir)
     assert (lake_root / "raw" / "inbox" / "file=orders_0000.csv").is_dir()
     shorter = spark.createDataFrame([("orders_0000.csv", 1, "new")], INBOX_LINES.schema)
-    expected = f"{CSV_LINES} AND file_path <> 'orders_0000.csv' UNION SELECT 'orders_0000.csv', 1, 'new'"
-    assert_same_table(intake.land_files(Lakehouse(spark), shorter), ask_duckdb(awkward_dir, expected))
+    others = f"{CSV_LINES} AND file_path <> 'orders_0000.csv'"
+    expected = ask_duckdb(awkward_dir, f"{others} UNION SELECT 'orders_0000.csv', 1, 'new'")
+    assert_same_table(intake.land_files(Lakehouse(spark), shorter), expected)
 
 
 def test_each_data_line_is_either_accepted_or_rejected(spark, awkward_dir, lake_root):

@@ -5,9 +5,7 @@ import pytest
 from parcelake import catalog
 from tests.support import ask_duckdb, assert_same_table
 
-JOBS_WITH_SQL = [
-    pytest.param(job, id=name) for name, job in catalog.jobs().items() if catalog.equivalent_sql(job)
-]
+JOBS_WITH_SQL = [job for job in catalog.jobs().values() if catalog.equivalent_sql(job)]
 
 
 def check(spark, job, data_dir):

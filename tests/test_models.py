@@ -1,5 +1,7 @@
 """The models: accuracy on held-out rows, no look at the answers, and an answer for every row."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -9,7 +11,8 @@ from parcelake.models import categories, delivery_time, demand, freight, recomme
 from tests.support import DATASETS, assert_same_rows, duck, rows_of, write_exports
 
 IS_SCORED = "order_purchase_timestamp >= '2024-09-01'"
-IN_SCORED_ORDER = f"order_id IN (SELECT order_id FROM raw_orders WHERE {IS_SCORED})"
+SCORED_ORDERS = f"raw_orders WHERE {IS_SCORED}"
+IN_SCORED_ORDER = f"order_id IN (SELECT order_id FROM {SCORED_ORDERS})"
 DAYS = "order_delivered_customer_date::DATE - order_purchase_timestamp::DATE"
 DELAY = "order_delivered_customer_date::DATE - order_estimated_delivery_date::DATE"
 LINES = "(SELECT DISTINCT * FROM raw_order_items JOIN raw_orders USING (order_id))"
@@ -41,7 +44,7 @@ def test_late_orders_get_higher_risks(spark, large_dir):
 
 def test_every_later_order_gets_a_risk(spark, any_dir):
     scored = rows_of(delivery_time.late_delivery_risk(spark, any_dir))
-    orders = fetch(any_dir, f"SELECT DISTINCT order_id, {DELAY} > 0 FROM raw_orders WHERE {IS_SCORED}")
+    orders = fetch(any_dir, f"SELECT DISTINCT order_id, {DELAY} > 0 FROM {SCORED_ORDERS}")
     assert_same_rows([(order_id, was_late) for order_id, _, was_late in scored], orders)
     assert all(0 <= risk <= 1 for _, risk, _ in scored)
 
@@ -56,7 +59,7 @@ def test_delivery_days_beat_the_median_and_promises_hold(spark, large_dir):
 
 def test_every_later_order_gets_days_and_a_promise(spark, any_dir):
     scored = rows_of(delivery_time.delivery_days_estimate(spark, any_dir))
-    orders = fetch(any_dir, f"SELECT DISTINCT order_id, {DAYS} FROM raw_orders WHERE {IS_SCORED}")
+    orders = fetch(any_dir, f"SELECT DISTINCT order_id, {DAYS} FROM {SCORED_ORDERS}")
     assert_same_rows([(row[0], row[3]) for row in scored], orders)
     assert all(0 <= predicted <= promise for _, predicted, promise, _ in scored)
 
@@ -86,7 +89,8 @@ def test_a_stored_delivery_model_scores_without_training(spark, small_dir, lake_
 
 def test_freight_quotes_beat_the_median(spark, large_dir):
     quoted = frame(freight.freight_estimate(spark, large_dir)).dropna()
-    [(median,)] = fetch(large_dir, f"SELECT median(freight_value) FROM {LINES} WHERE NOT {IS_SCORED}")
+    earlier_lines = f"{LINES} WHERE NOT {IS_SCORED}"
+    [(median,)] = fetch(large_dir, f"SELECT median(freight_value) FROM {earlier_lines}")
     error = (quoted.predicted_freight - quoted.freight_value).abs().mean()
     assert error < 0.5 * (median - quoted.freight_value).abs().mean()
 
@@ -177,16 +181,16 @@ def purchases(data_dir, condition):
 
 
 def recommended(spark, data_dir):
-    lists = {}
-    for buyer, position, product in rows_of(recommendations.product_recommendations(spark, data_dir)):
+    lists, rows = {}, rows_of(recommendations.product_recommendations(spark, data_dir))
+    for buyer, position, product in rows:
         assert lists.setdefault(buyer, {}).setdefault(position, product) == product
     return lists
 
 
 def test_recommendations_beat_the_best_sellers(spark, large_dir):
     owned, later = purchases(large_dir, f"NOT {IS_SCORED}"), purchases(large_dir, IS_SCORED)
-    products, buyers = np.unique([p for basket in owned.values() for p in basket], return_counts=True)
-    best_sellers = products[np.argsort(-buyers, kind="stable")][:1000]
+    buyers = Counter(product for products in owned.values() for product in products)
+    best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))[:1000]
     lists, hits, best_seller_hits = recommended(spark, large_dir), 0, 0
     for buyer in owned.keys() & later.keys():
         hits += not later[buyer].isdisjoint(lists[buyer].values())

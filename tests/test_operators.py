@@ -65,7 +65,8 @@ def test_lookup_is_split_on_a_hot_key_even_between_aggregates_on_that_key(spark)
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, small_tasks):
-        assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("padding"), F.sum("count")))
+        plan = final_plan(joined.groupBy("key").agg(F.max("padding"), F.sum("count")))
+    assert "skew=true" in plan
 
 
 def test_newest_takes_whole_rows_and_copies_are_counted(spark):
@@ -96,7 +97,8 @@ def test_runs_continue_across_slices(spark, events):
         ends = [period[0][1] for period in periods[1:]] + [None]
         for number, (period, end) in enumerate(zip(periods, ends), start=1):
             expected.append((key, number, period[0][3], period[0][1], end, len(period)))
-    assert_same_rows(runs(spark.createDataFrame(events, EVENT), ["key"], ["time"], "label"), expected)
+    rows = spark.createDataFrame(events, EVENT)
+    assert_same_rows(runs(rows, ["key"], ["time"], "label"), expected)
 
 
 def test_quantiles_are_exact(spark, events):
@@ -134,7 +136,8 @@ def test_frequent_pairs_are_exact_for_baskets_of_any_size(spark, rng, min_basket
 def test_a_giant_basket_lists_no_pairs(spark):
     giant = spark.range(300_000).selectExpr("-1 AS basket", "id AS item")
     couples = spark.range(10).selectExpr("id div 2 AS basket", "id AS item")
-    assert_same_rows(frequent_pairs(giant.union(couples), 2), [(n, n + 1, 2) for n in range(0, 10, 2)])
+    expected = [(item, item + 1, 2) for item in range(0, 10, 2)]
+    assert_same_rows(frequent_pairs(giant.union(couples), 2), expected)
 
 
 def scattered_places(rng, count):

@@ -154,6 +154,7 @@ def test_files_with_differing_headers_are_not_mixed_up(spark, folder, delivery):
 def test_sql_over_the_star_gives_what_duckdb_gives(spark, medium_dir):
     connection = duck(medium_dir)
     for table in GOLD_TABLES:
-        connection.execute(f"CREATE VIEW {table} AS {catalog.equivalent_sql(getattr(loads, table))}")
+        statement = catalog.equivalent_sql(getattr(loads, table))
+        connection.execute(f"CREATE VIEW {table} AS {statement}")
     expected = connection.sql(adhoc.EXAMPLE_QUESTION).fetchall()
     assert_same_rows(adhoc.star_sql_adhoc(spark, medium_dir), expected)
