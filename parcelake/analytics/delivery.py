@@ -18,6 +18,7 @@ from parcelake.functions.delivery import (
 from parcelake.functions.money import money
 from parcelake.marketplace import Marketplace, price_cents, state
 from parcelake.operators.calendars import fill_calendar
+from parcelake.operators.joins import lookup
 from parcelake.operators.quantiles import MEDIAN, cumulative_counts, quantile
 from parcelake.scratch import materialize
 from parcelake.sources.datasets import (
@@ -167,10 +168,11 @@ def overdue_orders(
     """Undelivered orders past their promised day, which no delay shows, with the value at stake."""
     market = Marketplace(spark, data_dir)
     days_overdue = F.datediff(F.lit(reporting_date), PROMISED).alias("days_overdue")
-    overdue = market.orders("order_status", DELIVERED, days_overdue, customer=[state()]).where(
+    overdue = market.orders("customer_id", "order_status", DELIVERED, days_overdue).where(
         F.isnull(DELIVERED) & (F.col("days_overdue") > 0) & status_is_none_of(ABANDONED_STATUSES)
     )
+    valued = market.with_order_value(overdue, price_cents(), few=True)
     goods_value = money("value_cents").alias("goods_value")
-    return market.with_order_value(overdue, price_cents()).select(
+    return lookup(valued, market.customers(state()), "customer_id").select(
         "order_id", "order_status", "days_overdue", "state", goods_value
     )

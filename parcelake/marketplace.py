@@ -84,10 +84,17 @@ class Marketplace:
         orders = self.orders(PURCHASED, *columns, customer=[BUYER, *customer])
         return orders.where(F.isnotnull(BUYER) & F.isnotnull(PURCHASED))
 
-    def with_order_value(self, orders: DataFrame, line_cents: Column) -> DataFrame:
-        """Add ``value_cents`` to distinct orders: the sum of ``line_cents``, 0 without lines."""
-        lines = self.lines(line_cents.alias("cents"))
-        values = lines.groupBy("order_id").agg(F.sum("cents").alias("value_cents"))
+    def with_order_value(
+        self, orders: DataFrame, line_cents: Column, few: bool = False
+    ) -> DataFrame:
+        """Add ``value_cents`` to distinct orders: the sum of ``line_cents``, 0 without lines.
+
+        If they are ``few`` of all orders, it pays to drop the other orders' lines first.
+        """
+        lines = self.tables.read(ORDER_ITEMS).select(*ORDER_ITEMS.key, line_cents.alias("cents"))
+        if few:
+            lines = lookup(lines, orders, "order_id", "left_semi")
+        values = lines.distinct().groupBy("order_id").agg(F.sum("cents").alias("value_cents"))
         return orders.join(values, "order_id", "left").fillna({"value_cents": 0})
 
     def with_category(self, rows: DataFrame) -> DataFrame:

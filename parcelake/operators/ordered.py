@@ -2,11 +2,12 @@
 
 A window gives each group to one task. Here the rows are range-partitioned by group and order
 into slices of even size, which cuts a large group into pieces. Windows run inside the pieces, and
-what a piece needs from the others comes from one summary row each. Only a slice's first and last
-group can continue elsewhere, so there are at most two such rows per shuffle partition.
+what a piece needs from the others comes from one summary row each. Only a group that opens a
+slice can have been cut, so there are at most two such rows per shuffle partition.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ def scan_in_order(
     """
     if not keys:
         rows, keys = rows.withColumn(_WHOLE_TABLE, F.lit(0)), [_WHOLE_TABLE]
-    slices = _Slices(rows, keys, order)
-    return slices.scan(slices.rows, sums=sums, leads=leads).drop(_SLICE, _WHOLE_TABLE)
+    scanned = _Slices.of(rows, keys, order).scan(sums=sums, leads=leads)
+    return scanned.rows.drop(_SLICE, _WHOLE_TABLE)
 
 
 def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -42,48 +43,59 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str)
     Each period has its ``run_no`` from 1 and its ``row_count``. It is ``valid_from`` the leading
     ``order`` column of its first row and ``valid_to`` the start of the next period, if any.
     """
-    slices = _Slices(rows.select(*keys, *order, value), keys, order)
-    marked = slices.rows.withColumns({"rows": F.lit(1), "state": F.struct(value)})
-    changes = slices.scan(marked, sums=["rows"], lags=["state"]).where(
-        ~F.equal_null("state", "previous_state")
+
+    def changes(scanned: DataFrame) -> DataFrame:
+        return scanned.where(~F.equal_null("state", "previous_state"))
+
+    marked = rows.select(*keys, *order, F.struct(value).alias("state"))
+    starts = (
+        _Slices.of(marked.withColumns({"rows": F.lit(1), "runs": F.lit(1)}), keys, order)
+        .scan(sums=["rows"], lags=["state"])
+        .map(changes)
+        .scan(sums=["runs"], leads=[order[0], "running_rows"])
     )
-    starts = changes.withColumns({"runs": F.lit(1), "valid_from": F.col(order[0])})
     end_row = F.coalesce("next_running_rows", F.col("total_rows") + 1)
-    return slices.scan(starts, sums=["runs"], leads=["valid_from", "running_rows"]).select(
+    return starts.rows.select(
         *keys,
         F.col("running_runs").cast("int").alias("run_no"),
-        value,
-        "valid_from",
-        F.col("next_valid_from").alias("valid_to"),
+        f"state.{value}",
+        F.col(order[0]).alias("valid_from"),
+        F.col(f"next_{order[0]}").alias("valid_to"),
         (end_row - F.col("running_rows")).alias("row_count"),
     )
 
 
+@dataclass(frozen=True)
 class _Slices:
-    """The rows with their slice numbers, stored because range boundaries come from a sample."""
+    """All ``rows`` with their slice numbers, and the ``border_rows`` of groups that may be cut."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    rows: DataFrame
+    border_rows: DataFrame
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self.keys, self.order, self.piece = keys, order, [_SLICE, *keys]
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Slices":
+        """The slices are stored, because their boundaries come from a sample."""
         ranged = rows.repartitionByRange(*keys, *order)
-        self.rows = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        group = F.struct(*keys)
-        ends = self.rows.groupBy(_SLICE).agg(F.array(F.min(group), F.max(group)).alias("ends"))
-        self.border_pieces = F.broadcast(ends.select(_SLICE, F.inline("ends")))
+        stored = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        openers = stored.groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("group"))
+        border_groups = F.broadcast(openers.select("group.*"))
+        return cls(keys, order, stored, null_safe_join(stored, border_groups, keys, "left_semi"))
+
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> "_Slices":
+        return replace(self, rows=step(self.rows), border_rows=step(self.border_rows))
 
     def scan(
-        self,
-        rows: DataFrame,
-        sums: Sequence[str] = (),
-        leads: Sequence[str] = (),
-        lags: Sequence[str] = (),
-    ) -> DataFrame:
-        """Scan ``rows``, which are the stored rows or a selection of them."""
-        within = Window.partitionBy(*self.piece).orderBy(*self.order)
+        self, sums: Sequence[str] = (), leads: Sequence[str] = (), lags: Sequence[str] = ()
+    ) -> "_Slices":
+        """Each result takes a ``summary`` per piece, ``carried`` over from the other pieces."""
+        piece = [_SLICE, *self.keys]
+        within = Window.partitionBy(*piece).orderBy(*self.order)
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         first, last = Window.unboundedPreceding, Window.unboundedFollowing
-        position = F.struct(*self.order)
 
-        summary, carried, result = {}, {}, {}
+        summary, carried, results = {}, {}, {}
         for name in sums:
             piece_sum, before, total = f"_sum_{name}", f"_before_{name}", f"_total_{name}"
             summary[piece_sum] = F.sum(name)
@@ -91,23 +103,25 @@ class _Slices:
             carried[total] = F.sum(piece_sum).over(across.rowsBetween(first, last))
             so_far = F.sum(name).over(within.rowsBetween(first, Window.currentRow))
             in_piece = F.sum(name).over(within.rowsBetween(first, last))
-            result[f"running_{name}"] = F.zeroifnull(before) + so_far
-            result[f"total_{name}"] = F.coalesce(total, in_piece)
+            results[f"running_{name}"] = F.zeroifnull(before) + so_far
+            results[f"total_{name}"] = F.coalesce(total, in_piece)
         neighbours = [(name, f"next_{name}", F.min_by, F.lead) for name in leads]
         neighbours += [(name, f"previous_{name}", F.max_by, F.lag) for name in lags]
         for name, output, outermost, shift in neighbours:
             # The struct tells a neighbour that holds null from no neighbour in this piece.
             boxed, edge, beyond = F.struct(name), f"_edge_{output}", f"_beyond_{output}"
-            summary[edge] = outermost(boxed, position)
+            summary[edge] = outermost(boxed, F.struct(*self.order))
             carried[beyond] = shift(edge).over(across)
-            result[output] = F.coalesce(shift(boxed).over(within), beyond)[name]
+            results[output] = F.coalesce(shift(boxed).over(within), beyond)[name]
 
-        carries = (
-            null_safe_join(rows, self.border_pieces, self.piece, "left_semi")
-            .groupBy(*self.piece)
+        carries = F.broadcast(
+            self.border_rows.groupBy(*piece)
             .agg(*(column.alias(name) for name, column in summary.items()))
             .withColumns(carried)
             .drop(*summary)
         )
-        joined = null_safe_join(rows, F.broadcast(carries), self.piece, "left")
-        return joined.withColumns(result).drop(*carried)
+
+        def complete(rows: DataFrame) -> DataFrame:
+            return null_safe_join(rows, carries, piece, "left").withColumns(results).drop(*carried)
+
+        return self.map(complete)

@@ -39,35 +39,15 @@ class SiteIndex:
     """
 
     def __init__(self, sites: DataFrame, sites_per_leaf: int = SITES_PER_LEAF):
-        summary = [F.min("site").alias("site"), F.sum("weight").alias("weight")]
-        places = sites.groupBy("lat", "lng").agg(*summary).withColumns(unit_vector())
-        level = F.col("level")
-        cells = materialize(
-            places.withColumn("level", F.explode(F.lit(list(range(_FINEST_LEVEL + 1)))))
-            .groupBy("level", _cell(level).alias("cell"))
-            .agg(
-                F.min(_cell(F.greatest(level - 1, F.lit(0)))).alias("parent"),
-                F.count("*").alias("places"),
-                *summary,
-                *(F.min(axis).alias(f"{axis}_min") for axis in _AXES),
-                *(F.max(axis).alias(f"{axis}_max") for axis in _AXES),
-            )
-        )
-        depth, self._top_cells = cells.agg(
+        places = sites.groupBy("lat", "lng").agg(*_as_one_site()).withColumns(unit_vector())
+        cells, level = materialize(_cells(places)), F.col("level")
+        needed_depth, self._top_cells = cells.agg(
             F.zeroifnull(F.max(F.when(F.col("places") > sites_per_leaf, level + 1))),
             F.collect_list(F.when(level == 0, F.col("cell"))),
         ).first()
-        depth = min(depth, _FINEST_LEVEL)
-        leaves = places.select(
-            _cell(F.lit(depth)).alias("parent"),
-            F.lit(None).cast("bigint").alias("cell"),
-            "site",
-            "weight",
-            F.col("lat").alias("site_lat"),
-            F.col("lng").alias("site_lng"),
-            *(F.col(axis).alias(f"{axis}_{end}") for axis in _AXES for end in ("min", "max")),
-        )
-        first, *deeper = *(cells.where(level == number + 1) for number in range(depth)), leaves
+        depth = min(needed_depth, _FINEST_LEVEL)
+        grids = [cells.where(level == number) for number in range(1, depth + 1)]
+        first, *deeper = *grids, _as_cells_below(places, depth)
         # The eight top cells have at most 16 cells, or one leaf of sites, each.
         self._levels = [F.broadcast(first), *deeper]
 
@@ -125,6 +105,39 @@ class SiteIndex:
         return spread.withColumn("parent", F.explode(F.lit(self._top_cells).cast("array<bigint>")))
 
 
+def _as_one_site() -> list[Column]:
+    return [F.min("site").alias("site"), F.sum("weight").alias("weight")]
+
+
+def _cells(places: DataFrame) -> DataFrame:
+    """The occupied cells of all grids, each with its parent and the box around its places."""
+    level = F.col("level")
+    return (
+        places.withColumn("level", F.explode(F.lit(list(range(_FINEST_LEVEL + 1)))))
+        .groupBy("level", _cell(level).alias("cell"))
+        .agg(
+            F.min(_cell(F.greatest(level - 1, F.lit(0)))).alias("parent"),
+            F.count("*").alias("places"),
+            *_as_one_site(),
+            *(F.min(axis).alias(f"{axis}_min") for axis in _AXES),
+            *(F.max(axis).alias(f"{axis}_max") for axis in _AXES),
+        )
+    )
+
+
+def _as_cells_below(places: DataFrame, level: int) -> DataFrame:
+    """The places as boxes without extent, so that the last step of a search is like the others."""
+    return places.select(
+        _cell(F.lit(level)).alias("parent"),
+        F.lit(None).cast("bigint").alias("cell"),
+        "site",
+        "weight",
+        F.col("lat").alias("site_lat"),
+        F.col("lng").alias("site_lng"),
+        *(F.col(axis).alias(f"{axis}_{end}") for axis in _AXES for end in ("min", "max")),
+    )
+
+
 def _cell(level: Column) -> Column:
     """The number of the cell in which ``lat`` and ``lng`` lie."""
     cuts = F.pow(F.lit(2), level * _BITS_PER_LEVEL)

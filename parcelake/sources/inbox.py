@@ -47,13 +47,12 @@ def read_headers(lines: DataFrame) -> DataFrame:
 
     Stored, so that a small table of headers is broadcast and the lines need no shuffle.
     """
-    firsts = materialize(lines.groupBy("file_path").agg(F.min("line_no").alias("header_no")))
-    columns = F.transform(split_fields(F.col("line_text")), unquote)
-    return materialize(
-        lookup(lines, firsts, "file_path", "inner")
-        .where("line_no = header_no")
-        .select("file_path", "header_no", columns.alias("columns"))
-    )
+    header_no = F.min("line_no").alias("header_no")
+    highest = lines.groupBy("file_path").agg(header_no).agg(F.max("header_no")).first()[0]
+    # This bound reaches the scan, which can then skip nearly all of the text.
+    early = lines.where(F.col("line_no") <= highest)
+    columns = F.transform(split_fields(F.min_by("line_text", "line_no")), unquote)
+    return materialize(early.groupBy("file_path").agg(header_no, columns.alias("columns")))
 
 
 def read_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
