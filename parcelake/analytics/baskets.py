@@ -22,7 +22,10 @@ def _product_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
-    """Pairs of products that share orders, with their lift over chance, for cross-selling."""
+    """Candidates for cross-selling: pairs of products that share at least ``min_orders``.
+
+    ``lift`` is how many times more often they meet than their popularity alone would explain.
+    """
     members = _product_baskets(spark, data_dir)
     baskets = members.select("basket").distinct().count()
     popularity = members.groupBy("item").count()
@@ -35,7 +38,11 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int
 
 
 def product_families(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
-    """Group products into families by chains of shared orders, to stock them in the same place."""
+    """Sets of products to shelve together, because chains of shared orders connect them.
+
+    Two products are linked by ``min_orders`` shared orders. One row per product that was sold; a
+    family is named after its smallest product id.
+    """
     members = _product_baskets(spark, data_dir)
     links = materialize(frequent_pairs(members, min_orders).drop("baskets"))
     degrees = links.select(F.explode(F.array(*links.columns)).alias("item")).groupBy("item").count()
@@ -54,7 +61,11 @@ def frequent_category_sets(
     min_orders: int = 5,
     min_support: Fraction = Fraction(5, 10_000),
 ) -> DataFrame:
-    """The combinations of two or more categories that often come in one order."""
+    """Bundles of two or more categories that buyers keep putting in one order.
+
+    A set must be in ``min_orders`` orders and in ``min_support`` of all. Its subsets are listed
+    too.
+    """
     market = Marketplace(spark, data_dir)
     lines = market.with_category(market.tables.read(ORDER_ITEMS))
     members = materialize(lines.select("order_id", "category_name").distinct())
@@ -70,7 +81,7 @@ def frequent_category_sets(
         .where("size(items) > 1")
         .select("items")
     )
-    # FP-growth takes a share and rounds it up to a count; half a basket less makes that exact.
+    # FP-growth takes a share and turns it into a count; half a basket less makes that exact.
     share = (enough - 0.5) / max(baskets.count(), enough)
     found = FPGrowth(minSupport=share).fit(baskets).freqItemsets
     return found.where((F.size("items") > 1) & (F.col("freq") >= enough)).select(

@@ -34,10 +34,11 @@ def buyer_activity(market: Marketplace, line_cents: Column) -> DataFrame:
 
 
 def buyer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every buyer from 1 to 5 by how recently, how often and for how much they bought.
+    """Recency, frequency and monetary scores from 1 to 5, for choosing whom to address.
 
-    A score rises by one for each fifth of all buyers who are strictly worse. The twelve values at
-    which that happens are found exactly, and the buyers are then scored without a join.
+    Spend includes freight. A score rises by one for each fifth of all buyers who are strictly
+    worse. The twelve values at which that happens are found exactly, and the buyers are then scored
+    without a join.
     """
     buyers = buyer_activity(Marketplace(spark, data_dir), price_cents() + freight_cents())
     merits = {
@@ -63,7 +64,10 @@ def buyer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each month's new buyers who order again in each later month."""
+    """How well buyers are kept, by the month of their first order and the months since.
+
+    Months in which none of a cohort ordered have no row.
+    """
     orders = Marketplace(spark, data_dir).buyer_orders()
     # A buyer's set holds one entry per calendar month, however many orders they place.
     months = orders.groupBy(BUYER).agg(F.collect_set(month_of(PURCHASED)).alias("months"))
@@ -78,7 +82,11 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_delivery_repurchase(
     spark: SparkSession, data_dir: str, within_days: int = 180
 ) -> DataFrame:
-    """Whether buyers whose first order came late return less often than the others."""
+    """What a late first delivery costs in repeat business.
+
+    Buyers are grouped by the month of their first order and by whether it was 'late', 'on_time' or
+    'unknown'. They have returned if they bought again on a later day ``within_days``.
+    """
     orders = Marketplace(spark, data_dir).buyer_orders(delivery_delay())
     # The window sees one row per day, however many orders a buyer places.
     shopping_days = orders.groupBy(BUYER, F.to_date(PURCHASED).alias("day")).agg(
@@ -102,7 +110,11 @@ def late_delivery_repurchase(
 
 
 def approx_buyer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buyers per state and month; the subtotals merge the cells' sketches."""
+    """Distinct buyers by state, by month, by both and overall, from one pass of sketches.
+
+    ``grain`` names the dimensions of a row. Subtotals merge the cells' sketches, so a buyer who is
+    in several cells counts once.
+    """
     orders = Marketplace(spark, data_dir).buyer_orders(customer=[state()])
     # The sketch would skip an empty id, which is a buyer like any other, so it gets hashes.
     cells = orders.groupBy("state", month_of(PURCHASED).alias("purchase_month")).agg(

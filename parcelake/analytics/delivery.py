@@ -41,13 +41,17 @@ STAGES = {
 
 
 def delivery_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """A repeatable look at the delivery delay before a load: the first few orders by id."""
+    """A quick look at the delay calculation: the orders with the smallest ids, every time."""
     orders = Marketplace(spark, data_dir).orders(DELIVERED, PROMISED)
     return orders.orderBy("order_id").limit(rows).select("*", delivery_delay())
 
 
 def monthly_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month of purchase, how many orders were delivered late and by how much on average."""
+    """The trend in lateness by month of purchase.
+
+    ``measured_count`` are the orders whose delay is known. Early deliveries lower the mean, and
+    orders without a purchase time form a null month.
+    """
     month = month_of(PURCHASED).alias("purchase_month")
     orders = Marketplace(spark, data_dir).orders(month, delivery_delay())
     return orders.groupBy("purchase_month").agg(
@@ -56,7 +60,11 @@ def monthly_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_by_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery delays compared between the states that orders go to."""
+    """Which destinations suffer most from late deliveries.
+
+    One row per state as it is written; unknown customers form a null state. Share, mean and maximum
+    are over the orders whose delay is known.
+    """
     orders = Marketplace(spark, data_dir).orders(delivery_delay(), customer=[state()])
     return orders.groupBy("state").agg(
         *delay_counts(),
@@ -67,7 +75,11 @@ def delay_by_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole distribution of delay per state, to see how much margin a promised date needs."""
+    """A histogram of delivery delay per state, for choosing the margin of a promised date.
+
+    ``cumulative_share`` is the share of the state's measured orders that this many more days would
+    have kept on time.
+    """
     orders = Marketplace(spark, data_dir).orders(delivery_delay(), customer=[state()])
     # The windows see one row per day of delay, however many orders a state has.
     measured = orders.where(F.isnotnull(DELAY))
@@ -83,7 +95,11 @@ def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours spent in approval, handling and transit per state, with exact percentiles."""
+    """Whether approval, the seller's handling or transit makes a state's deliveries slow.
+
+    One row per state and one of ``STAGES``, over the durations that are known and not negative. The
+    percentiles are exact values that occur, not interpolated ones.
+    """
     spans = (hours_between(*ends).alias(stage) for stage, ends in STAGES.items())
     orders = Marketplace(spark, data_dir).orders(*spans, customer=[state()])
     durations = orders.unpivot("state", list(STAGES), "stage", "hours").where("hours >= 0")
@@ -140,9 +156,10 @@ def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day and state, the orders that were bought but not yet delivered.
+    """The orders under way at the end of each day, per state, quiet days included.
 
-    An order counts on the day it opens and the day it closes, never once per day in between.
+    Abandoned orders and those delivered before their purchase day are left out. An order counts on
+    the day it opens and the day it closes, and a running sum does the rest.
     """
     orders = Marketplace(spark, data_dir).orders(
         F.to_date(PURCHASED).alias("opened"),
@@ -165,7 +182,11 @@ def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def overdue_orders(
     spark: SparkSession, data_dir: str, reporting_date: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """Undelivered orders past their promised day, which no delay shows, with the value at stake."""
+    """The orders that should have arrived before ``reporting_date`` and still have not.
+
+    They have no delay yet, so no delay report shows them. Abandoned orders are left out, and
+    ``goods_value`` is what the others' lines cost.
+    """
     market = Marketplace(spark, data_dir)
     days_overdue = F.datediff(F.lit(reporting_date), PROMISED).alias("days_overdue")
     overdue = market.orders("customer_id", "order_status", DELIVERED, days_overdue).where(

@@ -21,18 +21,27 @@ DISTANCE_BANDS_KM = (0, 100, 250, 500, 1000, 2000)
 
 
 def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One mean coordinate per zip prefix, from all its points; the null prefix has a row too."""
+    """The lookup that places a zip prefix on the map: the plain mean of all its points.
+
+    Points without a prefix form a row of their own.
+    """
     centroids = Marketplace(spark, data_dir).zip_centroids()
     return centroids.withColumnRenamed("zip_code", "geolocation_zip_code_prefix")
 
 
 def zip_robust_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A centre for each zip prefix that stray points cannot drag away: the geometric median."""
+    """A sturdier position than the centroid: each zip prefix's geometric median.
+
+    Only points on the globe count, repeated ones each time.
+    """
     return geometric_medians(Marketplace(spark, data_dir).points().where(on_globe()), "zip_code")
 
 
 def dim_customers_geo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension with coordinates: those of the zip prefix, or else of the city."""
+    """Put each customer on the map, by zip prefix if possible and otherwise by city and state.
+
+    ``located_by`` tells which it was: 'zip', 'city' or 'none'.
+    """
     market = Marketplace(spark, data_dir)
     customers = star.customer_dimension(market.tables.read(CUSTOMERS)).drop(BUYER).distinct()
     cities = star.centroids(
@@ -51,7 +60,11 @@ def dim_customers_geo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_seller_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per seller city, with the mean coordinate of its sellers to put it on a map."""
+    """A map of where sales come from: totals per seller state and city, as they are written.
+
+    The coordinate is the mean over the city's sellers with sales. Lines of unknown sellers have a
+    null city and state.
+    """
     market = Marketplace(spark, data_dir)
     amounts = [F.sum(name).alias(name) for name in ("price_cents", "freight_cents")]
     lines = market.lines("seller_id", price_cents(), freight_cents())
@@ -83,7 +96,10 @@ def with_route(market: Marketplace, rows: DataFrame, *order_columns: Column | st
 
 
 def shipment_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each shipment, the lines of one order from one seller, travels."""
+    """The great-circle kilometres of each shipment, the lines of one order from one seller.
+
+    The distance is null if either end has no location.
+    """
     market = Marketplace(spark, data_dir)
     lines = market.lines("seller_id").where("seller_id IS NOT NULL")
     shipments = lines.groupBy("order_id", "seller_id").agg(F.count("*").alias("line_count"))
@@ -93,7 +109,11 @@ def shipment_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def freight_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Freight and the late share of order lines by how far they travel."""
+    """What distance does to the cost and the punctuality of order lines.
+
+    Each band of ``DISTANCE_BANDS_KM`` runs up to the next. Lines without a distance form a null
+    band.
+    """
     market = Marketplace(spark, data_dir)
     lines = with_route(market, market.lines("seller_id", freight_cents()), delivery_delay())
     band = F.greatest(*(F.when(F.col("distance_km") >= km, km) for km in DISTANCE_BANDS_KM))
@@ -105,7 +125,11 @@ def freight_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_grid(spark: SparkSession, data_dir: str, cells_per_degree: int = 2) -> DataFrame:
-    """Orders, buyers and revenue on a grid of latitude and longitude, for a heat map."""
+    """The cells of a heat map of orders, buyers and revenue by destination.
+
+    Row and column are the degrees times ``cells_per_degree``, rounded down. Orders without a
+    location form a null cell.
+    """
     market = Marketplace(spark, data_dir)
     orders = market.orders(customer=[BUYER, zip_of("customer")])
     located = market.with_location(market.with_order_value(orders, price_cents()), "customer")

@@ -28,7 +28,11 @@ def fact_orders_as_of(
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's periods in one status, without gaps or overlaps, from the change feed."""
+    """For how long each order kept each status, as numbered periods without gaps.
+
+    Consecutive versions with one status form a period, which ends when the next begins. The last
+    period has no ``valid_to``.
+    """
     market = Marketplace(spark, data_dir)
     updates = market.once(ORDER_UPDATES, "order_id", "order_status", "updated_at")
     periods = runs(updates, ["order_id"], VERSION, "order_status")
@@ -36,7 +40,11 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buyer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A buyer dimension with history: the zip prefix that each buyer ordered to, and when."""
+    """Where each buyer had orders sent over time, as a slowly changing dimension.
+
+    A version begins with each order to another zip than the one before. Orders without a buyer, a
+    purchase time or a zip are left out.
+    """
     orders = Marketplace(spark, data_dir).buyer_orders(customer=[zip_of("customer")])
     addressed = orders.where("customer_zip IS NOT NULL")
     return runs(addressed, [BUYER], [PURCHASED, "order_id"], "customer_zip").withColumnsRenamed(

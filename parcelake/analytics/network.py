@@ -5,7 +5,7 @@ prefixes, and only their results are joined back to the people.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelake.marketplace import Marketplace, zip_of
@@ -29,7 +29,7 @@ _HUBS = pa.schema(
 )
 
 
-def _weigh_zips(market: Marketplace, rows: DataFrame, party: str, *aggregates) -> DataFrame:
+def _weigh_zips(market: Marketplace, rows: DataFrame, party: str, *aggregates: Column) -> DataFrame:
     """Each located ``zip_code`` among the rows' ``<party>_zip``, with their number as weight."""
     per_zip = rows.groupBy(F.col(f"{party}_zip").alias("zip_code"))
     weights = per_zip.agg(F.count("*").alias("weight"), *aggregates)
@@ -43,7 +43,11 @@ def _seller_sites(market: Marketplace) -> DataFrame:
 
 
 def nearest_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closest seller for every customer, however far; ties go to the smallest seller id."""
+    """The shortest possible shipment to each customer: its seller and its distance.
+
+    There is no limit on the distance, and ties go to the smallest seller id. A customer without a
+    location gets nulls.
+    """
     market = Marketplace(spark, data_dir)
     sites = _seller_sites(market)
     addresses = market.tables.read(CUSTOMERS).select(zip_of("customer"))
@@ -56,7 +60,10 @@ def nearest_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sellers_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of sellers near every customer zip, to find demand without local supply."""
+    """Where to recruit sellers: each zip's customers against the sellers in reach of it.
+
+    One row per located zip that has customers, with zeros where nobody sells nearby.
+    """
     market = Marketplace(spark, data_dir)
     zips = _weigh_zips(market, market.customers(zip_of("customer")), "customer")
     searches = zips.withColumn("radius_km", F.explode(F.lit(list(SUPPLY_RADII_KM))))
@@ -70,7 +77,11 @@ def sellers_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_clusters(spark: SparkSession, data_dir: str, link_km: float = 15) -> DataFrame:
-    """Group sellers into pickup areas, in which each is at most ``link_km`` from another."""
+    """Areas that one pickup tour can serve, in hops of at most ``link_km`` between sellers.
+
+    One row per seller. An area is named after its smallest seller id; a seller without a location
+    is in none.
+    """
     market = Marketplace(spark, data_dir)
     sites = _seller_sites(market)
     searches = sites.withColumns({"origin": F.col("site"), "radius_km": F.lit(link_km)})
@@ -83,7 +94,10 @@ def seller_clusters(spark: SparkSession, data_dir: str, link_km: float = 15) ->
 
 
 def hub_placement(spark: SparkSession, data_dir: str, hubs: int = 10, moves: int = 20) -> DataFrame:
-    """Place distribution hubs close to where orders go, starting from the busiest zips."""
+    """Proposed sites for distribution hubs, with the zips and orders that each would serve.
+
+    The hubs start at the zips with the most orders, and settle by k-means weighted by orders.
+    """
     market = Marketplace(spark, data_dir)
     zips = _weigh_zips(market, market.orders(customer=[zip_of("customer")]), "customer")
     busiest = zips.orderBy(F.desc("weight"), "zip_code").select("lat", "lng").take(hubs)

@@ -61,7 +61,11 @@ _SHARED_KEYS = (
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the exports for nulls, exact cardinality, skew and text length."""
+    """Describe each column of the exports, so that surprises show before they are loaded.
+
+    The counts are exact and include repeated rows. ``top_count``, the rows of the most frequent
+    value, reveals a hot key, and ``max_length`` an overlong text.
+    """
     tables = ParquetDelivery(spark, data_dir)
     cells = reduce(DataFrame.union, (_cells(tables.read(dataset), dataset) for dataset in EXPORTS))
     values = cells.groupBy("table_name", "column_name", *_SLOTS).agg(F.sum("rows").alias("rows"))
@@ -95,7 +99,11 @@ def _cells(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def star_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null and unmatched keys of each relation that the star schema never enforces."""
+    """Measure how many rows a join along each relation of the star would lose.
+
+    One row per relation, named child first, with the child's rows that have no key and those whose
+    key the parent does not know.
+    """
     tables = ParquetDelivery(spark, data_dir)
     return reduce(DataFrame.union, (_orphans(tables, *shared) for shared in _SHARED_KEYS))
 
@@ -132,7 +140,11 @@ def _orphans(
 
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: int = 5) -> DataFrame:
-    """Order lines whose price is not positive, or off their product's median by ``factor``."""
+    """Order lines with a price that looks like a typing error.
+
+    The ``reason`` is 'not_positive', or 'high' or 'low' if the price is off by more than ``factor``
+    from ``usual_price``, the lower median of the product's positive prices.
+    """
     price, usual = F.col("cents"), F.col("usual_cents")
     lines = Marketplace(spark, data_dir).lines("product_id", cents("price").alias("cents"))
     lines = materialize(lines)
@@ -158,7 +170,11 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: int = 5) -> DataF
 
 
 def geolocation_outliers(spark: SparkSession, data_dir: str, limit_km: float = 100) -> DataFrame:
-    """The geocoded points that drag their zip's mean away: off the globe or far from its median."""
+    """The geocoding errors behind misplaced zip centroids.
+
+    One row per distinct point that is 'out_of_range', or 'far' by more than ``limit_km`` from the
+    median latitude and longitude of its zip's valid points.
+    """
     points = Marketplace(spark, data_dir).points()
     coordinates = points.where(on_globe()).unpivot("zip_code", ["lat", "lng"], "axis", "degrees")
     medians = (

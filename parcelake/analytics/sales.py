@@ -23,7 +23,10 @@ ABC_LIMITS = {"A": Fraction(80, 100), "B": Fraction(95, 100), "C": Fraction(1)}
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and freight per product category, over every order line."""
+    """What each category earns, and how heavily freight weighs on it.
+
+    Lines of unknown products fall under the default category, so the rows add up to all revenue.
+    """
     market = Marketplace(spark, data_dir)
     lines = market.with_category(market.lines("product_id", price_cents(), freight_cents()))
     revenue, freight = F.sum("price_cents"), F.sum("freight_cents")
@@ -38,7 +41,11 @@ def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace gold table ``order_lines_wide``: each line with its order and all dimensions."""
+    """Store ``order_lines_wide`` in gold, for reporting tools that cannot join.
+
+    One row per order line, with its order, customer, category and seller. The columns of a missing
+    partner are null.
+    """
     market = Marketplace(spark, data_dir)
     lines = market.lines("product_id", "seller_id", "price", "freight_value")
     of_customer = [BUYER, "customer_city", "customer_state"]
@@ -59,7 +66,7 @@ def star_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order's basket size and value; an order without lines has zeros."""
+    """The size and value of each known order's basket; an order without lines has zeros."""
     market = Marketplace(spark, data_dir)
     lines = market.lines("product_id", "seller_id", price_cents(), freight_cents())
     goods, freight = F.sum("price_cents"), F.sum("freight_cents")
@@ -78,11 +85,11 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales by month, customer state and category with every subtotal, for dashboards.
+    """Every total that a dashboard can ask for by month, customer state and category.
 
-    ``rollup_level`` adds 4 where months are summed over, 2 for states and 1 for categories.
-    An order has one month and one state, so its count adds up along both; only the categories
-    need a total per order. The other subtotals come from the finished cells.
+    ``rollup_level`` tells a subtotal from a real null: it adds 4 where months are summed over, 2
+    for states and 1 for categories. An order has one month and one state, so its count adds up
+    along both, and only the categories need a total per order.
     """
     market = Marketplace(spark, data_dir)
     lines = market.with_category(market.lines("product_id", price_cents(), freight_cents()))
@@ -111,7 +118,11 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's monthly revenue against the month and the year before, quiet months too."""
+    """Which categories grow: monthly revenue, its sum for the year, and its relative change.
+
+    Every category has a row for every month, with 0 if it sold nothing. Growth from 0, or from
+    before the first month, is null.
+    """
     market = Marketplace(spark, data_dir)
     lines = market.with_category(market.lines("product_id", price_cents()))
     orders = market.orders(month_of(PURCHASED).alias("purchase_month")).dropna()
@@ -145,7 +156,10 @@ def _product_sales(market: Marketplace) -> DataFrame:
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The best-selling products of every category by revenue, with their share of it."""
+    """The ``top`` earners of each category, with their share of its revenue.
+
+    Ties go to the smaller product id, so positions are unique.
+    """
     market = Marketplace(spark, data_dir)
     products = materialize(market.with_category(_product_sales(market)))
     totals = products.groupBy("category_name").agg(F.sum("cents").alias("category_cents"))
@@ -167,7 +181,11 @@ def top_products_per_category(spark: SparkSession, data_dir: str, top: int = 10)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all products by revenue and class them by how much of the total they carry."""
+    """A Pareto analysis of the range: the few products that matter most, and the long tail.
+
+    One row per product with positive revenue, highest first and then by id, in the classes of
+    ``ABC_LIMITS``.
+    """
     products = _product_sales(Marketplace(spark, data_dir)).where("cents > 0")
     products = products.withColumns({"descending": -F.col("cents"), "products": F.lit(1)})
     ranked = scan_in_order(products, [], ["descending", "product_id"], sums=["cents", "products"])

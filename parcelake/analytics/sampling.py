@@ -14,10 +14,11 @@ _RANGE_BITS = 12
 def stratified_order_sample(
     spark: SparkSession, data_dir: str, seed: int = 0, one_in: int = 10
 ) -> DataFrame:
-    """Exactly a tenth of every state's orders, or one more where it does not divide, with weights.
+    """A small, repeatable stand-in for all orders: ``one_in`` so many of each state, rounded up.
 
-    Each order draws a lot, a hash of its id and the seed, and the lowest lots are taken. Counts per
-    range of lots settle nearly all orders; only the range in which a state's quota ends is sorted.
+    The weights of a state add up to its orders. Each order draws a lot, a hash of its id and the
+    seed, and the lowest lots are taken. Counts per range of lots settle nearly all orders; only the
+    range in which a state's quota ends is sorted.
     """
     orders = Marketplace(spark, data_dir).orders(customer=[state()])
     lot = F.xxhash64(F.lit(seed), "order_id")

@@ -19,7 +19,11 @@ QUANTILE_ACCURACY = 2000
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every known seller by sales, late deliveries and missed shipping deadlines."""
+    """Each seller's sales beside their reliability, for deciding who may keep selling.
+
+    One row per known seller, with zeros if they sold nothing. A late order counts against each of
+    its sellers, and so does each line handed over after its shipping limit.
+    """
     market = Marketplace(spark, data_dir)
     lines = market.lines("seller_id", "shipping_limit_date", price_cents())
     shipments = (
@@ -45,7 +49,11 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_rolling_late_rate(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Each seller's share of late deliveries over the ``days`` up to each day with a delivery."""
+    """A seller's recent lateness, which shows a decline long before the overall rate does.
+
+    One row per seller and day with a measured delivery, over the calendar ``days`` that end with
+    it.
+    """
     market = Marketplace(spark, data_dir)
     shipments = market.tables.read(ORDER_ITEMS).select("order_id", "seller_id").dropna().distinct()
     orders = market.orders(F.to_date(DELIVERED).alias("delivery_date"), delivery_delay())
@@ -90,7 +98,10 @@ def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shipping_lane_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, freight and lateness on every lane from a seller's state to a customer's state."""
+    """What moves between each pair of states, at what freight and how punctually.
+
+    A state that cannot be found is null, so every line is in some lane.
+    """
     market = Marketplace(spark, data_dir)
     lines = market.lines("seller_id", freight_cents())
     consignments = (
@@ -113,7 +124,11 @@ def shipping_lane_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and worst-case delivery hours per lane from mergeable sketches, to set promises."""
+    """The hours within which half, 90% and 99% of each lane's orders arrive.
+
+    The values come from mergeable sketches, and are durations that do occur in the lane.
+    ``order_count`` is exact.
+    """
     market = Marketplace(spark, data_dir)
     lines = lookup(market.tables.read(ORDER_ITEMS), market.sellers("seller_state"), "seller_id")
     consignments = lines.select("order_id", "seller_state").distinct()

@@ -29,7 +29,10 @@ _MARKET_WEIGHT = 10
 
 
 def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a category for the products without a real one, and a second opinion for the rest."""
+    """Empty the catch-all category, and spot misfiled products, by predicting every category.
+
+    ``known_category`` is null where the export's is missing, blank or the default.
+    """
     products = _in_folds(materialize(_product_features(Marketplace(spark, data_dir))))
     known = products.where("known_category IS NOT NULL")
     classes = F.broadcast(materialize(_learn_classes(known)))

@@ -140,12 +140,20 @@ def _train_and_score(
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """How likely each order from ``cutoff`` on is to arrive late, learned from earlier orders."""
+    """Warn at checkout: the probability that an order will miss its promised day.
+
+    Learns from the orders before ``cutoff``, stores the model, and scores all later ones.
+    ``was_late`` is the outcome, where it is known yet.
+    """
     scored = _train_and_score(spark, data_dir, "late_delivery_risk", cutoff, F.isnotnull(DELAY))
     return scored.select("order_id", "late_probability", is_late().alias("was_late"))
 
 
 def delivery_days_estimate(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """The days each order from ``cutoff`` on will take, and a promise that nine in ten meet."""
+    """Better dates to promise: an order's typical days, and those that nine in ten keep to.
+
+    Learns from the orders before ``cutoff``, stores the model, and scores all later ones.
+    ``actual_days`` is the outcome, where it is known yet.
+    """
     scored = _train_and_score(spark, data_dir, "delivery_days", cutoff, F.col("actual_days") >= 0)
     return scored.select("order_id", "predicted_days", "promise_days", "actual_days")

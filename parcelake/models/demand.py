@@ -25,7 +25,10 @@ _SEASON_THRESHOLD = 6
 def category_demand_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 9, 2), weeks: int = 8
 ) -> DataFrame:
-    """Forecast each category's units for the weeks from ``cutoff`` on, beside the units sold."""
+    """The units that stock and carriers should expect per category in the coming ``weeks``.
+
+    Only sales before ``cutoff`` shape the forecast. ``actual_units`` shows how it turned out.
+    """
     market = Marketplace(spark, data_dir)
     week = F.floor(F.datediff(PURCHASED, F.lit(cutoff)) / 7).cast("int").alias("week")
     orders = market.orders(week).where(F.col("week") < weeks)

@@ -63,7 +63,10 @@ def _tariff_terms() -> list[Column]:
 
 
 def freight_estimate(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Quote the freight of each line bought from ``cutoff`` on, learned from earlier lines."""
+    """A fair freight for each order line, beside the freight that was charged.
+
+    Learns from the lines bought before ``cutoff``, stores the model, and quotes all later ones.
+    """
     lines = materialize(line_features(Marketplace(spark, data_dir)))
     is_past = F.col("purchase_date") < cutoff
     model = FreightModel.train(lines.where(is_past), Lakehouse(spark).models, "freight")

@@ -31,7 +31,10 @@ _PLACES_PER_ROW = 1000
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, top: int = 10
 ) -> DataFrame:
-    """Recommend products that each known buyer has not bought, from purchases before ``cutoff``."""
+    """Each buyer's ``top`` suggestions among the products that only others have bought.
+
+    Only purchases before ``cutoff`` count. Position 1 is the best.
+    """
     market = Marketplace(spark, data_dir)
     orders = market.buyer_orders().where(F.to_date(PURCHASED) < cutoff).drop(PURCHASED)
     lines = market.tables.read(ORDER_ITEMS).where("product_id IS NOT NULL")

@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from parcelake.analytics.buyers import buyer_activity
 from parcelake.functions.money import money
 from parcelake.marketplace import Marketplace, price_cents
+from parcelake.session import side_by_side
 
 MEASURES = ("recency_days", "order_count", "spend")
 
+# An unlucky start leaves k-means in a poor optimum, so the best of a few is kept.
+_STARTS = 3
+
 
 def buyer_segments(
     spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Cluster buyers by recency, number of orders and spend, each on a log scale of unit spread.
+    """Kinds of buyers for marketing, found by k-means on recency, orders and spend on goods.
 
-    Segments are numbered from the one that spends most.
+    Each measure is taken on a log scale of unit spread. Segments are numbered from the one that
+    spends most.
     """
     activity = buyer_activity(Marketplace(spark, data_dir), price_cents())
     buyers = activity.withColumn("spend", money(F.greatest("cents", F.lit(0)))).drop("cents")
@@ -27,7 +32,9 @@ def buyer_segments(
 
     scaled = (F.log1p(measure) / (spread or 1) for measure, spread in zip(MEASURES, spreads))
     placed = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(placed)
+    starts = [KMeans(k=segments, seed=seed + n, maxIter=100, tol=0.01) for n in range(_STARTS)]
+    fits = side_by_side(spark, lambda start: start.fit(placed), starts)
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     spends = [centre[-1] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spends)), key=spends.__getitem__, reverse=True)
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")

@@ -27,7 +27,11 @@ from parcelake.sources.deliveries import ParquetDelivery
 
 
 def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each export's distinct rows in silver under its own name, and report how many went."""
+    """Give silver a copy of each export without repeats, and count what that removed.
+
+    Rows are repeats only if all their columns agree exactly. ``repeated_rows`` is the number of
+    distinct rows that came more than once.
+    """
     tables, silver = ParquetDelivery(spark, data_dir), Lakehouse(spark).silver
 
     def deduplicate(dataset: Dataset) -> dict[str, object]:
@@ -46,7 +50,11 @@ def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's newest version in the change feed, whole, and how many versions it has."""
+    """The current state of each order in the change feed, with its number of ``versions``.
+
+    The time of the change decides, then the update id; the time of arrival does not. Values of
+    different versions are never mixed.
+    """
     updates = Marketplace(spark, data_dir).once(ORDER_UPDATES, *ORDERS.columns, "updated_at")
     latest = newest(updates, ["order_id"], VERSION, F.count("*").alias("versions"))
     return latest.select(*ORDERS.columns, "update_id", "updated_at", "versions")
@@ -67,9 +75,10 @@ def broken_rules() -> Column:
 
 
 def order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the orders that would distort delivery figures, and list the rules they break.
+    """Separate the orders that cannot be trusted from those that delivery figures may use.
 
     Each order goes to either quarantine table ``invalid_orders`` or silver table ``valid_orders``.
+    Returns one row per order and rule that it breaks.
     """
     lake = Lakehouse(spark)
     orders = ParquetDelivery(spark, data_dir).read(ORDERS).withColumn("rules", broken_rules())
@@ -80,9 +89,10 @@ def order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every customer the most common spelling of their city, so that reports do not split.
+    """Map the many ways in which customers write a city to the one that most of them use.
 
     Spellings that differ only in case, accents, white space or Unicode form share a ``city_key``.
+    One row per customer; ties between spellings go to the smallest.
     """
     customers = Marketplace(spark, data_dir).customers(F.col("customer_city").alias("spelling"))
     spellings = customers.groupBy("spelling").count()

@@ -69,7 +69,11 @@ class VersionedOrderFact:
 
 
 def fact_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change feed into the stored order fact, and tell what became of each order."""
+    """Bring the stored order fact up to date at the cost of the changed orders only.
+
+    Returns the whole fact. Its ``outcome`` compares each order with the export: 'inserted',
+    'updated' or 'unchanged'.
+    """
     tables = ParquetDelivery(spark, data_dir)
     fact = VersionedOrderFact(spark, Lakehouse(spark).gold.path("fact_orders_merged"))
     fact.initialize(tables.read(ORDERS))
@@ -165,7 +169,11 @@ def _is_one_of(months: list[date | None]) -> Column:
 
 
 def fact_orders_month_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the order fact by purchase month, and rewrite the months that the feed corrects."""
+    """Correct an order fact that is partitioned by month, leaving sound months alone.
+
+    Returns per month the orders before and after, how many came, left or changed, and whether it
+    was ``rewritten``. Orders without a purchase date form a null month.
+    """
     tables = ParquetDelivery(spark, data_dir)
     fact = MonthlyOrderFact(spark, Lakehouse(spark).gold.path("fact_orders_by_month"))
     fact.replace(tables.read(ORDERS))

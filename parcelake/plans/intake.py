@@ -52,7 +52,11 @@ def land_files(lake: Lakehouse, lines: DataFrame) -> DataFrame:
 
 
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every CSV file of the inbox in the raw zone as it is, and report what the zone holds."""
+    """Keep an untouched copy of the inbox's CSV files, so that any load can be redone.
+
+    Returns one row per file in the raw zone, with its header, its number of further lines and its
+    size in UTF-8 bytes without line ends.
+    """
     landed = land_files(Lakehouse(spark), _inbox_lines(spark, data_dir))
     return landed.groupBy("file_path").agg(
         F.min_by("line_text", "line_no").alias("header"),
@@ -84,7 +88,11 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each CSV file's column types from all its values, to spot files that read oddly."""
+    """Show which type each file's columns would be given by a reader without a schema.
+
+    One row per file and header field. A single malformed value turns a column into a wider type or
+    a string, which is how a bad file stands out among its siblings.
+    """
     return infer_types(_inbox_lines(spark, data_dir))
 
 
@@ -105,13 +113,20 @@ def read_leniently(
 
 
 def csv_items_lenient_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read dirty order item files into fact rows, with malformed numbers as nulls."""
+    """Salvage the order lines of dirty files: a malformed number costs only that field.
+
+    One row per data line, repeats included, in the columns of the line fact after ``file_path``.
+    """
     items = read_leniently(_inbox_lines(spark, data_dir), ORDER_ITEMS)
     return items.drop("columns", "shipping_limit_date")
 
 
 def csv_orders_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace silver table ``inbox_orders`` from order files whose columns differ."""
+    """Bring order files with differing columns together in silver table ``inbox_orders``.
+
+    A column that a file lacks is null. ``has_purchase_column`` tells such a missing purchase date
+    from one that was empty or malformed.
+    """
     orders = read_leniently(_inbox_lines(spark, data_dir), ORDERS, ["channel"])
     has_purchase = (F.array_position("columns", PURCHASED) > 0).alias("has_purchase_column")
     rows = orders.select("file_path", has_purchase, *ORDERS.columns, "channel")
@@ -167,7 +182,11 @@ def quarantine_lines(lake: Lakehouse, lines: DataFrame) -> tuple[DataFrame, Inbo
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check all CSV lines against their headers and column types, and set the bad ones aside."""
+    """Keep broken CSV lines out of the loads, and tell their sender what is wrong with them.
+
+    One row per rejected line: the ``reason`` is 'field_count', or that of ``FIELD_RULES`` for the
+    leftmost bad field. Empty fields always pass.
+    """
     rejected, _ = quarantine_lines(Lakehouse(spark), _inbox_lines(spark, data_dir))
     return rejected
 

@@ -84,5 +84,5 @@ def table_sizes(spark: SparkSession, outcomes: dict[str, StepOutcome]) -> DataFr
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the raw, silver and gold layers, and report the size of every stored table."""
+    """Rebuild all three layers from the exports, and list the stored tables with their sizes."""
     return table_sizes(spark, refresh(Lakehouse(spark), ParquetDelivery(spark, data_dir)))

@@ -78,6 +78,7 @@ class CsvZone(Zone):
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.options(
             **CSV_DIALECT,
+            timestampFormat=CSV_TIME_FORMAT,
             timestampNTZFormat=CSV_TIME_FORMAT,
             maxRecordsPerFile=CSV_RECORDS_PER_FILE,
         ).csv(path)

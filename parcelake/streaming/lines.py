@@ -34,7 +34,7 @@ class ItemFact(StreamJob):
 
 
 def stream_fact_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append order lines to the line fact as their files arrive, each exactly once."""
+    """Catch up on new files of order lines, and return the line fact, free of repeats."""
     lines = ParquetDelivery(spark, data_dir).stream(ORDER_ITEMS)
     return ItemFact(spark, Lakehouse(spark).gold.path("live_fact_items"), lines).catch_up()
 
@@ -81,7 +81,7 @@ class CategoryRevenue(MergingJob):
 
 
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily revenue per category current while order lines stream in."""
+    """Catch up on new order lines, and return the totals per purchase date and category."""
     tables = ParquetDelivery(spark, data_dir)
     folder = Lakehouse(spark).gold.path("live_category_revenue")
     inputs = tables.stream(ORDER_ITEMS), tables.read(ORDERS), tables.read(PRODUCTS)
@@ -132,7 +132,7 @@ class MissedShippingLimits(MergingJob):
 
 
 def stream_missed_shipping_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the streams of orders and lines, and alert on lines handed to the carrier too late."""
+    """Catch up on orders and lines, and return the lines that their sellers shipped too late."""
     tables = ParquetDelivery(spark, data_dir)
     folder = Lakehouse(spark).gold.path("live_missed_shipping_limits")
     inputs = tables.stream(ORDERS), tables.stream(ORDER_ITEMS)

@@ -44,7 +44,7 @@ class OrderFact(MergingJob):
 
 
 def stream_fact_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the order fact and its delivery delay current from the order change feed."""
+    """Catch up on the change feed, and return the order fact with each row's ``update_id``."""
     tables = ParquetDelivery(spark, data_dir)
     folder = Lakehouse(spark).gold.path("live_fact_orders")
     return OrderFact(spark, folder, tables.stream(ORDER_UPDATES), tables.read(ORDERS)).catch_up()
@@ -85,7 +85,7 @@ class HourlyStatusCounts(MergingJob):
 
 
 def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count order changes per hour and status, setting aside those that come over a day late."""
+    """Catch up on the change feed, and return its timely and overdue updates per hour."""
     updates = ParquetDelivery(spark, data_dir).stream(ORDER_UPDATES)
     folder = Lakehouse(spark).gold.path("live_hourly_status_counts")
     return HourlyStatusCounts(spark, folder, updates).catch_up()
@@ -137,7 +137,7 @@ class StateDelay(MergingJob):
 
 
 def stream_state_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep delay figures per state current, withdrawing what corrected versions had added."""
+    """Catch up on the change feed, and return lateness per state by each order's last version."""
     tables = ParquetDelivery(spark, data_dir)
     folder = Lakehouse(spark).gold.path("live_state_delay")
     inputs = tables.stream(ORDER_UPDATES), tables.read(CUSTOMERS)
@@ -147,7 +147,7 @@ def stream_state_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 class StalledOrders(MergingJob):
     """Alerts for open versions after which their order stays silent for too long.
 
-    The clock is the latest change in the feed. A batch reviews the orders that it changes, and
+    The clock is the latest change in the feed. A batch revisits the orders that it changes, and
     those with an open version whose time ran out as the clock moved on. A late version can thus
     correct or withdraw an alert.
     """
@@ -178,15 +178,15 @@ class StalledOrders(MergingJob):
         deadline = F.col("updated_at") + F.make_dt_interval(hours=F.lit(STALLED_AFTER_HOURS))
         is_open = status_is_none_of(FINAL_STATUSES)
         ran_out = earlier.where(is_open & deadline.between(then, now))
-        reviewed = materialize(arrived.union(ran_out).select("order_id").distinct())
+        affected = materialize(arrived.union(ran_out).select("order_id").distinct())
 
-        history = lookup(earlier, reviewed, "order_id", "left_semi").union(arrived)
+        history = lookup(earlier, affected, "order_id", "left_semi").union(arrived)
         alerts = materialize(
             scan_in_order(history, ["order_id"], VERSION, leads=["updated_at"])
             .where(is_open & (F.coalesce("next_updated_at", now) > deadline))
             .withColumnsRenamed({"updated_at": "silent_since", "next_updated_at": "resumed_at"})
         )
-        raised = lookup(self._alerts.read(before=commit), reviewed, "order_id", "left_semi")
+        raised = lookup(self._alerts.read(before=commit), affected, "order_id", "left_semi")
         self._alerts.commit(commit, alerts, deletes=raised.join(alerts, "update_id", "left_anti"))
 
 
@@ -197,7 +197,7 @@ def _latest_change(versions: DataFrame) -> Column:
 
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the change feed for open orders that stay silent for more than seven days."""
+    """Catch up on the change feed, and return the open versions that a silent week followed."""
     updates = ParquetDelivery(spark, data_dir).stream(ORDER_UPDATES)
     folder = Lakehouse(spark).gold.path("live_stalled_orders")
     return StalledOrders(spark, folder, updates).catch_up()

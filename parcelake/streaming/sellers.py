@@ -50,7 +50,7 @@ class SellerDimension(MergingJob):
 
 
 def stream_dim_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the sellers' coordinates current while new geolocation points stream in."""
+    """Catch up on new geocoded points, and return the sellers with their zips' mean so far."""
     tables = ParquetDelivery(spark, data_dir)
     folder = Lakehouse(spark).gold.path("live_dim_sellers")
     inputs = tables.stream(GEOLOCATION), tables.read(SELLERS)
