@@ -107,7 +107,8 @@ class MonthlyOrderFact:
     def correct(self, updates: DataFrame) -> DataFrame:
         """Apply each order's newest version, and return the changes per month.
 
-        Only the months that change are rewritten. The others are read, and never shuffled.
+        Only the months that change are rewritten. The rows keep no version, so ``updates`` must
+        not be older than those applied before; ``VersionedOrderFact`` takes any order.
         """
         corrections = materialize(_by_month(newest(updates, ["order_id"], VERSION)))
         report = materialize(self._changes_per_month(corrections))

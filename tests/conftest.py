@@ -2,10 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from parcelake.session import build_session
 from tests import awkward
-from tests.support import settings, write_exports
+from tests.support import assert_scalable, settings, write_exports
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,24 @@ def spread(spark):
         yield
 
 
+@pytest.fixture
+def scalable_plans(spark, monkeypatch):
+    """Fail if a stored or returned table is planned in a way that cannot scale."""
+    frame_type = type(spark.range(0))
+    write, fetch = DataFrameWriter.parquet, frame_type.toArrow
+
+    def checked_write(writer, path):
+        assert_scalable(writer._df)
+        write(writer, path)
+
+    def checked_fetch(rows):
+        assert_scalable(rows)
+        return fetch(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+    monkeypatch.setattr(frame_type, "toArrow", checked_fetch)
+
+
 @pytest.fixture
 def lake_root(spark, tmp_path):
     """Let the jobs of a test share one lakehouse."""

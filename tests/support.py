@@ -1,6 +1,7 @@
 """Writing small exports, asking DuckDB about them, and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -131,6 +132,13 @@ def settings(spark, values):
                 spark.conf.unset(name)
 
 
+def assert_scalable(rows):
+    """No join of all pairs, no Python row by row, and no window over a whole table."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    whole_table_window = r"Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+    assert not re.search(f"Cartesian|NestedLoop|BatchEvalPython|{whole_table_window}", plan), plan
+
+
 def final_plan(rows):
     """Run the query, and return the plan that adaptive execution ended with."""
     rows.collect()

@@ -10,6 +10,8 @@ import pytest
 from parcelake.analytics import baskets, buyers, geography, network, sampling, sellers
 from tests.support import assert_same_rows, duck, least_distance_sum, rows_of, settings
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 ORDERS = """(SELECT DISTINCT * FROM raw_orders)
     LEFT JOIN (SELECT DISTINCT * FROM raw_customers) USING (customer_id)"""
 

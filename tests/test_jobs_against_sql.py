@@ -18,7 +18,7 @@ def test_on_ordinary_exports(spark, job, medium_dir):
 
 
 @pytest.mark.parametrize("job", JOBS_WITH_SQL)
-def test_on_awkward_rows_spread_over_many_tasks(spark, spread, job, awkward_dir):
+def test_on_awkward_rows_spread_over_many_tasks(spark, spread, scalable_plans, job, awkward_dir):
     check(spark, job, awkward_dir)
 
 

@@ -10,6 +10,8 @@ from parcelake.marketplace import Marketplace
 from parcelake.models import categories, delivery_time, demand, freight, recommendations, segments
 from tests.support import DATASETS, assert_same_rows, duck, rows_of, write_exports
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 IS_SCORED = "order_purchase_timestamp >= '2024-09-01'"
 SCORED_ORDERS = f"raw_orders WHERE {IS_SCORED}"
 IN_SCORED_ORDER = f"order_id IN (SELECT order_id FROM {SCORED_ORDERS})"
