@@ -19,7 +19,7 @@ from parcelake.scratch import materialize
 from parcelake.sources.datasets import ORDER_ITEMS, PURCHASED
 
 # A buyer's taste weighs against this many purchases in the proportions of the whole market.
-_MARKET_WEIGHT = 10
+MARKET_WEIGHT = 10
 
 # The shelf that holds all products. No category has this name.
 _WHOLE_MARKET = ""
@@ -46,16 +46,19 @@ def recommend(owned: DataFrame, top: int) -> DataFrame:
     """``owned`` holds distinct rows of buyer, ``product_id`` and ``category_name``."""
     shelved = owned.withColumn("shelf", F.explode(F.array("category_name", F.lit(_WHOLE_MARKET))))
     tastes = shelved.groupBy(BUYER, "shelf").agg(F.count("*").alias("owns"))
+    on_market = F.col("shelf") == _WHOLE_MARKET
+    # On the market's shelf a purchase rules out its whole category, whose own shelf offers it.
+    offer = F.when(on_market, F.col("category_name")).otherwise(F.col("product_id")).alias("offer")
+    ruled_out = shelved.select(BUYER, "shelf", offer).distinct()
+
     market_share = F.col("shelf_buyers") / max(owned.count(), 1)
-    favour = F.when(F.col("shelf") != _WHOLE_MARKET, F.col("owns") / market_share).otherwise(0)
-    candidates = lookup(_places_to_look(tastes, top), _shelves(shelved), "place", "inner").select(
-        BUYER, "product_id", (F.col("buyers") * (_MARKET_WEIGHT + favour)).alias("score")
-    )
+    favour = F.when(on_market, 0).otherwise(F.col("owns") / market_share)
+    score = (F.col("buyers") * (MARKET_WEIGHT + favour)).alias("score")
     best_first = Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id")
     return (
-        candidates.groupBy(BUYER, "product_id")
-        .agg(F.max("score").alias("score"))
-        .join(owned, [BUYER, "product_id"], "left_anti")
+        lookup(_places_to_look(tastes, top), _shelves(shelved), "place", "inner")
+        .select(BUYER, "shelf", offer, "product_id", score)
+        .join(ruled_out, ruled_out.columns, "left_anti")
         .select(BUYER, F.row_number().over(best_first).alias("position"), "product_id")
         .where(F.col("position") <= top)
     )
@@ -63,12 +66,14 @@ def recommend(owned: DataFrame, top: int) -> DataFrame:
 
 def _shelves(shelved: DataFrame) -> DataFrame:
     """Each product's ``place`` by popularity on its shelves."""
-    products = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
+    buyers = F.count("*").alias("buyers")
+    products = shelved.groupBy("shelf", "product_id", "category_name").agg(buyers)
     products = products.withColumns({"descending": -F.col("buyers"), "products": F.lit(1)})
     order = ["descending", "product_id"]
     return scan_in_order(products, ["shelf"], order, sums=["buyers", "products"]).select(
         F.struct("shelf", F.col("running_products").alias("rank")).alias("place"),
         "product_id",
+        "category_name",
         "buyers",
         F.col("total_buyers").alias("shelf_buyers"),
     )

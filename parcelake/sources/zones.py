@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelake.sources import files
 from parcelake.sources.datasets import Dataset
@@ -24,9 +25,12 @@ CSV_RECORDS_PER_FILE = 1_000_000
 
 
 class Zone(ABC):
+    """Remembers the schemas of the tables that it wrote, which spares a job on reading them."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -39,6 +43,7 @@ class Zone(ABC):
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         self._save(counted.write.mode("overwrite").options(**files.MARK_SUCCESS), self.path(table))
+        self._schemas[table] = rows.schema
         return written.get["rows"]
 
     @abstractmethod
@@ -52,7 +57,7 @@ class Zone(ABC):
 
 class ParquetZone(Zone):
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.load(self.path(table), "parquet", self._schemas.get(table))
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.parquet(path)
@@ -71,9 +76,9 @@ class CsvZone(Zone):
 
         A malformed value fails the job that reads it, or becomes null unless ``strict``.
         """
-        schema = dataset.schema_for(self.read(dataset.name).columns)
+        header = (self._schemas.get(dataset.name) or self.read(dataset.name).schema).names
         reader = self.spark.read.options(**CSV_DIALECT, mode="FAILFAST" if strict else "PERMISSIVE")
-        return reader.schema(schema).csv(self.path(dataset.name))
+        return reader.csv(self.path(dataset.name), dataset.schema_for(header), enforceSchema=False)
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.options(

@@ -1,5 +1,6 @@
 """The models: accuracy on held-out rows, no look at the answers, and an answer for every row."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -211,6 +212,22 @@ def test_every_buyer_gets_ten_new_products_or_all_there_are(spark, any_dir):
         assert len(new.intersection(by_position.values())) == len(by_position)
 
 
+def test_recommendations_equal_those_from_scoring_every_product(spark, spread):
+    rng, category = random.Random(7), {f"p{number}": f"c{number % 7}" for number in range(2500)}
+    baskets = [{f"p{int(rng.expovariate(0.05))}" for _ in range(n)} for n in [1, 3, 30] * 20]
+    baskets += [category.keys() - {"p7", "p2400"}, set(category)]
+    rows = [(buyer, p, category[p]) for buyer, basket in enumerate(baskets) for p in basket]
+    buyers, sales = Counter(row[1] for row in rows), Counter(row[2] for row in rows)
+    expected = []
+    for buyer, basket in enumerate(baskets):
+        owns = Counter(category[p] for p in basket)
+        boost = {c: recommendations.MARKET_WEIGHT + owns[c] / (sales[c] / len(rows)) for c in sales}
+        scored = sorted((-buyers[p] * boost[category[p]], p) for p in buyers.keys() - basket)
+        expected += [(buyer, position, p) for position, (_, p) in enumerate(scored[:10], start=1)]
+    owned = spark.createDataFrame(rows, ["customer_unique_id", "product_id", "category_name"])
+    assert_same_rows(recommendations.recommend(owned, 10), expected)
+
+
 def test_recommendations_and_forecasts_ignore_later_sales(spark, medium_dir, tmp_path):
     forget = "DELETE FROM raw_orders WHERE order_purchase_timestamp >= '2024-09-02'"
     folders = medium_dir, changed_copy(medium_dir, tmp_path, forget)
