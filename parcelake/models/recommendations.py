@@ -16,6 +16,7 @@ from parcelake.models import CUTOFF
 from parcelake.operators.joins import lookup
 from parcelake.operators.ordered import scan_in_order
 from parcelake.scratch import materialize
+from parcelake.session import fixed_partitions
 from parcelake.sources.datasets import ORDER_ITEMS, PURCHASED
 
 # A buyer's taste weighs against this many purchases in the proportions of the whole market.
@@ -55,12 +56,13 @@ def recommend(owned: DataFrame, top: int) -> DataFrame:
     favour = F.when(on_market, 0).otherwise(F.col("owns") / market_share)
     score = (F.col("buyers") * (MARKET_WEIGHT + favour)).alias("score")
     best_first = Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id")
+    # Spark underrates the exploded places, and would broadcast them if this join were inner.
     return (
-        lookup(_places_to_look(tastes, top), _shelves(shelved), "place", "inner")
+        lookup(_places_to_look(tastes, top), _shelves(shelved), "place")
         .select(BUYER, "shelf", offer, "product_id", score)
         .join(ruled_out, ruled_out.columns, "left_anti")
         .select(BUYER, F.row_number().over(best_first).alias("position"), "product_id")
-        .where(F.col("position") <= top)
+        .where((F.col("position") <= top) & F.isnotnull("product_id"))
     )
 
 
@@ -83,5 +85,6 @@ def _places_to_look(tastes: DataFrame, top: int) -> DataFrame:
     depth = F.col("owns") + top
     starts = F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW)))
     ranks = F.explode(F.sequence("start", F.least(F.col("start") + _PLACES_PER_ROW - 1, depth)))
-    stretches = tastes.withColumn("start", starts).repartition(BUYER, "shelf", "start")
+    tasks = fixed_partitions(tastes.sparkSession)
+    stretches = tastes.withColumn("start", starts).repartition(tasks, BUYER, "shelf", "start")
     return stretches.withColumn("rank", ranks).withColumn("place", F.struct("shelf", "rank"))

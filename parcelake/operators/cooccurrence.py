@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelake.operators.joins import lookup
 from parcelake.scratch import materialize
+from parcelake.session import fixed_partitions
 
 SMALL_BASKET = 100
 
@@ -68,10 +69,11 @@ def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
     meetings = tiles.select(
         "basket", "items", "tile", F.explode(F.sequence(F.lit(0), tile_count - 1))
     )
-    left = meetings.toDF("basket", "items_a", "tile_a", "tile_b")
+    meeting, tasks = ["basket", "tile_a", "tile_b"], fixed_partitions(members.sparkSession)
+    left = meetings.toDF("basket", "items_a", "tile_a", "tile_b").repartition(tasks, *meeting)
     right = meetings.toDF("basket", "items_b", "tile_b", "tile_a")
     return (
-        left.join(right.hint("merge"), ["basket", "tile_a", "tile_b"])
+        left.join(right.hint("merge"), meeting)
         .select(F.explode("items_a").alias("item_a"), "items_b")
         .select("item_a", F.explode("items_b").alias("item_b"))
         .where("item_a < item_b")
