@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what DuckDB returns for that SQL."""
 
+from pathlib import Path
+
 import pytest
 
 from parcelake import catalog
@@ -8,6 +10,12 @@ from tests.support import ask_duckdb, assert_same_table
 JOBS_WITH_SQL = [job for job in catalog.jobs().values() if catalog.equivalent_sql(job)]
 
 
+def test_jobs_without_sql_are_tested_elsewhere():
+    other_tests = "".join(path.read_text() for path in Path(__file__).parent.glob("test_*.py"))
+    without_sql = [name for name, job in catalog.jobs().items() if job not in JOBS_WITH_SQL]
+    assert [name for name in without_sql if f".{name}(" not in other_tests] == []
+
+
 def check(spark, job, data_dir):
     assert_same_table(job(spark, data_dir), ask_duckdb(data_dir, catalog.equivalent_sql(job)))
 
