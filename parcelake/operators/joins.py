@@ -11,9 +11,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
 
     Spark broadcasts the table if its measured size allows, and otherwise splits the partitions
     of hot keys. It splits only a join that has both its shuffles to itself, so the sides meet on
-    an expression of the key, whose partitioning no aggregate before or after can share.
+    an expression of the key, whose partitioning no aggregate before or after can share. Spark
+    infers no filter from that expression, so null keys, which match nothing, are dropped here.
     """
-    renamed = table.withColumnRenamed(key, "_lookup_key")
+    if how in ("inner", "left_semi"):
+        rows = rows.where(F.col(key).isNotNull())
+    renamed = table.where(F.col(key).isNotNull()).withColumnRenamed(key, "_lookup_key")
     return rows.join(renamed, _unshared(key) == _unshared("_lookup_key"), how).drop("_lookup_key")
 
 

@@ -5,10 +5,11 @@ broadcasts. The tables lie in a folder of this application's own, which goes whe
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from parcelake.session import runs_in_one_process
 from parcelake.sources.files import hadoop_path
 
 _own_folders: dict[str, str] = {}
+_locations: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
@@ -47,18 +49,40 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     if (scoped := _scoped_tables.get()) is not None:
         scoped.append(location)
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    table = spark.read.schema(rows.schema).parquet(location)
+    _locations[table] = location
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned. Nothing may read them afterwards."""
+    for table in tables:
+        _remove(table.sparkSession, _locations.pop(table))
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the tables materialized inside the block, so that endless jobs do not pile them up."""
-    made: list[str] = []
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables materialized inside the block, except those passed to the function it yields.
+
+    A table that is kept belongs to the enclosing scope from then on.
+    """
+    outer, made = _scoped_tables.get(), []
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(_locations[table])
+        if outer is not None:
+            outer.append(_locations[table])
+        return table
+
     token = _scoped_tables.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scoped_tables.reset(token)
         for location in made:
-            file_system, path = hadoop_path(spark, location)
-            file_system.delete(path, True)
+            _remove(spark, location)
+
+
+def _remove(spark: SparkSession, location: str) -> None:
+    file_system, path = hadoop_path(spark, location)
+    file_system.delete(path, True)

@@ -68,17 +68,18 @@ def write_exports(folder, **rows_by_name):
     return str(folder)
 
 
-def duck(data_dir):
+def duck(data_dir, statement=None):
+    """A connection that has the folder's tables, or just those that a statement names."""
     connection = duckdb.connect()
-    for dataset in DATASETS:
-        path = Path(data_dir, f"{dataset.table}.parquet")
-        source = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE TABLE {dataset.table} AS FROM '{source}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        if statement is None or path.stem in statement:
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE TABLE {path.stem} AS FROM '{source}'")
     return connection
 
 
 def ask_duckdb(data_dir, statement):
-    return pa.table(duck(data_dir).sql(statement))
+    return pa.table(duck(data_dir, statement).sql(statement))
 
 
 def rows_of(result):
