@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelake.llm.linking import Similarity, link_members, shared_buckets
-from parcelake.llm.tables import computed_once, store
+from parcelake.llm.tables import broadcast_if_small, computed_once, store
 from parcelake.operators.joins import lookup
 from parcelake.scratch import discard, scratch_scope
 
@@ -49,7 +49,7 @@ def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatch
     with scratch_scope(documents.sparkSession) as keep:
         survivors = _surviving_lines(texts, matching).groupBy("doc_id")
         kept = keep(store(survivors.agg(F.collect_list("line_no").alias("_kept"))))
-    return _rebuilt(lookup(documents.drop("_kept"), kept, "doc_id"))
+    return _rebuilt(lookup(documents.drop("_kept"), broadcast_if_small(kept), "doc_id"))
 
 
 def _trimmed(line: Column | str) -> Column:
@@ -66,7 +66,7 @@ def _surviving_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     wanted = members.select("doc_id", "line_no").distinct().groupBy("doc_id")
     wanted = store(wanted.agg(F.collect_list("line_no").alias("line_nos")))
     lines = (
-        lookup(texts, wanted, "doc_id", "inner")
+        lookup(texts, broadcast_if_small(wanted), "doc_id", "inner")
         .select("doc_id", "line_nos", F.split("text", "\n").alias("lines"))
         .withColumn("line_no", F.explode("line_nos"))
         .select(place, _trimmed(F.get("lines", "line_no")).alias("text"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelake.llm import arrays
 from parcelake.llm.linking import Similarity, link_members, shared_buckets, with_both_sides
-from parcelake.llm.tables import store
+from parcelake.llm.tables import broadcast_if_small, store
 from parcelake.operators.joins import lookup
 from parcelake.scratch import scratch_scope
 
@@ -80,7 +80,7 @@ def _link(originals: DataFrame, texts: DataFrame, percent: int, shingle_words: i
     banding = partial(_band, rows_per_band(percent))
     bands = originals.select("id", "registers").mapInArrow(banding, "id long, bucket long")
     members = shared_buckets(store(bands))
-    ids = store(members.select("id").distinct())
+    ids = broadcast_if_small(store(members.select("id").distinct()))
     sketches = originals.select("id", F.struct("n_shingles", "registers").alias("sketch"))
     sketches = store(lookup(sketches, ids, "id", "left_semi"))
     candidates = store(lookup(texts, ids, "id", "left_semi").distinct())

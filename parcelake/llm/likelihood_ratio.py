@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelake.llm.tables import computed_once, store
+from parcelake.llm.tables import broadcast_if_small, computed_once, store
 from parcelake.llm.text import let, or_empty, split_words
 from parcelake.operators.joins import lookup
 from parcelake.scratch import scratch_scope
@@ -118,7 +118,7 @@ def _learn_weights(texts: DataFrame, trusted_ids: DataFrame, rules: QualityRules
     with scratch_scope(texts.sparkSession):
         trusted = store(trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct())
         counts = store(
-            _with_ngrams(lookup(texts, trusted, "doc_id"))
+            _with_ngrams(lookup(texts, broadcast_if_small(trusted), "doc_id"))
             .select("trusted", F.explode_outer("ngrams").alias("ngram"))
             .groupBy(F.pmod("ngram", F.lit(rules.buckets)).alias("bucket"))
             .agg(F.count("trusted").alias("target"), F.count("ngram").alias("raw"))

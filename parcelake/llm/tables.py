@@ -9,6 +9,7 @@ from parcelake.sources.files import hadoop_path
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LEAST_TASK_BYTES = 1 << 20
 _LEAST_SPLIT_BYTES = 3 << 20
+_BROADCAST_FILE_BYTES = 8 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +36,16 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its files hold at most 8 MB; a larger one is shuffled.
+
+    It is meant for joins to texts, whose shuffle costs more than Spark's own threshold assumes.
+    """
+    size = stored._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    forbidden = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return stored if forbidden or size > _BROADCAST_FILE_BYTES else F.broadcast(stored)
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """``withColumns`` for costly expressions, which Catalyst would copy into each later filter."""
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))

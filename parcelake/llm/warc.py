@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from parcelake.llm import arrays
-from parcelake.llm.tables import store
+from parcelake.llm.tables import broadcast_if_small, store
 from parcelake.llm.text import or_empty
 from parcelake.operators.joins import lookup
 from parcelake.scratch import scratch_scope
@@ -83,7 +83,7 @@ def write_archives(
             .where("copies > 1")
             .drop("copies")
         )
-        rows = lookup(rows, responses, "digest")
+        rows = lookup(rows, broadcast_if_small(responses), "digest")
         rows = rows.withColumn("refers_to", F.nullif("refers_to", "page_id"))
         write = partial(_write_files, f"{uri}/records", max_file_bytes, moment)
         rows.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")

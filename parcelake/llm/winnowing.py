@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelake.llm.tables import store
+from parcelake.llm.tables import broadcast_if_small, store
 from parcelake.llm.text import ascii_lower, split_words
 from parcelake.operators.joins import lookup
 from parcelake.scratch import scratch_scope
@@ -51,7 +51,7 @@ def find_benchmark_passages(
         )
         phrases = store(_item_phrases(items))
         suspects = store(probed.where("size(hits) > 0").select("key", "hits"))
-        extended = _extend(lookup(texts, suspects, "key", "inner"))
+        extended = _extend(lookup(texts, broadcast_if_small(suspects), "key", "inner"))
         found = store(lookup(extended, phrases.select("phrase").distinct(), "phrase", "left_semi"))
 
         summary = lookup(lookup(probed, _spans(found), "key"), _item_ids(found, phrases), "key")
