@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelake.llm import queries
 from parcelake.llm.fuzzy_lines import drop_repeated_lines
 from parcelake.llm.hyperminhash import group_near_duplicates
-from parcelake.llm.tables import read_table, store
+from parcelake.llm.tables import broadcast_if_small, read_table, store
 from parcelake.llm.winnowing import find_benchmark_passages
 from parcelake.operators.joins import null_safe_join
 from parcelake.scratch import discard, scratch_scope
@@ -82,4 +82,5 @@ def _unboxed(rows: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return null_safe_join(docs, store(rejected.select("doc_id").distinct()), ["doc_id"], "left_anti")
+    ids = broadcast_if_small(store(rejected.select("doc_id").distinct()))
+    return null_safe_join(docs, ids, ["doc_id"], "left_anti")
