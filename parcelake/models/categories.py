@@ -3,6 +3,10 @@
 The classifier is Gaussian naive Bayes, which skips a missing measure instead of guessing it, with
 the seller's other products as its prior. It consists of sums, so one pass trains a model for each
 fold of the products from all other folds, and no product is judged by its own category.
+
+A product is not scored against every category. It has cues, such as its seller and the cells that
+its measures fall into, and each cue nominates the categories that are most common under it. So any
+of any number of categories can win, at a fixed cost per product.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,8 +22,10 @@ from parcelake.sources.datasets import PRODUCT_MEASURES
 FEATURES = (*PRODUCT_MEASURES, "price")
 FOLDS = 5
 
-# A model tells this many of the most common categories apart, which bounds what is broadcast.
-MAX_CLASSES = 256
+NOMINEES_PER_CUE = 5
+
+# Cell widths on the logarithmic scale: for one feature, and for all measures together.
+_SINGLE_CELL, _JOINT_CELLS = 0.1, (2.0, 1.0, 0.3, 0.001)
 
 # Variances start from this many imagined products with this variance, so that none is 0.
 _PRIOR_PRODUCTS, _PRIOR_VARIANCE = 2, 0.25
@@ -35,23 +41,40 @@ def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     products = _in_folds(materialize(_product_features(Marketplace(spark, data_dir))))
     known = products.where("known_category IS NOT NULL")
-    classes = F.broadcast(materialize(_learn_classes(known)))
-    with_ranges = lookup(
-        products.withColumn("seller_in_fold", F.struct("fold", "seller_id")),
-        _learn_seller_ranges(known, classes),
-        "seller_in_fold",
-    )
-    prior = F.zeroifnull(F.try_element_at("range", "class")) + _MARKET_WEIGHT * F.col("share")
+    nominated = _nominees(products).join(products, "product_id")
+    for keys, table in (
+        (["fold", "category"], _learn_classes(known)),
+        (["fold", "category", "seller_id"], _learn_seller_ranges(known)),
+    ):
+        nominated = lookup(_keyed(nominated, keys), _keyed(table, keys).drop(*keys), "key")
+    prior = F.zeroifnull("seller_products") + _MARKET_WEIGHT * F.col("share")
     score = sum(map(_log_likelihood, FEATURES), F.log(prior))
-    # The tiny term settles ties for the more common class.
-    best = F.max_by("class", score - F.col("class") * 1e-9).alias("class")
-    return (
-        with_ranges.join(classes, "fold", "left")
-        .groupBy("product_id", "known_category", "fold")
-        .agg(best)
-        .join(classes, ["fold", "class"], "left")
-        .select("product_id", "known_category", F.col("category").alias("predicted_category"))
+    best = F.max(F.struct(F.round(score, 9), "share", "category"))["category"]
+    predicted = nominated.groupBy("product_id").agg(best.alias("predicted_category"))
+    return products.select("product_id", "known_category").join(predicted, "product_id", "left")
+
+
+def _keyed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.withColumn("key", F.struct(*keys))
+
+
+def _nominees(products: DataFrame) -> DataFrame:
+    """Each product's candidates. One cue is shared by all, so the commonest are always there."""
+    cues = [[], [F.col("seller_id")]]
+    cues += [[F.floor(F.col(feature) / _SINGLE_CELL)] for feature in FEATURES]
+    cues += [[F.floor(F.col(size) / width) for size in PRODUCT_MEASURES] for width in _JOINT_CELLS]
+    hashed = F.array(*(F.xxhash64(F.lit(kind), *parts) for kind, parts in enumerate(cues)))
+    cued = products.select("product_id", "fold", "known_category", F.explode(hashed).alias("cue"))
+    known = cued.where("known_category IS NOT NULL").withColumnRenamed("known_category", "category")
+    commonest_first = Window.partitionBy("fold", "cue").orderBy(F.desc("products"), "category")
+    leaders = (
+        _from_other_folds(known, ["cue", "category"], products=F.count("*"))
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") <= NOMINEES_PER_CUE)
     )
+    key = F.xxhash64("fold", "cue").alias("key")
+    nominated = lookup(cued.select("product_id", key), leaders.select(key, "category"), "key", "inner")
+    return nominated.drop("key").distinct()
 
 
 def _product_features(market: Marketplace) -> DataFrame:
@@ -100,26 +123,17 @@ def _learn_classes(known: DataFrame) -> DataFrame:
         variance = scatter / (count + _PRIOR_PRODUCTS)
         bell = {"mean": mean, "variance": variance, "peak": -F.log(variance) / 2}
         moments += [column.alias(f"{feature}_{name}") for name, column in bell.items()]
-    in_fold = Window.partitionBy("fold")
-    most_common_first = in_fold.orderBy(F.desc("products"), "known_category")
-    return (
-        _from_other_folds(known, ["known_category"], **sums)
-        .withColumn("class", F.row_number().over(most_common_first))
-        .where(F.col("class") <= MAX_CLASSES)
-        .withColumn("share", F.col("products") / F.sum("products").over(in_fold))
-        .select("fold", "class", F.col("known_category").alias("category"), "share", *moments)
-    )
+    classes = materialize(_from_other_folds(known, ["known_category"], **sums))
+    markets = classes.groupBy("fold").agg(F.sum("products").alias("market"))
+    share = (F.col("products") / F.col("market")).alias("share")
+    category = F.col("known_category").alias("category")
+    return lookup(classes, markets, "fold").select("fold", category, share, *moments)
 
 
-def _learn_seller_ranges(known: DataFrame, classes: DataFrame) -> DataFrame:
-    """Per fold and seller, a map from class to the seller's number of products in it."""
+def _learn_seller_ranges(known: DataFrame) -> DataFrame:
+    """Per fold, seller and category, the seller's number of products in it."""
     sold = known.where("seller_id IS NOT NULL").withColumnRenamed("known_category", "category")
-    return (
-        _from_other_folds(sold, ["seller_id", "category"], products=F.count("*"))
-        .join(classes, ["fold", "category"])
-        .groupBy(F.struct("fold", "seller_id").alias("seller_in_fold"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("class", "products"))).alias("range"))
-    )
+    return _from_other_folds(sold, ["seller_id", "category"], seller_products=F.count("*"))
 
 
 def _log_likelihood(feature: str) -> Column:

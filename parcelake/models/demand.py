@@ -15,9 +15,12 @@ from parcelake.scratch import materialize
 from parcelake.sources.datasets import PURCHASED
 
 WEEKS_PER_YEAR = 52
-TREND_WEEKS = 2 * WEEKS_PER_YEAR
+TREND_HALF_LIFE_WEEKS = 2 * WEEKS_PER_YEAR
 SHARE_HALF_LIFE_WEEKS = 26
 
+# Older sales count for less, but never for less than this.
+_LEAST_WEIGHT = 1 / 16
+
 # Last year's peak or dip recurs if it was this many median deviations off the trend.
 _SEASON_THRESHOLD = 6
 
@@ -35,7 +38,7 @@ def category_demand_forecast(
     lines = lookup(market.with_category(market.lines("product_id")), orders, "order_id", "inner")
     sales = materialize(lines.groupBy("category_name", "week").agg(F.count("*").alias("units")))
 
-    fading = 2 ** (F.greatest("week", F.lit(-TREND_WEEKS)) / SHARE_HALF_LIFE_WEEKS)
+    fading = F.greatest(2 ** (F.col("week") / SHARE_HALF_LIFE_WEEKS), F.lit(_LEAST_WEIGHT))
     history = sales.where("week < 0").withColumn("weight", F.col("units") * fading)
     totals = history.groupBy("week").sum("units", "weight").collect()
     ahead = forecast_market({week: units for week, units, _ in totals}, weeks)
@@ -56,13 +59,19 @@ def category_demand_forecast(
 def forecast_market(units_by_week: dict[int, int], weeks: int) -> list[float]:
     """The units of weeks 0, 1, ... from those of weeks -1, -2, ...
 
-    The trend is the Theil-Sen line, the median of all slopes, which a sales peak does not tilt.
+    The trend is fitted to all weeks with sales by Theil's method: each week of the older half is
+    paired with one of the newer half, and the median slope is taken. Neither a sales peak nor a
+    stray date tilts it.
     """
-    past = np.arange(max(min(units_by_week, default=-1), -TREND_WEEKS), 0)
-    units = np.array([units_by_week.get(week, 0) for week in past], dtype=float)
-    early, late = np.triu_indices(len(past), 1)
-    slope = np.median((units[late] - units[early]) / (late - early)) if len(past) > 1 else 0.0
-    level = np.median(units - slope * past)
+    if not units_by_week:
+        return [0.0] * weeks
+    past, units = np.array(sorted(units_by_week.items())).T
+    weights = np.maximum(2 ** (past / TREND_HALF_LIFE_WEEKS), _LEAST_WEIGHT)
+    slope = 0.0
+    if half := len(past) // 2:
+        slopes = (units[half:] - units[:-half]) / (past[half:] - past[:-half])
+        slope = _weighted_median(slopes, weights[half:])
+    level = _weighted_median(units - slope * past, weights)
 
     ratios = units / np.maximum(level + slope * past, 1)
     stands_out = abs(ratios - 1) > _SEASON_THRESHOLD * np.median(abs(ratios - 1))
@@ -70,3 +79,8 @@ def forecast_market(units_by_week: dict[int, int], weeks: int) -> list[float]:
     stands_out[0] = False
     season = dict(zip(past[stands_out] + WEEKS_PER_YEAR, ratios[stands_out]))
     return [float(max(level + slope * week, 0) * season.get(week, 1)) for week in range(weeks)]
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    return values[order][np.searchsorted(np.cumsum(weights[order]), weights.sum() / 2)]

@@ -275,3 +275,17 @@ def test_the_market_forecast_follows_the_trend_and_repeats_a_yearly_peak():
     history = {week: 1000 + 5 * week + week % 3 for week in range(-80, 0)}
     history[-50] *= 2
     assert demand.forecast_market(history, 4) == pytest.approx([1000, 1005, 2020, 1015], rel=0.01)
+
+
+def test_all_weeks_shape_the_trend_and_a_stray_date_does_not():
+    history = {week: 5000 + 5 * week for week in range(-400, -110)} | {-105_000: 1}
+    assert demand.forecast_market(history, 2) == pytest.approx([5000, 5005])
+
+
+def test_any_of_a_thousand_categories_can_win(spark, tmp_path):
+    def measures(category):
+        return [4 ** int(digit) for digit in f"{category:03d}"]
+
+    products = [(f"p{i}", f"c{i % 1000}", *measures(i % 1000)) for i in range(6000)]
+    known = frame(categories.category_imputation(spark, write_exports(tmp_path, products=products)))
+    assert (known.known_category == known.predicted_category).mean() > 0.98
