@@ -42,16 +42,33 @@ def product_families(spark: SparkSession, data_dir: str, min_orders: int = 3) ->
 
     Two products are linked by ``min_orders`` shared orders. One row per product that was sold; a
     family is named after its smallest product id.
+
+    Products that were in the very same orders are twins: they are linked to each other and to the
+    same others. Only one of them, weighted by their number, takes part in the search for pairs.
     """
     members = _product_baskets(spark, data_dir)
-    links = materialize(frequent_pairs(members, min_orders).drop("baskets"))
-    degrees = links.select(F.explode(F.array(*links.columns)).alias("item")).groupBy("item").count()
-    products = members.select("item").distinct().join(degrees, "item", "left")
-    return label_components(products, "item", links).select(
+    fingerprint = (F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in range(2))
+    history = F.struct(F.count("*").alias("orders"), *fingerprint).alias("history")
+    products = materialize(members.groupBy("item").agg(history))
+    twins = materialize(
+        products.where(F.col("history.orders") >= min_orders)
+        .groupBy("history")
+        .agg(F.min("item").alias("node"), F.count("*").alias("weight"))
+    )
+    weights = twins.select("node", "weight")
+    standing_in = materialize(lookup(members, weights.toDF("item", "weight"), "item", "left_semi"))
+    links = materialize(frequent_pairs(standing_in, min_orders).drop("baskets"))
+
+    both_ways = links.union(links.select(*reversed(links.columns))).toDF("node", "other")
+    partners = lookup(both_ways, weights.toDF("other", "weight"), "other").groupBy("node")
+    nodes = label_components(twins, "node", links).join(partners.sum("weight"), "node", "left")
+    nodes = materialize(nodes.withColumnRenamed("sum(weight)", "partners"))
+    sizes = nodes.groupBy("component").agg(F.sum("weight").alias("products"))
+    return lookup(products, lookup(nodes, sizes, "component"), "history").select(
         F.col("item").alias("product_id"),
-        F.col("component").alias("family_id"),
-        F.col("component_size").alias("family_size"),
-        F.zeroifnull("count").alias("link_count"),
+        F.coalesce("component", "item").alias("family_id"),
+        F.coalesce("products", F.lit(1)).alias("family_size"),
+        (F.zeroifnull(F.col("weight") - 1) + F.zeroifnull("partners")).alias("link_count"),
     )
 
 

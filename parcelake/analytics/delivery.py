@@ -19,7 +19,7 @@ from parcelake.functions.money import money
 from parcelake.marketplace import Marketplace, price_cents, state
 from parcelake.operators.calendars import fill_calendar
 from parcelake.operators.joins import lookup
-from parcelake.operators.quantiles import MEDIAN, cumulative_counts, quantile
+from parcelake.operators.quantiles import MEDIAN, summarize
 from parcelake.scratch import materialize
 from parcelake.sources.datasets import (
     ABANDONED_STATUSES,
@@ -28,6 +28,7 @@ from parcelake.sources.datasets import (
     HANDED_OVER,
     MILESTONES,
     ORDER_ITEMS,
+    ORDERS,
     PROMISED,
     PURCHASED,
 )
@@ -41,9 +42,21 @@ STAGES = {
 
 
 def delivery_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """A quick look at the delay calculation: the orders with the smallest ids, every time."""
-    orders = Marketplace(spark, data_dir).orders(DELIVERED, PROMISED)
-    return orders.orderBy("order_id").limit(rows).select("*", delivery_delay())
+    """A quick look at the delay calculation: the orders with the smallest ids, every time.
+
+    Each task offers its few smallest ids, so no order is shuffled. Only if repeated rows crowd out
+    the others does it take another look.
+    """
+    orders = Marketplace(spark, data_dir).tables.read(ORDERS).select("order_id", DELIVERED, PROMISED)
+    order_id, ids = F.col("order_id"), []
+    while len(ids) < rows:
+        later = orders.where(order_id > ids[-1]) if ids else orders
+        smallest = later.select(order_id).orderBy(order_id).take(20 * rows)
+        if not smallest:
+            break
+        ids += dict.fromkeys(row.order_id for row in smallest)
+    shown = orders.where(order_id.isin(ids[:rows])).distinct()
+    return shown.orderBy(order_id).limit(rows).select("*", delivery_delay())
 
 
 def monthly_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,18 +114,11 @@ def delivery_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     percentiles are exact values that occur, not interpolated ones.
     """
     spans = (hours_between(*ends).alias(stage) for stage, ends in STAGES.items())
-    orders = Marketplace(spark, data_dir).orders(*spans, customer=[state()])
-    durations = orders.unpivot("state", list(STAGES), "stage", "hours").where("hours >= 0")
-    return (
-        cumulative_counts(durations, ["state", "stage"], "hours")
-        .groupBy("state", "stage")
-        .agg(
-            F.sum("rows").alias("order_count"),
-            (F.sum(F.col("hours") * F.col("rows")) / F.sum("rows")).alias("mean_hours"),
-            quantile("hours", MEDIAN).alias("median_hours"),
-            quantile("hours", Fraction(9, 10)).alias("p90_hours"),
-        )
-    )
+    orders = Marketplace(spark, data_dir).orders(*spans, customer=[state()]).drop("order_id")
+    durations = materialize(orders).unpivot("state", list(STAGES), "stage", "hours")
+    shares = {"median_hours": MEDIAN, "p90_hours": Fraction(9, 10)}
+    summary = summarize(durations.where("hours >= 0"), ["state", "stage"], "hours", shares)
+    return summary.withColumnsRenamed({"count": "order_count", "mean": "mean_hours"})
 
 
 def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:

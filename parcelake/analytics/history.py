@@ -14,12 +14,17 @@ from parcelake.sources.deliveries import ParquetDelivery
 
 
 def fact_orders_as_of(
-    spark: SparkSession, data_dir: str, day: date = date(2025, 1, 31)
+    spark: SparkSession,
+    data_dir: str,
+    day: date = date(2025, 1, 31),
+    exported: date = date(2025, 1, 1),
 ) -> DataFrame:
     """The order fact as it stood at the end of ``day``, to reproduce a closing report.
 
-    The day must not precede the export, which is the oldest state on record.
+    The day must not precede the one on which the orders were ``exported``.
     """
+    if day < exported:
+        raise ValueError(f"The oldest state on record is that of {exported}, not {day}.")
     tables = ParquetDelivery(spark, data_dir)
     updates = tables.read(ORDER_UPDATES).where(F.to_date("updated_at") <= day)
     # Exported rows have no version, which puts them before every update.

@@ -17,13 +17,13 @@ def is_finite(value: Column | str) -> Column:
 
 
 def cents(column: str) -> Column:
-    """An amount rounded half up to cents; null if it is missing or not finite."""
+    """An amount rounded half up to cents; null if it is missing or does not fit ``MONEY``."""
     amount = F.col(column)
     nearest = F.rint(amount * 100)
     # The cast to decimal goes through text, so it is kept for amounts that need rounding.
     is_whole = (F.abs(amount) < _EXACT_BELOW) & (nearest / 100 == amount)
     return F.when(is_whole, nearest.cast("bigint")).when(
-        is_finite(amount), (amount.cast(MONEY) * 100).cast("bigint")
+        is_finite(amount), (amount.try_cast(MONEY) * 100).cast("bigint")
     )
 
 

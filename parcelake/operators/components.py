@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelake import kernels
 from parcelake.operators.joins import lookup
-from parcelake.scratch import materialize
+from parcelake.scratch import discard, materialize
 
 
 def label_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame
     """
     links = _contract(edges.toDF("node", "root"))
     while not _all_stars(links):
-        links = _contract(_small_star(_large_star(links)).distinct())
+        previous, halfway = links, _large_star(links)
+        links = _contract(_small_star(halfway).distinct())
+        discard(previous, halfway)
     rooted = lookup(nodes, links.toDF(node, "component"), node)
     labelled = rooted.withColumn("component", F.coalesce("component", node))
     sizes = links.groupBy("root").agg(F.count("*") + 1).toDF("component", "component_size")

@@ -70,13 +70,15 @@ def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
         "basket", "items", "tile", F.explode(F.sequence(F.lit(0), tile_count - 1))
     )
     meeting, tasks = ["basket", "tile_a", "tile_b"], fixed_partitions(members.sparkSession)
-    left = meetings.toDF("basket", "items_a", "tile_a", "tile_b").repartition(tasks, *meeting)
-    right = meetings.toDF("basket", "items_b", "tile_b", "tile_a")
+    left = meetings.toDF("basket", "items_a", "tile_a", "tile_b").where("tile_a <= tile_b")
+    right = meetings.toDF("basket", "items_b", "tile_b", "tile_a").where("tile_a <= tile_b")
     return (
-        left.join(right.hint("merge"), meeting)
-        .select(F.explode("items_a").alias("item_a"), "items_b")
-        .select("item_a", F.explode("items_b").alias("item_b"))
-        .where("item_a < item_b")
+        left.repartition(tasks, *meeting)
+        .join(right.hint("merge"), meeting)
+        .withColumn("item_a", F.explode("items_a"))
+        .withColumn("item_b", F.explode("items_b"))
+        .where("tile_a < tile_b OR item_a < item_b")
+        .select(F.least(*_PAIR).alias("item_a"), F.greatest(*_PAIR).alias("item_b"))
     )
 
 

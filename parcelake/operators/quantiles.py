@@ -1,12 +1,16 @@
 """Exact quantiles from a cumulative histogram. No task ever holds a whole group."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelake.operators.joins import lookup
 from parcelake.operators.ordered import scan_in_order
+from parcelake.scratch import materialize
+
+_BUCKETS_PER_DOUBLING = 128
 
 MEDIAN = Fraction(1, 2)
 
@@ -24,3 +28,40 @@ def quantile(value: str, share: Fraction) -> Column:
     """Aggregate over ``cumulative_counts``: of n values, the one at rank ceil(share * n)."""
     reached = F.col("running_rows") * share.denominator >= F.col("total_rows") * share.numerator
     return F.min(F.when(reached, F.col(value)))
+
+
+def summarize(
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction]
+) -> DataFrame:
+    """Per group, the ``count`` and ``mean`` of a finite value, and its quantile for each share.
+
+    This suits values that hardly repeat. They are counted in coarse buckets, of which a group has a
+    bounded number, and only the buckets that hold a wanted rank are put in order. ``rows`` is read
+    twice.
+    """
+    scaled = F.signum(value) * F.log2(1 + F.abs(value)) * _BUCKETS_PER_DOUBLING
+    placed = rows.select(F.struct(*keys, F.floor(scaled).alias("bucket")).alias("cell"), value)
+    group = Window.partitionBy(*(f"cell.{key}" for key in keys))
+
+    def reaches(rank: Column, share: Fraction) -> Column:
+        return rank * share.denominator >= F.col("count") * share.numerator
+
+    below, inside = F.col("below"), F.col("inside")
+    holds = [~reaches(below, share) & reaches(below + inside, share) for share in shares.values()]
+    wanted = materialize(
+        placed.groupBy("cell")
+        .agg(F.count("*").alias("inside"), F.sum(value).alias("sum"))
+        .withColumn("below", F.sum(inside).over(group.orderBy("cell.bucket")) - inside)
+        .withColumns({"count": F.sum(inside).over(group), "sum": F.sum("sum").over(group)})
+        .where(F.array_contains(F.array(*holds), True))
+    )
+    ordered = cumulative_counts(lookup(placed, wanted, "cell", "left_semi"), ["cell"], value)
+    rank = below + F.col("running_rows")
+    return (
+        lookup(ordered, wanted, "cell")
+        .groupBy(*(F.col(f"cell.{key}").alias(key) for key in keys), "count")
+        .agg(
+            (F.max("sum") / F.col("count")).alias("mean"),
+            *(F.min(F.when(reaches(rank, p), F.col(value))).alias(name) for name, p in shares.items()),
+        )
+    )
