@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelake import catalog
 from parcelake.lakehouse import SETTINGS_PREFIX, Lakehouse
-from parcelake.plans import adhoc, intake, refresh
+from parcelake.plans import adhoc, intake, refresh, steps
 from parcelake.session import build_session
 from parcelake.sources import inbox
 from parcelake.sources.deliveries import DEFAULT_FILE_PATTERN, CsvDelivery, ParquetDelivery
@@ -54,7 +54,7 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _intake(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     lake = Lakehouse(spark)
-    landed = intake.land_files(lake, inbox.read_lines(spark, arguments.folder))
+    landed = steps.land_files(lake, inbox.read_lines(spark, arguments.folder))
     rejected, accepted = intake.quarantine_lines(lake, landed)
     if arguments.refresh:
         refresh.refresh(lake, accepted)

@@ -15,6 +15,25 @@ _FORMS = {
     "timestamp_ntz": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
 }
 
+# A typed export may hold these too, so they must survive the raw zone.
+_TYPED_FORMS = _FORMS | {
+    "double": _FORMS["double"] + r"|\A(?:NaN|-?Infinity)\z",
+    "timestamp_ntz": _FORMS["timestamp_ntz"].removesuffix(r"\z") + r"(?:\.[0-9]{1,6})?\z",
+}
+
+# The types that inference tries, narrowest first, and the SQL type behind each.
+INFERRED_TYPES = {
+    "int": "int",
+    "bigint": "bigint",
+    "double": "double",
+    "timestamp": "timestamp_ntz",
+}
+
+
+def named(name: str) -> Column:
+    """The column of a header's name, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
 
 def split_fields(line: Column) -> Column:
     """The fields of a line, still in their quotes."""
@@ -35,6 +54,27 @@ def parse(text: Column, sql_type: str) -> Column:
     return F.when(text.rlike(_FORMS[sql_type]), text.try_cast(sql_type))
 
 
+def parse_landed(name: str, sql_type: str, strict: bool) -> Column:
+    """``parse`` for a text column of the raw zone. If ``strict``, a malformed value raises."""
+    text = named(name)
+    if sql_type == "string":
+        return text
+    value = F.when(text.rlike(_TYPED_FORMS[sql_type]), text.try_cast(sql_type))
+    if strict:
+        complaint = F.concat(F.lit(f"MALFORMED_RECORD: {name} is not a {sql_type}: "), text)
+        value = F.coalesce(value, F.when(text.isNotNull(), F.raise_error(complaint)))
+    return value.alias(name)
+
+
+def inferred_type(text: Column) -> Column:
+    """Aggregate: the first of ``INFERRED_TYPES`` that fits all filled values, or else 'string'."""
+    fits = (
+        F.when((F.count(text) > 0) & (F.count(parse(text, sql_type)) == F.count(text)), name)
+        for name, sql_type in INFERRED_TYPES.items()
+    )
+    return F.coalesce(*fits, F.lit("string"))
+
+
 def convert(column: str, sql_type: str, strict: bool = True) -> Column:
     """A cast that raises on a malformed value or gives null, whatever the session's ANSI mode."""
     value = F.col(column)

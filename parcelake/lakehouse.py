@@ -17,6 +17,8 @@ SETTINGS_PREFIX = "spark.parcelake."
 class Lakehouse:
     """The zones and the warehouse. ``overrides`` win over the session's settings.
 
+    An empty value unsets a setting.
+
     ``root``
         The parent of all zones. Without it each job gets a new folder under
         ``spark.checkpoint.dir``, so a trial never replaces a table that is in use.
@@ -32,6 +34,7 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, overrides: Mapping[str, str] | None = None):
         settings = {**_under(SETTINGS_PREFIX, spark.conf.getAll), **(overrides or {})}
+        settings = {name: value for name, value in settings.items() if value != ""}
         root = (settings.get("root") or fresh_folder(spark, "trial")).rstrip("/")
         log.info("Zones without a root of their own lie under %s", root)
 
@@ -49,6 +52,13 @@ class Lakehouse:
         self.strict = _flag(settings, "strict", default=True)
         self.deduplicate = _flag(settings, "deduplicate", default=False)
 
+    @classmethod
+    def apart(cls, spark: SparkSession) -> "Lakehouse":
+        """Empty zones in a new folder, whatever zones and database the session has configured."""
+        configured = _under(SETTINGS_PREFIX, spark.conf.getAll)
+        places = [name for name in configured if name.endswith("root") or name.startswith("jdbc.")]
+        return cls(spark, dict.fromkeys(places, ""))
+
 
 def _under(prefix: str, settings: Mapping[str, str]) -> dict[str, str]:
     return {

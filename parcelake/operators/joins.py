@@ -30,13 +30,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     aliases = {key: f"_right_{key}" for key in keys}
     same = [F.equal_null(key, alias) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
-
-
-def lookup_batch(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """``lookup`` for a few rows in a much larger table, which may repeat its rows.
-
-    The table is first narrowed to the batch's keys. While those are small enough for Spark to
-    broadcast, it is only scanned, and no more of it is shuffled than the batch needs.
-    """
-    needed = lookup(table, batch.select(key).distinct(), key, "left_semi")
-    return lookup(batch, needed.distinct(), key)

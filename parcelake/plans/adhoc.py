@@ -5,8 +5,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelake.lakehouse import Lakehouse
-from parcelake.plans.refresh import refresh
-from parcelake.plans.star import GOLD_TABLES
+from parcelake.plans.star import GOLD_TABLES, gold_tables
 from parcelake.sources.deliveries import ParquetDelivery
 
 EXAMPLE_QUESTION = (files(__package__) / "sql" / "sales_by_category_and_reach.sql").read_text()
@@ -22,7 +21,13 @@ def ask(lake: Lakehouse, question: str, **parameters: object) -> DataFrame:
 def star_sql_adhoc(
     spark: SparkSession, data_dir: str, question: str = EXAMPLE_QUESTION
 ) -> DataFrame:
-    """Refresh the warehouse and answer an analyst's SQL over its facts and dimensions."""
+    """Answer an analyst's SQL over the facts and dimensions, without writing anything.
+
+    It reads the configured warehouse if that has been loaded, and otherwise views of the exports.
+    """
     lake = Lakehouse(spark)
-    refresh(lake, ParquetDelivery(spark, data_dir))
-    return ask(lake, question)
+    if all(map(lake.warehouse.exists, GOLD_TABLES)):
+        return ask(lake, question)
+    for table, rows in gold_tables(ParquetDelivery(spark, data_dir), lake.deduplicate).items():
+        rows.createOrReplaceTempView(table)
+    return spark.sql(question)

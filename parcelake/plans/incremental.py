@@ -40,10 +40,12 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 def newer_than_held(versions: DataFrame, table: KeyedTable, before: int | None = None) -> DataFrame:
     """Each order's newest version, unless ``table`` already holds that one or a newer one.
 
-    The row that it replaces comes along as ``held``, which is null for a new order.
+    The row that it replaces comes along as ``held``, unless that row has no version. Leaving those
+    out lets the scan skip all that came from an export.
     """
     candidates = materialize(newest(versions, ["order_id"], VERSION))
-    held = table.read(before, only=candidates).select("order_id", F.struct("*").alias("held"))
+    versioned = table.read(before, only=candidates).where("update_id IS NOT NULL")
+    held = versioned.select("order_id", F.struct("*").alias("held"))
     # Null fields come first in a comparison, so any version beats a row that has none.
     is_newer = F.struct(*VERSION) > F.struct(*(f"held.{column}" for column in VERSION))
     return candidates.join(held, "order_id", "left").where(is_newer)
@@ -60,8 +62,15 @@ class VersionedOrderFact:
 
     def initialize(self, orders: DataFrame) -> None:
         """Fill a new table from the export. One that has been filled stays as it is."""
-        no_version = dict.fromkeys(VERSION, F.lit(None))
-        self.table.commit(0, star.order_fact(orders.distinct()).withColumns(no_version))
+        self.table.commit(0, self._exported(orders))
+
+    def reload(self, orders: DataFrame) -> int:
+        """Start again from an export, whatever the table holds, and return that commit's number."""
+        return self.table.replace(self._exported(orders))
+
+    @staticmethod
+    def _exported(orders: DataFrame) -> DataFrame:
+        return star.order_fact(orders.distinct()).withColumns(dict.fromkeys(VERSION, F.lit(None)))
 
     def merge(self, updates: DataFrame) -> None:
         changes = newer_than_held(updates.select(*ORDERS.columns, *VERSION), self.table)
@@ -69,19 +78,19 @@ class VersionedOrderFact:
 
 
 def fact_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the stored order fact up to date at the cost of the changed orders only.
+    """Store the exported order fact, then merge the feed at the cost of the changed orders only.
 
     Returns the whole fact. Its ``outcome`` compares each order with the export: 'inserted',
     'updated' or 'unchanged'.
     """
     tables = ParquetDelivery(spark, data_dir)
     fact = VersionedOrderFact(spark, Lakehouse(spark).gold.path("fact_orders_merged"))
-    fact.initialize(tables.read(ORDERS))
+    loaded = fact.reload(tables.read(ORDERS))
     fact.merge(tables.read(ORDER_UPDATES))
 
     merged, row = fact.table.read(), F.struct(*FACT_COLUMNS)
     touched = merged.where("update_id IS NOT NULL")
-    first = fact.table.read(before=1, only=touched).select("order_id", row.alias("first"))
+    first = fact.table.read(before=loaded + 1, only=touched).select("order_id", row.alias("first"))
     outcome = F.when(F.isnull("first"), "inserted").when(row != F.col("first"), "updated")
     compared = touched.join(first, "order_id", "left").withColumn("outcome", outcome)
     return (

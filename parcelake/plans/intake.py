@@ -9,22 +9,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelake.functions.parsing import parse, unquote
+from parcelake.functions.delivery import DELAY
+from parcelake.functions.parsing import INFERRED_TYPES, inferred_type, named, parse, unquote
 from parcelake.lakehouse import Lakehouse
-from parcelake.plans import star
+from parcelake.plans import star, steps
 from parcelake.plans.refresh import refresh, table_sizes
 from parcelake.sources import inbox
-from parcelake.sources.datasets import INBOX_LINES, ORDER_ITEMS, ORDERS, PURCHASED, Dataset
+from parcelake.sources.datasets import (
+    INBOX_LINES,
+    INBOX_NEXT_LINES,
+    ORDER_ITEMS,
+    ORDERS,
+    PURCHASED,
+    Dataset,
+)
 from parcelake.sources.deliveries import InboxDelivery, ParquetDelivery
 
-LANDING_PREFIX = "inbox"
-
-# The types that inference tries, narrowest first, and the SQL type behind each.
-INFERRED_TYPES = {
-    "int": "int",
-    "bigint": "bigint",
-    "double": "double",
-    "timestamp": "timestamp_ntz",
+# The columns in which values of unknown type are reported, and the SQL types that each takes.
+VALUE_COLUMNS = {
+    "whole_value": ("bigint", "int"),
+    "double_value": ("double",),
+    "time_value": ("timestamp_ntz",),
+    "text_value": ("string",),
 }
 
 # Why a field is rejected, the SQL type that it must have, and the column names this applies to.
@@ -39,25 +45,13 @@ def _inbox_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ParquetDelivery(spark, data_dir).read(INBOX_LINES)
 
 
-def land_files(lake: Lakehouse, lines: DataFrame) -> DataFrame:
-    """Store the CSV files' lines unparsed, a folder per file, and return all landed lines.
-
-    A file that comes again replaces its folder; the files of earlier deliveries stay.
-    """
-    location = lake.raw.path(LANDING_PREFIX)
-    named = inbox.csv_files(lines).withColumn("file", F.url_encode("file_path"))
-    writer = named.hint("rebalance", "file").write.partitionBy("file").mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(location)
-    return lake.spark.read.schema(named.schema).parquet(location).drop("file")
-
-
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an untouched copy of the inbox's CSV files, so that any load can be redone.
 
-    Returns one row per file in the raw zone, with its header, its number of further lines and its
+    Returns one row per file of this delivery, with its header, its number of further lines and its
     size in UTF-8 bytes without line ends.
     """
-    landed = land_files(Lakehouse(spark), _inbox_lines(spark, data_dir))
+    landed = steps.land_files(Lakehouse(spark), _inbox_lines(spark, data_dir))
     return landed.groupBy("file_path").agg(
         F.min_by("line_text", "line_no").alias("header"),
         (F.count("*") - 1).alias("data_lines"),
@@ -72,18 +66,15 @@ def infer_types(lines: DataFrame) -> DataFrame:
     fields = inbox.read_records(lines, headers).select("file_path", F.posexplode("fields"))
     values = fields.select("file_path", "pos", unquote(F.col("col")).alias("value"))
     fitting = values.groupBy("file_path", "pos").agg(
-        F.count("value").alias("filled"),
-        *(F.count(parse(F.col("value"), sql)).alias(name) for name, sql in INFERRED_TYPES.items()),
+        F.count("value").alias("filled"), inferred_type(F.col("value")).alias("type")
     )
-    filled = F.zeroifnull("filled")
-    fits = (F.when((F.col(name) == filled) & (filled > 0), name) for name in INFERRED_TYPES)
     columns = headers.select("file_path", F.posexplode("columns").alias("pos", "column_name"))
     return columns.join(fitting, ["file_path", "pos"], "left").select(
         "file_path",
         (F.col("pos") + 1).alias("position"),
         "column_name",
-        filled.alias("filled_values"),
-        F.coalesce(*fits, F.lit("string")).alias("inferred_type"),
+        F.zeroifnull("filled").alias("filled_values"),
+        F.coalesce("type", F.lit("string")).alias("inferred_type"),
     )
 
 
@@ -103,7 +94,7 @@ def read_leniently(
 
     A malformed field is null, and harms neither its line nor the other fields.
     """
-    lines = inbox.files_of(lines, dataset)
+    lines = inbox.csv_files(lines).where(F.col("file_path").startswith(f"{dataset.name}_"))
     schema = dataset.schema_for([*dataset.columns, *extra_columns])
     records = inbox.read_records(lines, inbox.read_headers(lines))
     texts = records.select("file_path", "columns", *map(inbox.field, schema.names))
@@ -135,8 +126,8 @@ def csv_orders_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read("inbox_orders")
 
 
-def find_bad_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The data lines with a wrong number of fields or a malformed one, and the leftmost fault."""
+def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The data lines with their ``faults``: none, a wrong field count, or the leftmost bad field."""
 
     def check_for(name: Column, index: Column) -> Column:
         reasons = (F.when(name.rlike(names), reason) for reason, _, names in FIELD_RULES)
@@ -155,11 +146,8 @@ def find_bad_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     faults = F.when(F.size("fields") != F.size("columns"), F.array(miscount)).otherwise(
         F.slice(F.filter("checks", fails), 1, 1)
     )
-    return (
-        inbox.read_records(lines, headers.withColumn("checks", checks))
-        .select("file_path", "line_no", F.inline(faults), "line_text")
-        .drop("index")
-    )
+    records = inbox.read_records(lines, headers.withColumn("checks", checks))
+    return records.select(*INBOX_LINES.columns, faults.alias("faults"))
 
 
 def _fault(reason: Column, column_name: Column, index: Column) -> Column:
@@ -169,16 +157,18 @@ def _fault(reason: Column, column_name: Column, index: Column) -> Column:
 def quarantine_lines(lake: Lakehouse, lines: DataFrame) -> tuple[DataFrame, InboxDelivery]:
     """Split the CSV files' data lines into the rejected ones and a delivery of all others.
 
-    They are stored as quarantine table ``rejected_lines`` and silver table ``accepted_lines``.
+    They are stored as quarantine table ``rejected_lines`` and silver table ``accepted_lines``, the
+    latter with a folder per dataset.
     """
     lines = inbox.csv_files(lines)
     headers = inbox.read_headers(lines)
-    lake.quarantine.replace("rejected_lines", find_bad_lines(lines, headers))
-    rejected = lake.quarantine.read("rejected_lines")
-    data_lines = inbox.read_records(lines, headers).select(*INBOX_LINES.columns)
-    accepted = data_lines.join(rejected, list(INBOX_LINES.key), "left_anti")
-    lake.silver.replace("accepted_lines", accepted)
-    return rejected, InboxDelivery(lake.silver.read("accepted_lines"), headers)
+    checked = check_lines(lines, headers)
+    rejected = checked.select("file_path", "line_no", F.inline("faults"), "line_text").drop("index")
+    accepted = checked.where("size(faults) = 0").select(*INBOX_LINES.columns, inbox.dataset_of_file())
+    lake.quarantine.replace("rejected_lines", rejected)
+    lake.silver.replace("accepted_lines", accepted, partition_by=["dataset"])
+    delivery = InboxDelivery(lake.silver.read("accepted_lines"), headers)
+    return lake.quarantine.read("rejected_lines"), delivery
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +182,40 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inbox_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the warehouse from the sound lines of dirty CSV files, and report the table sizes."""
+    """Refresh the warehouse from the sound lines of dirty CSV files, and report the table sizes.
+
+    CSV files that belong to none of the exports are listed in quarantine table ``unknown_files``.
+    """
     lake = Lakehouse(spark)
     _, accepted = quarantine_lines(lake, _inbox_lines(spark, data_dir))
+    unknown = accepted.headers.where(inbox.dataset_of_file() == inbox.NO_DATASET)
+    lake.quarantine.replace("unknown_files", unknown.select("file_path", "columns"))
     return table_sizes(spark, refresh(lake, accepted))
+
+
+def undeclared_order_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the next delivery's orders with the columns that no schema declares, and show those.
+
+    Each such column gets the narrowest type that fits its values in all sound lines. One row per
+    row of the gold fact and extra column, with the value in that one of ``VALUE_COLUMNS`` which
+    takes its type.
+    """
+    lake = Lakehouse(spark)
+    lines = inbox.files_of(ParquetDelivery(spark, data_dir).read(INBOX_NEXT_LINES), ORDERS)
+    steps.land(lake, quarantine_lines(lake, lines)[1], [ORDERS])
+    steps.SILVER_ORDERS.run(lake)
+    steps.FACT_ORDERS.run(lake)
+
+    def cell(name: str, sql_type: str, value: Column) -> Column:
+        type_name = {sql: kind for kind, sql in INFERRED_TYPES.items()}.get(sql_type, sql_type)
+        values = (
+            (value if sql_type in types else F.lit(None)).cast(types[0]).alias(column)
+            for column, types in VALUE_COLUMNS.items()
+        )
+        return F.struct(F.lit(name).alias("column_name"), F.lit(type_name).alias("column_type"), *values)
+
+    fact, declared = lake.warehouse.read("fact_orders"), {*ORDERS.columns, DELAY}
+    cells = [cell(name, kind, named(name)) for name, kind in fact.dtypes if name not in declared]
+    if not cells:
+        fact, cells = fact.limit(0), [cell("", "string", F.lit(None))]
+    return fact.select("order_id", F.inline(F.array(*cells)))

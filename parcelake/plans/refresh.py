@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelake.lakehouse import Lakehouse
-from parcelake.plans.steps import TABLE_STEPS, Step, StoredTable, land
+from parcelake.plans.steps import TABLE_STEPS, Step, StoredTable, land, land_files
 from parcelake.sources.datasets import EXPORTS
 from parcelake.sources.deliveries import Delivery, ParquetDelivery
 
@@ -44,7 +44,8 @@ def refresh(
     With ``resume_at`` the steps before that one are left out, and so are their exports.
 
     An export that the delivery lacks fails the first step that needs it: the tables before that
-    are still refreshed, and none is built from an older delivery left in the raw zone.
+    are still refreshed, and none is built from an older delivery left in the raw zone. CSV files
+    that belong to no export are landed unparsed.
     """
     steps = TABLE_STEPS[max(STEP_NAMES.index(resume_at) - 1, 0) :]
     work: dict[str, Callable[[], list[StoredTable]]] = {
@@ -66,6 +67,8 @@ def _land_for(steps: Sequence[Step], lake: Lakehouse, delivery: Delivery) -> lis
     delivered = [dataset for dataset in EXPORTS if delivery.has(dataset)]
     if not delivered:
         raise FileNotFoundError("The delivery holds none of the exports.")
+    if (others := delivery.other_lines()) is not None:
+        land_files(lake, others)
     needed = [dataset for dataset in delivered if any(dataset in step.needs for step in steps)]
     return land(lake, delivery, needed)
 

@@ -4,14 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelake.functions.delivery import DELAY, delivery_delay
-from parcelake.functions.parsing import convert
+from parcelake.functions.parsing import convert, named
 from parcelake.functions.text import category_name
 from parcelake.operators.joins import lookup
-from parcelake.sources.datasets import PURCHASED
+from parcelake.sources.datasets import (
+    CUSTOMERS,
+    GEOLOCATION,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    PURCHASED,
+    SELLERS,
+    Dataset,
+)
+from parcelake.sources.deliveries import ParquetDelivery
 
 COUNTRY = "Brazil"
 
-GOLD_TABLES = ("fact_orders", "fact_items", "dim_customers", "dim_products", "dim_sellers")
+GOLD_KEYS = {
+    "fact_orders": ORDERS.key,
+    "fact_items": ORDER_ITEMS.key,
+    "dim_customers": CUSTOMERS.key,
+    "dim_products": PRODUCTS.key,
+    "dim_sellers": SELLERS.key,
+}
+GOLD_TABLES = tuple(GOLD_KEYS)
 
 
 def with_purchase_date(orders: DataFrame, strict: bool = True) -> DataFrame:
@@ -76,3 +93,22 @@ def seller_dimension(sellers: DataFrame, points: DataFrame) -> DataFrame:
     return located.select(
         "seller_id", "seller_city", "seller_state", "seller_lat", "seller_lng", "country"
     )
+
+
+def gold_tables(exports: ParquetDelivery, deduplicate: bool = False) -> dict[str, DataFrame]:
+    """The five tables as a refresh would make them from typed exports, without storing anything."""
+
+    def read(dataset: Dataset) -> DataFrame:
+        rows = exports.as_delivered(dataset)
+        # CSV, through which a refresh goes, does not tell empty text from null.
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        rows = rows.withColumns({name: F.when(named(name) != "", named(name)) for name in texts})
+        return rows.distinct() if deduplicate and dataset.key else rows
+
+    return {
+        "fact_orders": order_fact(read(ORDERS)),
+        "fact_items": item_fact(read(ORDER_ITEMS)),
+        "dim_customers": customer_dimension(read(CUSTOMERS)),
+        "dim_products": product_dimension(read(PRODUCTS)),
+        "dim_sellers": seller_dimension(read(SELLERS), read(GEOLOCATION)),
+    }

@@ -6,10 +6,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelake.lakehouse import Lakehouse
+from parcelake.operators.joins import lookup
 from parcelake.plans import star
+from parcelake.scratch import materialize
 from parcelake.session import side_by_side
+from parcelake.sources import inbox
 from parcelake.sources.datasets import (
     CUSTOMERS,
     GEOLOCATION,
@@ -23,6 +27,8 @@ from parcelake.sources.deliveries import Delivery
 
 log = logging.getLogger(__name__)
 
+LANDING_PREFIX = "inbox"
+
 
 class StoredTable(NamedTuple):
     layer: str
@@ -34,13 +40,30 @@ def land(lake: Lakehouse, delivery: Delivery, datasets: Sequence[Dataset]) -> li
     """Put the delivered datasets in the raw zone as headed CSV."""
 
     def land_one(dataset: Dataset) -> StoredTable:
-        row_count = lake.raw.replace(dataset.name, delivery.as_delivered(dataset))
+        row_count = lake.raw.replace(dataset.name, delivery.as_delivered(dataset, lake.strict))
         log.info("Landed %d rows of %s", row_count, dataset.name)
         return StoredTable("raw", dataset.name, row_count)
 
     return side_by_side(lake.spark, land_one, datasets)
 
 
+def land_files(lake: Lakehouse, lines: DataFrame) -> DataFrame:
+    """Store the CSV files' lines unparsed, a folder per file, and return them as stored.
+
+    A file that comes again replaces its folder; the files of earlier deliveries stay in the zone.
+    A folder has its file's name, or if that is long or not plain, a plain part of it and its hash.
+    """
+    location, path = lake.raw.path(LANDING_PREFIX), F.col("file_path")
+    plain = F.substring(F.regexp_replace(path, "[^A-Za-z0-9_.-]", "_"), 1, 100)
+    folder = F.when(plain == path, path).otherwise(F.concat_ws("-", plain, F.sha1(path)))
+    named = inbox.csv_files(lines).withColumn("file", folder)
+    writer = named.hint("rebalance", "file").write.partitionBy("file").mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(location)
+    held = lake.spark.read.schema(named.schema).parquet(location)
+    delivered = materialize(named.select("file_path").distinct().select(folder.alias("file")))
+    return lookup(held, delivered, "file", "left_semi").drop("file")
+
+
 @dataclass(frozen=True)
 class Step:
     """Builds a table from the raw datasets that it ``needs``, or from their table ``from_silver``.
@@ -64,7 +87,8 @@ class Step:
         if self.gold:
             source = lake.silver.read(self.silver) if self.silver else rows
             stored.append(StoredTable("gold", self.gold, lake.warehouse.replace(self.gold, source)))
-        log.info("Step %s read and stored %d rows", self.name, stored[-1].row_count)
+        origin = f"silver {self.from_silver}" if self.from_silver else f"raw {self.needs[0].name}"
+        log.info("Step %s read %d rows from %s", self.name, stored[-1].row_count, origin)
         return stored
 
     def _inputs(self, lake: Lakehouse) -> list[DataFrame]:

@@ -1,11 +1,15 @@
 """A relational warehouse, reached through JDBC."""
 
+import re
 from collections.abc import Mapping
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
+from parcelake.scratch import materialize, scratch_scope
 from parcelake.session import runs_in_one_process
 
 READ_DEFAULTS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
@@ -15,12 +19,16 @@ WRITE_DEFAULTS = {"batchsize": "10000", "numPartitions": "32"}
 
 _LOAD_ATTEMPTS = 3
 
-# Ids are hexadecimal, so their first digits split a table evenly. One more task reads the rest.
-_FIRST_DIGITS = ("01", "23", "45", "67", "89", "ab", "cd")
+# The most frequent prefixes of an id are dealt out to the tasks. The last task reads all others.
+_LISTED_PREFIXES = 4096
 
 
 class Database:
-    """``options`` are those of Spark's JDBC source: ``url``, ``user``, ``password`` and others."""
+    """``options`` are those of Spark's JDBC source: ``url``, ``user``, ``password`` and others.
+
+    Two more say how a table is read: by up to ``readTasks`` tasks (8), which share the rows by the
+    first ``prefixLength`` characters (2) of their ids. Spark's ``partitionColumn`` replaces both.
+    """
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str]):
         if "url" not in options:
@@ -28,6 +36,8 @@ class Database:
         self.spark = spark
         self._options = dict(options)
         self._url = self._options.pop("url")
+        self._read_tasks = int(self._options.pop("readTasks", 8))
+        self._prefix_length = int(self._options.pop("prefixLength", 2))
 
     @classmethod
     def in_memory(cls, spark: SparkSession) -> "Database":
@@ -38,16 +48,38 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls(spark, {"url": f"jdbc:derby:memory:{uuid4().hex};create=true"})
 
+    def exists(self, table: str) -> bool:
+        """Whether the table is there. A database that cannot be reached raises."""
+        try:
+            self._read(table)
+        except (Py4JJavaError, PySparkException) as error:
+            absent = rf"{re.escape(table)}\W* (does not exist|doesn't exist|not found|cannot be found)"
+            if re.search(absent, str(error), re.IGNORECASE):
+                return False
+            raise
+        return True
+
     def read(self, table: str) -> DataFrame:
         """What the table holds, read in parallel if its first column is a text id."""
         whole = self._read(table)
         key = whole.schema[0]
-        if not isinstance(key.dataType, StringType):
+        if "partitionColumn" in self._options or not isinstance(key.dataType, StringType):
             return whole
+        return self._read(table, self._shares(table, key.name))
+
+    def _shares(self, table: str, key: str) -> list[str] | None:
+        """Conditions that split the rows evenly, by the prefixes that the database counts."""
         dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self._url)
-        column = dialect.quoteIdentifier(key.name)
-        shares = [" OR ".join(f"{column} LIKE '{d}%'" for d in digits) for digits in _FIRST_DIGITS]
-        return self._read(table, [*shares, f"{column} IS NULL OR NOT ({' OR '.join(shares)})"])
+        prefix = f"CAST({dialect.quoteIdentifier(key)} AS VARCHAR({self._prefix_length}))"
+        census = f"(SELECT p, COUNT(*) AS n FROM (SELECT {prefix} AS p FROM {table}) t GROUP BY p) c"
+        loads, listed = [0] * self._read_tasks, [[] for _ in range(self._read_tasks)]
+        for text, count in self._read(census).orderBy("n", ascending=False).take(_LISTED_PREFIXES):
+            plain = text and re.fullmatch(r"[\w.:/-]+", text)
+            task = loads.index(min(loads)) if plain else -1
+            loads[task] += count
+            listed[task].append(f"'{text}'")
+        shares = [f"{prefix} IN ({', '.join(texts)})" for texts in listed[:-1] if texts]
+        return [*shares, f"{prefix} IS NULL OR NOT ({' OR '.join(shares)})"] if shares else None
 
     def replace(self, table: str, rows: DataFrame) -> int:
         """Drop, recreate and load the table, and return its number of rows.
@@ -55,11 +87,13 @@ class Database:
         Each task commits by itself. One that is run again after its commit adds its rows twice,
         so the load is repeated if the counts differ. A failed load leaves the table partly filled.
         """
-        expected = rows.count()
-        for _ in range(_LOAD_ATTEMPTS):
-            rows.write.jdbc(self._url, table, "overwrite", {**WRITE_DEFAULTS, **self._options})
-            if self._count(table) == expected:
-                return expected
+        with scratch_scope(self.spark):
+            rows = materialize(rows)
+            expected = rows.count()
+            for _ in range(_LOAD_ATTEMPTS):
+                rows.write.jdbc(self._url, table, "overwrite", {**WRITE_DEFAULTS, **self._options})
+                if self._count(table) == expected:
+                    return expected
         raise OSError(f"Table {table} does not hold the {expected} rows that were loaded into it.")
 
     def _count(self, table: str) -> int:

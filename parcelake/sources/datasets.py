@@ -1,6 +1,6 @@
 """The marketplace's inputs: their columns, their keys and the words they use."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -58,6 +58,10 @@ def _schema(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def text_schema(names: list[str]) -> StructType:
+    return _schema(**dict.fromkeys(names, TEXT))
+
+
 _ORDER_TYPES = {
     "order_id": TEXT,
     "customer_id": TEXT,
@@ -147,3 +151,6 @@ INBOX_LINES = Dataset(
     ("file_path", "line_no"),
     _schema(file_path=TEXT, line_no=LONG, line_text=TEXT),
 )
+
+# The input folder at the following delivery.
+INBOX_NEXT_LINES = replace(INBOX_LINES, name="inbox_next_lines", table="inbox_next_lines")

@@ -3,9 +3,11 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parcelake.functions.delivery import DELAY
 from parcelake.sources import files, inbox
-from parcelake.sources.datasets import Dataset
+from parcelake.sources.datasets import EXPORTS, GEOLOCATION, TEXT, Dataset, text_schema
 
 DEFAULT_FILE_PATTERN = "{dataset}*.csv"
 
@@ -15,10 +17,14 @@ class Delivery(Protocol):
 
     def has(self, dataset: Dataset) -> bool: ...
 
-    def as_delivered(self, dataset: Dataset) -> DataFrame: ...
+    def as_delivered(self, dataset: Dataset, strict: bool = True) -> DataFrame: ...
 
+    def other_lines(self) -> DataFrame | None:
+        """The lines of the CSV files that came along but belong to none of the exports."""
+        return None
 
-class ParquetDelivery:
+
+class ParquetDelivery(Delivery):
     """A folder with one Parquet file, or one folder of Parquet files, per table."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,7 +37,7 @@ class ParquetDelivery:
     def has(self, dataset: Dataset) -> bool:
         return bool(files.glob(self.spark, self._location(dataset)))
 
-    def as_delivered(self, dataset: Dataset) -> DataFrame:
+    def as_delivered(self, dataset: Dataset, strict: bool = True) -> DataFrame:
         """The table with whichever columns it came with."""
         return self.spark.read.parquet(self._location(dataset))
 
@@ -48,7 +54,16 @@ class ParquetDelivery:
         return self.spark.readStream.schema(dataset.schema).options(**options).parquet(pattern)
 
 
-class CsvDelivery:
+class PriorDelivery(ParquetDelivery):
+    """The earlier exports ``prior_<dataset>`` of such a folder. It has one geolocation for both."""
+
+    def _location(self, dataset: Dataset) -> str:
+        if dataset == GEOLOCATION:
+            return super()._location(dataset)
+        return f"{self.folder}/prior_{dataset.name}.parquet"
+
+
+class CsvDelivery(Delivery):
     """A folder of headed CSV files with one record per line. Subfolders are not searched.
 
     ``pattern`` finds a dataset's files, with ``{dataset}`` standing for its name. They must share
@@ -66,14 +81,30 @@ class CsvDelivery:
     def has(self, dataset: Dataset) -> bool:
         return bool(files.glob(self.spark, self._location(dataset)))
 
-    def as_delivered(self, dataset: Dataset) -> DataFrame:
-        """The records with every field as text, so that malformed values reach the raw zone."""
+    def as_delivered(self, dataset: Dataset, strict: bool = True) -> DataFrame:
+        """The records with every field as text, so that malformed values reach the raw zone.
+
+        A line with too few or too many fields, as a quoted line break also leaves, fails the read.
+        Unless ``strict``, it loses its numbers and times instead, since they may have slipped.
+        """
+        location = self._location(dataset)
         reader = self.spark.read.options(header=True, escape='"', enforceSchema=False)
-        return reader.csv(self._location(dataset))
+        if strict:
+            return reader.csv(location, mode="FAILFAST")
+        header = reader.csv(location).columns
+        records = reader.csv(location, text_schema([*header, "_broken"]), columnNameOfCorruptRecord="_broken")
+        typed = [field.name for field in dataset.schema_for(header) if field.dataType != TEXT]
+        trusted = {name: F.when(F.isnull("_broken"), F.col(name)) for name in typed}
+        return records.withColumns(trusted).drop("_broken")
+
+    def other_lines(self) -> DataFrame | None:
+        others = set(files.glob(self.spark, f"{self.folder}/[^._]*.csv"))
+        others.difference_update(*(files.glob(self.spark, self._location(d)) for d in EXPORTS))
+        return inbox.read_lines(self.spark, *map(files.literal, sorted(others))) if others else None
 
 
-class InboxDelivery:
-    """The ``lines`` of files named ``<dataset>_*.csv``, each read by its own one of ``headers``."""
+class InboxDelivery(Delivery):
+    """Data ``lines`` with their ``dataset``, each read by its own file's one of ``headers``."""
 
     def __init__(self, lines: DataFrame, headers: DataFrame):
         self.lines = lines
@@ -82,7 +113,15 @@ class InboxDelivery:
     def has(self, dataset: Dataset) -> bool:
         return not inbox.files_of(self.headers, dataset).isEmpty()
 
-    def as_delivered(self, dataset: Dataset) -> DataFrame:
-        """The declared columns as text; null in the files that lack them."""
-        records = inbox.read_records(inbox.files_of(self.lines, dataset), self.headers)
-        return records.select(*map(inbox.field, dataset.columns))
+    def as_delivered(self, dataset: Dataset, strict: bool = True) -> DataFrame:
+        """The declared columns, then all others by name, as text; null in files that lack them.
+
+        Spark ignores case in names, so of those that differ only in it the first is taken.
+        """
+        named = inbox.files_of(self.headers, dataset).select(F.explode("columns")).dropna()
+        columns = {}
+        for name in [*dataset.columns, *sorted(name for (name,) in named.distinct().collect())]:
+            columns.setdefault(name.lower(), name)
+        columns.pop(DELAY, None)
+        lines = self.lines.where(F.col("dataset") == dataset.name)
+        return inbox.read_records(lines, self.headers).select(*map(inbox.field, columns.values()))

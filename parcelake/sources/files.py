@@ -1,5 +1,7 @@
 """Listing on any file system that Hadoop knows: local disks, HDFS and object stores."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -29,3 +31,20 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The subfolders to which a write has finished, in order of name."""
     return [marker.rpartition("/")[0] for marker in glob(spark, f"{folder}/*/{SUCCESS_MARKER}")]
+
+
+def literal(location: str) -> str:
+    """A pattern that matches just this location."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", location)
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def leave_mark(spark: SparkSession, location: str) -> None:
+    """Create an empty file, which appears all at once. Fails if it exists."""
+    file_system, path = hadoop_path(spark, location)
+    file_system.create(path, False).close()

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from parcelake.functions.parsing import split_fields, unquote
 from parcelake.operators.joins import lookup
 from parcelake.scratch import materialize
-from parcelake.sources.datasets import Dataset
+from parcelake.sources.datasets import EXPORTS, Dataset
+
+NO_DATASET = "other"
 
 # monotonically_increasing_id keeps a row's number within its task in the low 33 bits.
 _ROWS_PER_TASK = 2**33
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly in ``folder`` as ``file_path``, ``line_no`` from 1, and ``line_text``."""
+def read_lines(spark: SparkSession, *locations: str) -> DataFrame:
+    """Files, or those directly in a folder, as ``file_path``, ``line_no`` from 1, ``line_text``."""
     split = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split")
     index = (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("index")
-    lines = materialize(spark.read.text(str(folder)).select(split, index, "value"))
+    lines = materialize(spark.read.text(list(map(str, locations))).select(split, index, "value"))
     splits = lines.groupBy("split").agg(F.min("index").alias("first"), F.count("*").alias("lines"))
     in_file = Window.partitionBy("split.file_name").orderBy("split.file_block_start")
     shift = F.sum("lines").over(in_file) - F.col("lines") - F.col("first") + 1
@@ -37,9 +39,20 @@ def csv_files(lines: DataFrame) -> DataFrame:
     return lines.where(path.endswith(".csv") & ~path.contains("/"))
 
 
+def _belongs_to(dataset: Dataset) -> Column:
+    path = F.col("file_path")
+    return path.startswith(f"{dataset.name}_") | (path == f"{dataset.name}.csv")
+
+
 def files_of(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """The lines of the CSV files named ``<dataset>_*.csv``."""
-    return csv_files(lines).where(F.col("file_path").startswith(f"{dataset.name}_"))
+    """The lines of the files named ``<dataset>.csv`` or ``<dataset>_*.csv``."""
+    return csv_files(lines).where(_belongs_to(dataset))
+
+
+def dataset_of_file() -> Column:
+    """The export that a CSV file is part of, or ``NO_DATASET``."""
+    names = (F.when(_belongs_to(dataset), dataset.name) for dataset in EXPORTS)
+    return F.coalesce(*names, F.lit(NO_DATASET)).alias("dataset")
 
 
 def read_headers(lines: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 Each commit is a new numbered folder, which counts once it is complete, so a failed commit leaves
 the table as it was. Most commits are patches that readers lay over the last full copy. A table
 has one writer at a time.
+
+Files are sorted by a hash of the first key. A read for a few keys passes their hashes to the scan,
+which skips all other pages; one for many keys, which would touch most pages anyway, scans them all.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +19,9 @@ from parcelake.operators.dedupe import newest
 from parcelake.operators.joins import null_safe_join
 from parcelake.sources import files
 
+_SLOT = "_slot"
+_MAX_PROBED_SLOTS = 256
+
 
 class _Commit(NamedTuple):
     number: int
@@ -26,7 +32,8 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """One row per value of ``keys``, in which null counts as a value.
 
-    After ``max_patches`` patches the next commit writes a full copy again, which keeps reads cheap.
+    After ``max_patches`` patches the next commit merges them into one, which keeps reads cheap. A
+    full copy is written again only once they have grown to half the size of the last.
     """
 
     def __init__(
@@ -43,31 +50,32 @@ class KeyedTable:
         self.columns = self.schema.fieldNames()
         self.keys = list(keys)
         self.max_patches = max_patches
-        self._patch_schema = f"{schema}, _commit bigint, _deleted boolean"
+        self._stored_schema = f"{schema}, {_SLOT} int, _commit bigint, _deleted boolean"
 
     def next_commit(self) -> int:
         """The number after that of the last complete commit; 0 for a new table."""
         return max((commit.number + 1 for commit in self._commits()), default=0)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it was ``before`` a commit, and ``only`` for the keys in a frame."""
+        """The table now, or as it was ``before`` a commit, and ``only`` for the keys in a frame.
+
+        That frame needs the first key at least, and is read more than once.
+        """
         current = self._current(before)
         if not current:
             return self.spark.read.schema(self.schema).parquet()
-
-        def scan(schema: StructType | str, commits: list[_Commit]) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
-            if only is None:
-                return rows
-            return null_safe_join(rows, only.select(*self.keys), self.keys, "left_semi")
-
-        full = scan(self.schema, current[:1])
+        full, patches = self._scan(current[:1]), self._scan(current[1:])
+        if only is not None:
+            keys, nearby = [key for key in self.keys if key in only.columns], self._slots_of(only)
+            full, patches = (
+                null_safe_join(rows.where(nearby), only.select(*keys), keys, "left_semi")
+                for rows in (full, patches)
+            )
         if len(current) == 1:
-            return full
-        patches = scan(self._patch_schema, current[1:])
+            return full.select(*self.columns)
         untouched = null_safe_join(full, patches.select(*self.keys), self.keys, "left_anti")
         latest = newest(patches, self.keys, ["_commit"]) if len(current) > 2 else patches
-        return untouched.union(latest.where("NOT _deleted").select(*self.columns))
+        return untouched.unionByName(latest.where("NOT _deleted")).select(*self.columns)
 
     def commit(self, number: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Store ``upserts`` and remove the keys in ``deletes``; no key may come twice among them.
@@ -79,18 +87,30 @@ class KeyedTable:
             return
         rows = upserts.select(*self.columns).to(self.schema)
         gone = (rows.limit(0) if deletes is None else deletes).select(*self.keys)
+        patch = (
+            rows.withColumn("_deleted", F.lit(False))
+            .unionByName(gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+            .withColumn("_commit", F.lit(number).cast("bigint"))
+        )
+
+        def untouched(held: DataFrame) -> DataFrame:
+            return null_safe_join(held, patch.select(*self.keys), self.keys, "left_anti")
+
         if not current:
-            kind = "full"
-        elif len(current) > self.max_patches:
-            touched = rows.select(*self.keys).union(gone)
-            kind, rows = "full", null_safe_join(self.read(), touched, self.keys, "anti").union(rows)
+            self._write(number, "full", rows)
+        elif len(current) <= self.max_patches:
+            self._write(number, "patch", patch)
+        elif 2 * self._bytes(current[1:]) < self._bytes(current[:1]):
+            earlier = newest(self._scan(current[1:]), self.keys, ["_commit"]).drop(_SLOT)
+            self._write(number, "merged", untouched(earlier).unionByName(patch))
         else:
-            marked = rows.withColumn("_deleted", F.lit(False)).unionByName(
-                gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True
-            )
-            kind, rows = "patch", marked.withColumn("_commit", F.lit(number).cast("bigint"))
-        writer = rows.write.mode("overwrite").options(**files.MARK_SUCCESS)
-        writer.parquet(f"{self.folder}/{number:012d}-{kind}")
+            self._write(number, "full", untouched(self.read()).union(rows))
+
+    def replace(self, rows: DataFrame) -> int:
+        """Commit ``rows`` in place of all that the table holds, and return the commit's number."""
+        number = self.next_commit()
+        self._write(number, "full", rows.select(*self.columns).to(self.schema))
+        return number
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer needs, for a retention job to expire."""
@@ -105,7 +125,32 @@ class KeyedTable:
         return commits
 
     def _current(self, before: int | None = None) -> list[_Commit]:
-        """The last full copy and the patches after it."""
-        commits = [c for c in self._commits() if before is None or c.number < before]
-        fulls = [index for index, commit in enumerate(commits) if commit.kind == "full"]
-        return commits[fulls[-1] :] if fulls else []
+        """The last full copy and the patches after it that have not been merged into another."""
+        current = []
+        for commit in self._commits():
+            if before is None or commit.number < before:
+                still_needed = {"full": [], "merged": current[:1], "patch": current}[commit.kind]
+                current = [*still_needed, commit]
+        return current
+
+    def _scan(self, commits: list[_Commit]) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(*(c.folder for c in commits))
+
+    def _bytes(self, commits: list[_Commit]) -> int:
+        return sum(files.size(self.spark, commit.folder) for commit in commits)
+
+    def _slot(self) -> Column:
+        first = self.schema[self.keys[0]]
+        return F.hash(F.col(first.name).cast(first.dataType))
+
+    def _slots_of(self, wanted: DataFrame) -> str:
+        """Parquet checks each of these equalities against its statistics, but not a long IN list."""
+        slots = wanted.select(self._slot()).distinct().take(_MAX_PROBED_SLOTS + 1)
+        if len(slots) > _MAX_PROBED_SLOTS:
+            return "true"
+        return " OR ".join(f"{_SLOT} = {slot}" for (slot,) in slots) or "false"
+
+    def _write(self, number: int, kind: str, rows: DataFrame) -> None:
+        ordered = rows.withColumn(_SLOT, self._slot()).sortWithinPartitions(_SLOT)
+        writer = ordered.write.mode("overwrite").options(**files.MARK_SUCCESS)
+        writer.parquet(f"{self.folder}/{number:012d}-{kind}")

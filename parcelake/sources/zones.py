@@ -1,13 +1,16 @@
 """Zones of the lake: a root on any file system, with one folder per table."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcelake.functions.parsing import INFERRED_TYPES, inferred_type, named, parse_landed
+from parcelake.scratch import materialize, scratch_scope
 from parcelake.sources import files
-from parcelake.sources.datasets import Dataset
+from parcelake.sources.datasets import Dataset, text_schema
 
 # RFC 4180 quoting, with white space and line breaks inside values left as they are.
 CSV_DIALECT = {
@@ -38,11 +41,17 @@ class Zone(ABC):
     def exists(self, table: str) -> bool:
         return files.is_complete(self.spark, self.path(table))
 
-    def replace(self, table: str, rows: DataFrame) -> int:
-        """Overwrite the table and return its number of rows, counted during the write."""
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Overwrite the table and return its number of rows, counted during the write.
+
+        If the table exists, the rows are first computed aside, so a bad input leaves it as it was.
+        """
         written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        self._save(counted.write.mode("overwrite").options(**files.MARK_SUCCESS), self.path(table))
+        with scratch_scope(self.spark):
+            ready = materialize(rows) if self.exists(table) else rows
+            writer = ready.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
+            writer = writer.partitionBy(*partition_by) if partition_by else writer
+            self._save(writer.options(**files.MARK_SUCCESS), self.path(table))
         self._schemas[table] = rows.schema
         return written.get["rows"]
 
@@ -72,13 +81,19 @@ class CsvZone(Zone):
         return reader.csv(self.path(table))
 
     def read_typed(self, dataset: Dataset, strict: bool = True) -> DataFrame:
-        """The columns that the header names, with their declared types.
+        """The columns that the header names, with their declared types or else inferred ones.
 
-        A malformed value fails the job that reads it, or becomes null unless ``strict``.
+        A malformed value fails the job that reads it, or becomes null unless ``strict``. Columns
+        that the dataset does not declare cost one more pass.
         """
         header = (self._schemas.get(dataset.name) or self.read(dataset.name).schema).names
         reader = self.spark.read.options(**CSV_DIALECT, mode="FAILFAST" if strict else "PERMISSIVE")
-        return reader.csv(self.path(dataset.name), dataset.schema_for(header), enforceSchema=False)
+        texts = reader.csv(self.path(dataset.name), text_schema(header), enforceSchema=False)
+        types = {field.name: field.dataType.simpleString() for field in dataset.schema}
+        if extras := [name for name in header if name not in types]:
+            found = texts.agg(*(inferred_type(named(name)) for name in extras)).first()
+            types |= {name: INFERRED_TYPES.get(kind, kind) for name, kind in zip(extras, found)}
+        return texts.select(*(parse_landed(name, types[name], strict) for name in header))
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.options(

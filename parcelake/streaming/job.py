@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from parcelake.operators.joins import lookup
 from parcelake.scratch import scratch_scope
 from parcelake.session import SHUFFLE_PARTITIONS, fixed_partitions
 from parcelake.sources import files
@@ -67,6 +68,16 @@ class MergingJob(StreamJob):
     def _first_load(self) -> None:
         """Write what the tables hold before any batch, as commit 0."""
 
+    def _require_unchanged(self, name: str, rows: DataFrame) -> None:
+        """Refuse to resume with a static input other than the one that the tables were built on."""
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)"))
+        mark = "{}-{}-{}".format(name, *rows.agg(F.count("*"), checksum).first())
+        known = files.glob(self.spark, f"{self.folder}/static/{name}-*")
+        if not known:
+            files.leave_mark(self.spark, f"{self.folder}/static/{mark}")
+        elif not known[0].endswith(f"/{mark}"):
+            raise ValueError(f"The {name} have changed since {self.folder} began; use a new folder.")
+
     @abstractmethod
     def _changes(self) -> DataFrame:
         """The stream whose batches are merged."""
@@ -87,6 +98,21 @@ class MergingJob(StreamJob):
         return self._changes().writeStream.outputMode("update").foreachBatch(merge)
 
 
+class StoredLookup:
+    """A static table, stored once by its first column, of which a batch reads what it needs."""
+
+    def __init__(self, folder: str, rows: DataFrame):
+        self.rows = rows
+        self._key = rows.columns[0]
+        self._table = KeyedTable(rows.sparkSession, folder, rows.schema.toDDL(), [self._key])
+
+    def store(self) -> None:
+        self._table.commit(0, self.rows.distinct())
+
+    def enrich(self, batch: DataFrame) -> DataFrame:
+        return lookup(batch, self._table.read(only=batch), self._key)
+
+
 class AppendLog:
     """A Parquet table that grows by one partition per commit; a replay rewrites its own."""
 

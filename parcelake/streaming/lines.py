@@ -10,13 +10,13 @@ from parcelake.functions.text import category_name
 from parcelake.lakehouse import Lakehouse
 from parcelake.marketplace import freight_cents, price_cents
 from parcelake.operators.dedupe import first_arrivals
-from parcelake.operators.joins import lookup, lookup_batch
+from parcelake.operators.joins import lookup
 from parcelake.plans import star
 from parcelake.scratch import materialize
 from parcelake.sources.datasets import HANDED_OVER, ORDER_ITEMS, ORDERS, PRODUCTS, PURCHASED
 from parcelake.sources.deliveries import ParquetDelivery
 from parcelake.sources.keyed_table import KeyedTable
-from parcelake.streaming.job import AppendLog, MergingJob, StreamJob, add_to_totals
+from parcelake.streaming.job import AppendLog, MergingJob, StoredLookup, StreamJob, add_to_totals
 
 
 class ItemFact(StreamJob):
@@ -52,8 +52,10 @@ class CategoryRevenue(MergingJob):
     ):
         super().__init__(spark, folder)
         self._lines = lines.select(*ORDER_ITEMS.key, "product_id", price_cents(), freight_cents())
-        self._orders = orders.select("order_id", F.to_date(PURCHASED).alias("purchase_date"))
-        self._products = products.select("product_id", "product_category_name")
+        dates = orders.select("order_id", F.to_date(PURCHASED).alias("purchase_date"))
+        categories = products.select("product_id", "product_category_name")
+        self._orders = StoredLookup(f"{folder}/orders", dates)
+        self._products = StoredLookup(f"{folder}/products", categories)
         self._totals = KeyedTable(
             spark,
             f"{folder}/totals",
@@ -70,12 +72,17 @@ class CategoryRevenue(MergingJob):
             money("freight_cents").alias("freight"),
         )
 
+    def _first_load(self) -> None:
+        for name, static in (("orders", self._orders), ("products", self._products)):
+            self._require_unchanged(name, static.rows)
+            static.store()
+
     def _changes(self) -> DataFrame:
         return first_arrivals(self._lines, ORDER_ITEMS.key)
 
     def _merge(self, batch: DataFrame, commit: int) -> None:
-        dated = lookup_batch(materialize(batch, self.spark), self._orders, "order_id")
-        lines = lookup_batch(dated, self._products, "product_id")
+        dated = materialize(self._orders.enrich(materialize(batch, self.spark)))
+        lines = self._products.enrich(dated)
         amounts = lines.select("*", category_name(), F.lit(1).alias("line_count"))
         add_to_totals(self._totals, commit, amounts)
 

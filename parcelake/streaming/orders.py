@@ -8,14 +8,13 @@ from parcelake.functions.delivery import DELAY, delivery_delay, is_late, status_
 from parcelake.lakehouse import Lakehouse
 from parcelake.marketplace import state
 from parcelake.operators.dedupe import first_arrivals
-from parcelake.operators.joins import lookup, lookup_batch
 from parcelake.operators.ordered import scan_in_order
 from parcelake.plans.incremental import VERSION_SCHEMA, VersionedOrderFact, newer_than_held
 from parcelake.scratch import materialize
 from parcelake.sources.datasets import CUSTOMERS, FINAL_STATUSES, ORDER_UPDATES, ORDERS, VERSION
 from parcelake.sources.deliveries import ParquetDelivery
 from parcelake.sources.keyed_table import KeyedTable
-from parcelake.streaming.job import AppendLog, MergingJob, add_to_totals
+from parcelake.streaming.job import AppendLog, MergingJob, StoredLookup, add_to_totals
 
 OVERDUE_AFTER_HOURS = 24
 STALLED_AFTER_HOURS = 168
@@ -34,6 +33,7 @@ class OrderFact(MergingJob):
         return self._fact.table.read().drop("updated_at")
 
     def _first_load(self) -> None:
+        self._require_unchanged("orders", self._orders)
         self._fact.initialize(self._orders)
 
     def _changes(self) -> DataFrame:
@@ -100,7 +100,7 @@ class StateDelay(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, updates: DataFrame, customers: DataFrame):
         super().__init__(spark, folder)
         self._updates = updates
-        self._customers = customers.select("customer_id", state())
+        self._customers = StoredLookup(f"{folder}/customers", customers.select("customer_id", state()))
         counted = f"order_id string, state string, {DELAY} int, {VERSION_SCHEMA}"
         self._counted = KeyedTable(spark, f"{folder}/counted_orders", counted, keys=["order_id"])
         self._totals = KeyedTable(
@@ -116,12 +116,16 @@ class StateDelay(MergingJob):
         mean = F.try_divide("delay_days", "measured_count")
         return totals.withColumn("mean_delay_days", mean).drop("delay_days")
 
+    def _first_load(self) -> None:
+        self._require_unchanged("customers", self._customers.rows)
+        self._customers.store()
+
     def _changes(self) -> DataFrame:
         return self._updates.select("order_id", "customer_id", delivery_delay(), *VERSION)
 
     def _merge(self, batch: DataFrame, commit: int) -> None:
-        newer = newer_than_held(batch, self._counted, before=commit)
-        changes = materialize(lookup_batch(newer, self._customers, "customer_id"))
+        newer = materialize(newer_than_held(batch, self._counted, before=commit))
+        changes = materialize(self._customers.enrich(newer))
         added = changes.select("state", DELAY, F.lit(1).alias("sign"))
         withdrawn = changes.where("held IS NOT NULL").select("held.state", f"held.{DELAY}")
         sign = F.col("sign")
@@ -149,20 +153,22 @@ class StalledOrders(MergingJob):
 
     The clock is the latest change in the feed. A batch revisits the orders that it changes, and
     those with an open version whose time ran out as the clock moved on. A late version can thus
-    correct or withdraw an alert.
+    correct or withdraw an alert. The clock and the running deadlines come from a table of the last
+    week's versions; the whole history and the alerts are read by order.
     """
 
     def __init__(self, spark: SparkSession, folder: str, updates: DataFrame):
         super().__init__(spark, folder)
         self._updates = updates.select("order_id", "order_status", *VERSION)
         version = f"order_id string, order_status string, {VERSION_SCHEMA}"
-        self._versions = AppendLog(spark, f"{folder}/versions", version)
+        self._history = KeyedTable(spark, f"{folder}/history", version, ["order_id", "update_id"])
+        self._recent = KeyedTable(spark, f"{folder}/recent", version, ["update_id"])
         self._alerts = KeyedTable(
             spark,
             f"{folder}/alerts",
             "update_id bigint, order_id string, order_status string, "
             "silent_since timestamp_ntz, resumed_at timestamp_ntz",
-            keys=["update_id"],
+            keys=["order_id", "update_id"],
         )
 
     def read(self) -> DataFrame:
@@ -172,22 +178,24 @@ class StalledOrders(MergingJob):
         return first_arrivals(self._updates, ORDER_UPDATES.key)
 
     def _merge(self, batch: DataFrame, commit: int) -> None:
-        earlier, arrived = self._versions.read(before=commit), self._versions.append(commit, batch)
-        then = _latest_change(earlier)
+        recent, arrived = self._recent.read(before=commit), materialize(batch, self.spark)
+        then = _latest_change(recent)
         now = F.greatest(then, _latest_change(arrived))
         deadline = F.col("updated_at") + F.make_dt_interval(hours=F.lit(STALLED_AFTER_HOURS))
         is_open = status_is_none_of(FINAL_STATUSES)
-        ran_out = earlier.where(is_open & deadline.between(then, now))
+        ran_out = recent.where(is_open & deadline.between(then, now))
         affected = materialize(arrived.union(ran_out).select("order_id").distinct())
 
-        history = lookup(earlier, affected, "order_id", "left_semi").union(arrived)
+        history = self._history.read(before=commit, only=affected).union(arrived)
         alerts = materialize(
             scan_in_order(history, ["order_id"], VERSION, leads=["updated_at"])
             .where(is_open & (F.coalesce("next_updated_at", now) > deadline))
             .withColumnsRenamed({"updated_at": "silent_since", "next_updated_at": "resumed_at"})
         )
-        raised = lookup(self._alerts.read(before=commit), affected, "order_id", "left_semi")
+        raised = self._alerts.read(before=commit, only=affected)
         self._alerts.commit(commit, alerts, deletes=raised.join(alerts, "update_id", "left_anti"))
+        self._history.commit(commit, arrived)
+        self._recent.commit(commit, arrived.where(deadline >= now), recent.where(deadline < now))
 
 
 def _latest_change(versions: DataFrame) -> Column:

@@ -34,6 +34,7 @@ class SellerDimension(MergingJob):
         return self._dimension.read()
 
     def _first_load(self) -> None:
+        self._require_unchanged("sellers", self._sellers)
         nowhere = {"seller_lat": F.lit(None), "seller_lng": F.lit(None), "point_count": F.lit(0)}
         self._dimension.commit(0, self._sellers.distinct().withColumns(nowhere))
 

@@ -32,6 +32,12 @@ def test_reruns_give_the_same_answers_and_tables(spark, awkward_dir, lake_root):
     assert_same_table(by_month.drop("purchase_month"), merged_fact(awkward_dir))
 
 
+def test_a_new_export_replaces_the_fact_of_an_earlier_run(spark, small_dir, medium_dir, lake_root):
+    incremental.fact_orders_upsert(spark, small_dir)
+    expected = ask_duckdb(medium_dir, catalog.equivalent_sql(incremental.fact_orders_upsert))
+    assert_same_table(incremental.fact_orders_upsert(spark, medium_dir), expected)
+
+
 def test_only_changed_months_are_rewritten_and_moved_orders_leave(spark, tmp_path):
     def order(order_id, month, hour=0):
         return order_id, "c", "created", month and datetime(2024, month, 5, hour), *[None] * 4

@@ -1,11 +1,13 @@
 """What the intake and cleansing jobs leave in the lake."""
 
+from datetime import datetime
+
 from parcelake import catalog
 from parcelake.lakehouse import Lakehouse
-from parcelake.plans import cleansing, intake
+from parcelake.plans import cleansing, intake, steps
 from parcelake.sources import inbox
 from parcelake.sources.datasets import EXPORTS, INBOX_LINES
-from tests.support import ask_duckdb, assert_same_rows, assert_same_table, settings
+from tests.support import ask_duckdb, assert_same_rows, assert_same_table, settings, write_rows
 
 CSV_LINES = "FROM inbox_lines WHERE file_path LIKE '%.csv' AND file_path NOT LIKE '%/%'"
 
@@ -29,7 +31,44 @@ def test_landing_keeps_lines_as_they_are_and_replaces_whole_files(spark, awkward
     shorter = spark.createDataFrame([("orders_0000.csv", 1, "new")], INBOX_LINES.schema)
     others = f"{CSV_LINES} AND file_path <> 'orders_0000.csv'"
     expected = ask_duckdb(awkward_dir, f"{others} UNION SELECT 'orders_0000.csv', 1, 'new'")
-    assert_same_table(intake.land_files(Lakehouse(spark), shorter), expected)
+    assert_same_rows(steps.land_files(Lakehouse(spark), shorter), shorter)
+    assert_same_table(spark.read.parquet(str(lake_root / "raw" / "inbox")).drop("file"), expected)
+
+
+def test_long_names_land_and_an_empty_delivery_gives_no_rows(spark, empty_dir, lake_root):
+    rows = [(f"{'заказы é%' * 30}{end}.csv", 1, "id") for end in "аб"]
+    lines = spark.createDataFrame(rows, INBOX_LINES.schema)
+    assert_same_rows(steps.land_files(Lakehouse(spark), lines), rows)
+    assert intake.raw_ingest(spark, empty_dir).isEmpty()
+
+
+def test_undeclared_columns_reach_gold_with_inferred_types(spark, tmp_path, caplog):
+    files = {
+        "orders.csv": ["order_id,fee,code,seen.on,none", "o1,2,007,2024-01-02 03:04:05,", "o0,bad"],
+        "orders_1.csv": ["code,order_id,fee,big", "x,o2,0.5,3000000000"],
+        "ordersets_1.csv": ["order_id,other", "o3,1"],
+    }
+    rows = [(name, *line) for name, texts in files.items() for line in enumerate(texts, 1)]
+    write_rows(tmp_path / "inbox_next_lines.parquet", INBOX_LINES, rows)
+    with caplog.at_level("INFO", "parcelake"):
+        cells = intake.undeclared_order_columns(spark, str(tmp_path))
+    nulls = (None,) * 4
+    assert_same_rows(
+        cells,
+        [
+            ("o1", "big", "bigint", *nulls),
+            ("o1", "code", "string", None, None, None, "007"),
+            ("o1", "fee", "double", None, 2.0, None, None),
+            ("o1", "none", "string", *nulls),
+            ("o1", "seen.on", "timestamp", None, None, datetime(2024, 1, 2, 3, 4, 5), None),
+            ("o2", "big", "bigint", 3_000_000_000, None, None, None),
+            ("o2", "code", "string", None, None, None, "x"),
+            ("o2", "fee", "double", None, 0.5, None, None),
+            ("o2", "none", "string", *nulls),
+            ("o2", "seen.on", "timestamp", *nulls),
+        ],
+    )
+    assert "Step fact_orders read 2 rows from silver orders" in caplog.messages
 
 
 def test_each_data_line_is_either_accepted_or_rejected(spark, awkward_dir, lake_root):
@@ -37,7 +76,7 @@ def test_each_data_line_is_either_accepted_or_rejected(spark, awkward_dir, lake_
     rejected = intake.csv_quarantine(spark, awkward_dir).select(INBOX_LINES.columns)
     data_lines = f"""{CSV_LINES}
         QUALIFY line_no > min(line_no) OVER (PARTITION BY file_path) AND line_text <> ''"""
-    both = Lakehouse(spark).silver.read("accepted_lines").union(rejected)
+    both = Lakehouse(spark).silver.read("accepted_lines").drop("dataset").union(rejected)
     assert_same_table(both, ask_duckdb(awkward_dir, data_lines))
 
 

@@ -158,3 +158,52 @@ def test_sql_over_the_star_gives_what_duckdb_gives(spark, medium_dir):
         connection.execute(f"CREATE VIEW {table} AS {statement}")
     expected = connection.sql(adhoc.EXAMPLE_QUESTION).fetchall()
     assert_same_rows(adhoc.star_sql_adhoc(spark, medium_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "step, line",
+    [
+        # Made-up corrupted lines.
+        (steps.FACT_ITEMS, "o1,2,p1,s1,,12,90,2.5"),
+        (steps.FACT_ITEMS, "o1,2,p1"),
+        (steps.FACT_ITEMS, "o1,2,p1,s1,,10d,3f"),
+        (steps.DIM_CUSTOMERS, 'c2,b2,1,"vila\nnova",AA'),
+        (steps.SILVER_ORDERS, "o3,c1,2024,,"),
+    ],
+)
+def test_a_bad_line_fails_a_strict_load_and_the_table_stays(spark, folder, delivery, step, line):
+    lake, name = Lakehouse(spark), step.needs[0].name
+
+    def load():
+        steps.land(lake, delivery, step.needs)
+        step.run(lake)
+        return lake.silver.read(step.silver).toArrow()
+
+    before = load()
+    (folder / f"{name}.csv").write_text(f"{CSV_EXPORTS[name]}{line}\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        load()
+    assert_same_rows(lake.silver.read(step.silver), before)
+
+
+def test_a_lenient_load_takes_no_amounts_from_a_line_that_slipped(spark, folder, delivery):
+    # A made-up line with a decimal comma.
+    (folder / "order_items.csv").write_text(CSV_EXPORTS["order_items"] + "o2,1,p1,s1,,12,90,2.5\n")
+    lake = Lakehouse(spark, {"strict": "false"})
+    steps.land(lake, delivery, steps.FACT_ITEMS.needs)
+    steps.FACT_ITEMS.run(lake)
+    expected = [*GOLD["fact_items"], ("o2", None, "p1", "s1", None, None)]
+    assert_same_rows(lake.warehouse.read("fact_items"), expected)
+
+
+def test_files_of_no_export_are_landed_too(spark, folder, delivery):
+    (folder / "reviews [1].csv").write_text("stars\n5,extra\n")
+    lake = Lakehouse(spark)
+    refresh(lake, delivery, resume_at="dim_sellers")
+    landed = spark.read.parquet(lake.raw.path("inbox")).drop("file")
+    assert_same_rows(landed, [("reviews [1].csv", 1, "stars"), ("reviews [1].csv", 2, "5,extra")])
+
+
+def test_a_question_writes_nothing(spark, small_dir, lake_root):
+    assert adhoc.star_sql_adhoc(spark, small_dir, "SELECT * FROM dim_sellers").count() > 0
+    assert not lake_root.exists()

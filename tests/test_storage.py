@@ -14,7 +14,7 @@ from parcelake.scratch import fresh_folder, materialize, scratch_scope
 from parcelake.sources.database import Database
 from parcelake.sources.keyed_table import KeyedTable
 from parcelake.sources.zones import CsvZone, ParquetZone
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, rows_scanned, settings
 
 
 def test_zones_lie_under_the_root_unless_they_have_their_own(spark):
@@ -74,6 +74,7 @@ def test_a_failed_write_and_a_missing_table_raise(spark, store):
     failing = spark.range(1).select(F.raise_error("made-up failure").cast("int").alias("x"))
     with pytest.raises(Exception, match="made-up failure"):
         store.replace("things", failing)
+    assert not store.exists("missing")
     with pytest.raises(Exception, match="does not exist"):
         store.read("missing")
 
@@ -151,3 +152,28 @@ def test_a_failed_or_repeated_commit_changes_nothing(spark, tmp_path):
     assert_same_rows(table.read(), [(0, 3), (1, 3)])
     with pytest.raises(AnalysisException):
         table.commit(2, spark.range(2))
+
+
+def test_a_few_keys_are_read_and_merged_without_touching_the_rest(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], max_patches=1)
+    table.commit(0, spark.range(600_000, numPartitions=1).withColumn("value", F.col("id")))
+    table.commit(1, spark.range(1, 3).withColumn("value", F.lit(-1)), deletes=spark.range(1))
+    table.commit(2, spark.range(2, 3).withColumn("value", F.lit(-2)))
+    assert len(list(tmp_path.glob("*-full"))) == len(list(tmp_path.glob("*-merged"))) == 1
+    assert_same_rows(table.read(only=spark.range(4)), [(1, -1), (2, -2), (3, 3)])
+    assert 0 < rows_scanned(table.read(only=spark.range(7, 8))) < 30_000
+
+
+def test_ids_of_any_alphabet_are_read_by_all_tasks(spark):
+    database = Database.in_memory(spark)
+    database.replace("ids", spark.range(64).selectExpr("concat('Z', char(75 + id % 16), id) AS id"))
+    shares = database.read("ids").groupBy(F.spark_partition_id()).count()
+    assert [row["count"] for row in shares.collect()] == [8] * 8
+
+
+def test_a_lakehouse_apart_uses_none_of_the_configured_places(spark):
+    places = {"root": "s3a://a", "gold.root": "s3a://b", "jdbc.url": "jdbc:none", "strict": "false"}
+    with settings(spark, {f"spark.parcelake.{name}": value for name, value in places.items()}):
+        lake = Lakehouse.apart(spark)
+    assert lake.warehouse is lake.gold and "s3a" not in lake.gold.root + lake.raw.root
+    assert not lake.strict

@@ -107,3 +107,9 @@ def test_a_running_job_picks_up_files_and_sets_overdue_updates_aside_once(spark,
     assert_same_table(job.read(), feed.expected(orders.stream_hourly_status_counts))
     late = "SELECT DISTINCT * FROM order_updates WHERE exported_at > updated_at + INTERVAL 1 DAY"
     assert_same_table(job.overdue.read(), ask_duckdb(feed.folder, late))
+
+
+def test_a_changed_static_input_is_refused(spark, small_dir, medium_dir, lake_root):
+    sellers.stream_dim_sellers(spark, small_dir)
+    with pytest.raises(ValueError, match="sellers have changed"):
+        sellers.stream_dim_sellers(spark, medium_dir)
