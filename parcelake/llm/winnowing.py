@@ -37,7 +37,7 @@ def find_benchmark_passages(
     An item without an id hits words but is not listed.
     """
     texts = documents.select(F.struct("doc_id", F.xxhash64("text")).alias("key"), "text")
-    items = benchmark.select(F.col("item_id").alias("key"), _words().alias("words"))
+    items = benchmark.select(F.col("item_id").alias("key"), "text", _words().alias("words"))
     with scratch_scope(documents.sparkSession) as keep:
         items = store(items.withColumn("width", F.least(F.size("words"), F.lit(window_words))))
         present = items.where("width > 0").select("width").distinct().collect()
@@ -69,6 +69,14 @@ def _words() -> Column:
     return split_words("text", _SEPARATOR)
 
 
+def _folded_words() -> Column:
+    """Folding all cases is cheaper than folding A to Z, and only adds hits that fail later.
+
+    A sigma's lower case depends on its neighbours, so its two forms are made one.
+    """
+    return split_words(F.replace(F.lower("text"), F.lit("ς"), F.lit("σ")), _SEPARATOR)
+
+
 def _grams_per_window(width: int) -> int:
     return width // 2 + 1
 
@@ -77,39 +85,44 @@ def fingerprints(texts: DataFrame, width: int) -> DataFrame:
     """Winnow the ``words`` of each ``key``, giving each ``fingerprint`` with its first window.
 
     A row stands for the window at ``start`` and those after it that keep the same k-gram. Every
-    text has a row at 0, which carries ``n_words``; its fingerprint is null if the text is too short.
+    text has a row at 0, which carries ``n_words``; its fingerprint is null in too short a text.
     """
-    grams = _grams_per_window(width)
-
-    def gram_hash(offset: int) -> Column:
-        places = range(width - grams + 1)
-        words = (F.shiftleft(F.get("hashes", F.col("start") + (offset + i)), i) for i in places)
-        return reduce(Column.bitwiseXOR, words)
-
-    def least(hashes: list[Column]) -> Column:
-        return F.least(*hashes, F.lit(2**63 - 1), F.lit(2**63 - 1))
-
-    leaving, *staying, entering = map(gram_hash, range(-1, grams))
-    last_start = F.size("hashes") - width
-    # Folding more than A to Z is cheaper, and can only add hits, which the extension drops again.
-    hashes = F.transform("words", lambda word: F.xxhash64(F.lower(word)))
+    per_window = _grams_per_window(width)
+    offsets = range(-1, per_window)
+    leaving, *staying, entering = (F.get("grams", F.col("start") + offset) for offset in offsets)
+    least_staying = reduce(F.least, staying, F.lit(2**63 - 1))
+    last_start = F.col("n_words") - width
+    fingerprint = F.when(last_start >= 0, F.least(least_staying, entering)).alias("fingerprint")
     return (
-        texts.select("key", hashes.alias("hashes"))
+        _gram_hashes(texts, width - per_window + 1)
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(last_start, F.lit(0)))))
-        .where((F.col("start") == 0) | (F.least(leaving, entering) <= least(staying)))
-        .select(
-            "key",
-            F.size("hashes").alias("n_words"),
-            "start",
-            F.when(last_start >= 0, least([*staying, entering])).alias("fingerprint"),
-        )
+        .where((F.col("start") == 0) | (F.least(leaving, entering) <= least_staying))
+        .select("key", "n_words", "start", fingerprint)
     )
 
 
+def _gram_hashes(texts: DataFrame, k: int) -> DataFrame:
+    """The hashes of all k-grams, each made of two shorter ones.
+
+    They are computed ahead of the loop over the windows, whose code would otherwise grow too long
+    for the JVM to compile.
+    """
+    rows = texts.select("key", F.transform("words", lambda word: F.xxhash64(word)).alias("grams"))
+    rows, covered = rows.withColumn("n_words", F.size("grams")), 1
+    while covered < k:
+        step = min(covered, k - covered)
+        later = F.slice("grams", step + 1, F.size("grams"))
+        rows = rows.withColumn("grams", F.zip_with("grams", later, lambda a, b: F.xxhash64(a, b)))
+        covered += step
+    return rows
+
+
 def _probe(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """Each ``hit`` of a benchmark fingerprint, and at least one row for every document."""
-    known = store(fingerprints(items, width).select("fingerprint").distinct())
-    ours = fingerprints(texts.select("key", _words().alias("words")), width)
+    ours, theirs = (
+        fingerprints(rows.withColumn("words", _folded_words()), width) for rows in (texts, items)
+    )
+    known = store(theirs.select("fingerprint").distinct())
     last = F.least(F.col("start") + _grams_per_window(width) - 1, F.col("n_words") - width)
     hit = F.struct(F.col("start").alias("first"), last.alias("last"), F.lit(width).alias("width"))
     return (
