@@ -86,7 +86,8 @@ class _Basis:
         shrinking = np.flatnonzero(direction > _EPSILON)
         # Among tied rows this prefers the largest pivot, which keeps the inverse accurate.
         place = shrinking[((self.amounts[shrinking] + _EPSILON) / direction[shrinking]).argmin()]
-        amount, row = self.amounts[place] / direction[place], self._inverse[place] / direction[place]
+        pivot = direction[place]
+        amount, row = self.amounts[place] / pivot, self._inverse[place] / pivot
         self.amounts = np.maximum(self.amounts - amount * direction, 0)
         self._inverse -= np.outer(direction, row)
         self.patterns[place], self.amounts[place], self._inverse[place] = pattern, amount, row

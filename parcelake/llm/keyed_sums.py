@@ -35,7 +35,7 @@ class KeyTable:
 
 
 def count_keys(documents: DataFrame, training: Column, keys_of: KeysOf) -> DataFrame:
-    """Each ``key`` with its ``occurrences``, and how many are in ``training`` rows (``trained``)."""
+    """Each ``key`` with its ``occurrences``, and those in ``training`` rows (``trained``)."""
     return (
         documents.select("text", F.coalesce(training, F.lit(False)).alias("training"))
         .mapInArrow(partial(_count, keys_of), "key long, occurrences long, trained long")
@@ -49,13 +49,14 @@ def sum_over_keys(
 ) -> DataFrame:
     """Each row's ``doc_id`` and, for every value of the tables, its sum over the text's keys.
 
-    The tables must have been counted on these documents. ``broadcast_keys`` does not change results.
+    The tables must have been counted on these documents. ``broadcast_keys`` changes no result.
     """
     frequent = [
         _frequent_sums(table, broadcast_keys).alias(f"part_{i}") for i, table in enumerate(tables)
     ]
     # The row numbers are stored before anything relies on them, so a retry cannot change them.
-    rows = store(documents.select("doc_id", *frequent).withColumn("row", F.monotonically_increasing_id()))
+    summed = documents.select("doc_id", *frequent)
+    rows = store(summed.withColumn("row", F.monotonically_increasing_id()))
     joined, totals = rows, []
     for i, table in enumerate(tables):
         rest = rows.select("row", F.explode(f"part_{i}.rest").alias("key"))
@@ -66,7 +67,7 @@ def sum_over_keys(
 
 
 def _count(keys_of: KeysOf, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each block by sorting, with the training flag as the lowest bit, and merge the blocks."""
+    """Count each block by sorting, with the training flag as the lowest bit, and merge them."""
     pending, size = [], 0
     for batch in batches:
         flags = batch["training"].to_numpy(zero_copy_only=False)

@@ -139,8 +139,8 @@ def _words_in_repeats(windows: Column, ordered: Column) -> Column:
     tells of every window whether it is among them.
     """
 
-    def state(pointer: Column, counted_ahead: Column, total: Column) -> Column:
-        return F.struct(pointer.alias("pointer"), counted_ahead.alias("ahead"), total.alias("total"))
+    def state(pointer: Column, ahead: Column, total: Column) -> Column:
+        return F.struct(pointer.alias("pointer"), ahead.alias("ahead"), total.alias("total"))
 
     def count(lone: Column) -> Column:
         def step(before: Column, window: Column) -> Column:
@@ -152,6 +152,7 @@ def _words_in_repeats(windows: Column, ordered: Column) -> Column:
         return F.aggregate(windows, state(F.lit(0), F.lit(0), F.lit(0)), step)["total"]
 
     def count_if_any(repeats: Column) -> Column:
-        return F.when(F.size(repeats) > 0, let(F.array_except(windows, repeats), count)).otherwise(0)
+        lone = F.array_except(windows, repeats)
+        return F.when(F.size(repeats) > 0, let(lone, count)).otherwise(0)
 
     return let(F.filter(ordered, lambda window, i: window == F.get(ordered, i + 1)), count_if_any)

@@ -188,5 +188,5 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     entries = shared.withColumn(
         "remaining", F.col("remaining") + F.count("*").over(commonest_first)
     ).unionByName(sets.select(*member, F.col("family").alias("bucket")), allowMissingColumns=True)
-    in_prefix = F.col("remaining").cast("long") * 100 >= F.col("size").cast("long") * similarity.percent
+    in_prefix = F.col("remaining") * 100 >= F.col("size").cast("long") * similarity.percent
     return entries.where(in_prefix).select("bucket", "id", "root", "size", "remaining")

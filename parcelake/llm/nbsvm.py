@@ -206,7 +206,7 @@ def _count_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _log_count_ratios(examples: DataFrame, training: Training) -> np.ndarray:
     """How much likelier each n-gram is in class 1 than in class 0, as a logarithm.
 
-    Each class gets its share of the smoothing, so that a rare n-gram does not speak for the smaller.
+    Each class gets its share of the smoothing, so that no rare n-gram favours the smaller one.
     """
     partial_counts = examples.select("label", "features").mapInArrow(
         _count_by_class, "feature long, value double"

@@ -251,7 +251,7 @@ def feistel(numerals: Column, key: Column, reverse: bool = False) -> Column:
             def move(digit: Column, place: Column) -> Column:
                 noise = F.sha2(F.concat(seed, place.cast("string")), 256)
                 shift = F.conv(F.substring(noise, 1, 15), 16, 10).cast("long")
-                moved = F.pmod(digit - shift if reverse else digit + shift, numerals[place]["radix"])
+                moved = F.pmod(digit + (-shift if reverse else shift), numerals[place]["radix"])
                 return F.when(rests(place), digit).otherwise(moved.cast("int"))
 
             return F.transform(state, move)

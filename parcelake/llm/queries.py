@@ -92,7 +92,7 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document lie in ten-word passages of benchmark items, and of which."""
+    """How many words of each document lie in ten-word passages of which benchmark items."""
     found = find_benchmark_passages(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
@@ -113,7 +113,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``score`` and ``predicted``, learned without the third of the ids that is ``held_out``."""
+    """Add ``score`` and ``predicted``, learned without the ``held_out`` third of the ids."""
     held_out = in_fold("doc_id", folds=3, fold=1)
     known = labels.where(~held_out).select("doc_id", F.col("quality").alias("label"))
     return fit_classifier(documents, known).classify(documents).withColumn("held_out", held_out)

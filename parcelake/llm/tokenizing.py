@@ -128,8 +128,9 @@ class _WordEncoder:
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
         strings, found = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
         for low in range(0, len(strings), _WORDS_PER_CALL):
+            some = strings[low : low + _WORDS_PER_CALL]
             found += self._tokenizer.encode_batch_fast(
-                [strings[low : low + _WORDS_PER_CALL]], is_pretokenized=True, add_special_tokens=False
+                [some], is_pretokenized=True, add_special_tokens=False
             )[0].ids
         ids = np.array(found, np.uint32)
         token_starts = arrays.bounds_of(self._token_bytes[ids])

@@ -17,9 +17,8 @@ def find_roots(links: DataFrame) -> DataFrame:
     grows, and the distance to the root halves.
     """
     ends = links.columns
-    forest = store(
-        links.select(F.greatest(*ends).alias("id"), F.least(*ends).alias("root")).where("id != root")
-    )
+    downwards = links.select(F.greatest(*ends).alias("id"), F.least(*ends).alias("root"))
+    forest = store(downwards.where("id != root"))
     unsettled = not forest.isEmpty()
     while unsettled:
         previous, forest = forest, store(_compress_and_hook(forest.select("id", "root")))

@@ -98,7 +98,7 @@ def _segments(path: Column, max_depth: int) -> Column:
     for wildcard, pattern in _VARIABLES.items():
         path = F.regexp_replace(path, pattern, wildcard)
     segments = F.slice(F.array_remove(F.split(path, "/"), ""), 1, max_depth + 1)
-    return F.transform(segments, lambda name, depth: F.when(depth < max_depth, name).otherwise("**"))
+    return F.transform(segments, lambda name, i: F.when(i < max_depth, name).otherwise("**"))
 
 
 def _totals(prefix: str = "") -> list[Column]:

@@ -43,6 +43,7 @@ _RECORDS = pa.schema([*_DESCRIPTION, ("payload", pa.binary())])
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
+_NOT_IN_URL = r"[\x00-\x20\x7f]"
 _BLANK_LINE = b"\r\n\r\n"
 _COMPRESSION_LEVEL = 3
 _INDEX_BATCH_ROWS = 4096
@@ -159,7 +160,7 @@ def _format_record(page: dict, moment: str) -> bytes:
         "WARC-Type": page["record_type"],
         "WARC-Record-ID": _record_id(page["page_id"], page["digest"], moment),
         "WARC-Date": moment,
-        "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda m: quote(m[0]), page["url"] or _NO_URL),
+        "WARC-Target-URI": re.sub(_NOT_IN_URL, lambda m: quote(m[0]), page["url"] or _NO_URL),
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(page['digest'])).decode()}",
         "Page-ID": page["page_id"],
         "Refers-To-Page-ID": page["refers_to"],

@@ -15,9 +15,8 @@ PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(
 
 def prose(seed, words):
     chance = random.Random(seed)
-    return " ".join(
-        "".join(chance.choices(ascii_lowercase + "éÑT", k=chance.randint(2, 11))) for _ in range(words)
-    )
+    letters = ascii_lowercase + "éÑT"
+    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 11))) for _ in range(words))
 
 
 def edited(text, seed, edits):

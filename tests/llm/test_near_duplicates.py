@@ -100,7 +100,7 @@ def test_lines_equal_brute_force(spark, scalable_plans):
     roots = components({place: shingles(line, 8) for place, line in lines.items()}, 80)
 
     def expected(doc_id, text):
-        numbered = [((doc_id, number), line) for number, line in enumerate((text or "").split("\n"))]
+        numbered = [((doc_id, i), line) for i, line in enumerate((text or "").split("\n"))]
         staying = [line for place, line in numbered if roots[place] == place]
         filled = sum(bool(lines[place]) for place, _ in numbered)
         return doc_id, text and "\n".join(staying), "extra", filled, len(numbered) - len(staying)

@@ -57,8 +57,8 @@ def test_the_plain_coder_gives_a_distribution():
 
 @pytest.mark.parametrize("order, broadcast_keys, trained", [(4, 40, 12), (6, 0, 12), (0, 999, 0)])
 def test_scores_equal_those_of_a_plain_coder(spark, scalable_plans, order, broadcast_keys, trained):
-    texts = [prose(i, 60) for i in range(8)] + ["abracadabra", "Banana bandana", None, "again again"]
-    texts += [*ODD_TEXTS[:-1], "abracabanana", prose(0, 30) + prose(20, 30)]
+    texts = [prose(i, 60) for i in range(8)] + ["abracadabra", "Banana bandana", None]
+    texts += ["again again", *ODD_TEXTS[:-1], "abracabanana", prose(0, 30) + prose(20, 30)]
     rows = [*enumerate(texts), (9, texts[9]), (None, "banana")]
     training = [text for doc_id, text in rows if doc_id is not None and doc_id < trained]
     trie, expected = grow_trie(training, order), []
@@ -76,6 +76,7 @@ def test_held_out_texts_of_the_corpus_compress_well(spark, small_dir):
     held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 7 == 2 for doc_id in texts}
     base = word_scores(texts.values(), [texts[doc_id] for doc_id in texts if not held_out[doc_id]])
     scores = queries.language_model_scores(spark, small_dir).collect()
-    assert_same_rows([row[:6] for row in scores], [(*a, *b) for a, b in zip(held_out.items(), base)])
+    expected = [(*fold, *counts) for fold, counts in zip(held_out.items(), base)]
+    assert_same_rows([row[:6] for row in scores], expected)
     rates = sorted(row.bits_per_byte for row in scores if row.held_out)
     assert rates[len(rates) // 2] < 3

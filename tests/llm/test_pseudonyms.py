@@ -24,7 +24,9 @@ VALUES = [
     ("email", "Renée.Roe7@mail.example.org"),
     ("secret", "0123456789abcdef" * 2),
 ]
-LOOKALIKES = "4111111111111112 666-45-6789 256.1.1.1 1.2.3.4.5 2023-02-29 1899-12-31 v4.0 x203.0.113.42"
+LOOKALIKES = (
+    "4111111111111112 666-45-6789 256.1.1.1 1.2.3.4.5 2023-02-29 1899-12-31 v4.0 x203.0.113.42"
+)
 
 
 def shape(text):

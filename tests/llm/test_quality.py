@@ -94,7 +94,8 @@ def test_dual_coordinate_descent_reaches_the_least_hinge_loss():
     present, ratios = chance.random((60, 6)) < 0.5, chance.normal(size=6)
     signs = np.sign(present @ ratios + chance.normal(size=60))
     training = nbsvm.Training(max_epochs=3000, tolerance=1e-8)
-    found = nbsvm.dual_coordinate_descent(list(map(np.flatnonzero, present)), signs, ratios, training)
+    rows = list(map(np.flatnonzero, present))
+    found = nbsvm.dual_coordinate_descent(rows, signs, ratios, training)
     vectors = present * ratios
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
 

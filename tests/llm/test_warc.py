@@ -17,7 +17,8 @@ def test_the_corpus_equals_its_sql(spark, medium_dir, tmp_path):
 def test_odd_pages_come_back_from_their_archives(spark, tmp_path, scalable_plans):
     # The last text imitates the end of one record and the start of another.
     texts = [*ODD_TEXTS, "é" * 500, "e" * 999, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"] * 2
-    rows = [(i, [None, "", f"http://é.test/{i} x\r\n"][i % 3], text) for i, text in enumerate(texts)]
+    urls = [None, "", "http://é.test/a b\r\n"]
+    rows = [(i, urls[i % 3], text) for i, text in enumerate(texts)]
     rows += [rows[6], rows[18], (None, None, "é" * 500), (None, None, "n" * 2000)]
     folder = tmp_path / "an archive é"
     index = warc.write_archives(
