@@ -47,7 +47,8 @@ def delivery_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataF
     Each task offers its few smallest ids, so no order is shuffled. Only if repeated rows crowd out
     the others does it take another look.
     """
-    orders = Marketplace(spark, data_dir).tables.read(ORDERS).select("order_id", DELIVERED, PROMISED)
+    export = Marketplace(spark, data_dir).tables.read(ORDERS)
+    orders = export.select("order_id", DELIVERED, PROMISED)
     order_id, ids = F.col("order_id"), []
     while len(ids) < rows:
         later = orders.where(order_id > ids[-1]) if ids else orders

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelake import catalog
 from parcelake.lakehouse import SETTINGS_PREFIX, Lakehouse
-from parcelake.plans import adhoc, intake, refresh, steps
+from parcelake.plans import adhoc, intake, reconciliation, refresh, steps
 from parcelake.session import build_session
 from parcelake.sources import inbox
 from parcelake.sources.deliveries import DEFAULT_FILE_PATTERN, CsvDelivery, ParquetDelivery
@@ -61,6 +61,10 @@ def _intake(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return rejected
 
 
+def _reconcile(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return reconciliation.reconcile(Lakehouse(spark), ParquetDelivery(spark, arguments.folder))
+
+
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return adhoc.ask(Lakehouse(spark), arguments.question)
 
@@ -110,6 +114,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--refresh", action="store_true", help="then refresh from the sound lines")
     command.set_defaults(action=_intake)
 
+    command = commands.add_parser("reconcile", parents=[shared], help="find stale gold rows")
+    command.add_argument("folder", nargs="?", help="the folder with the exports as Parquet tables")
+    command.set_defaults(action=_reconcile)
+
     command = commands.add_parser("sql", parents=[shared], help="query the star schema")
     command.add_argument("question", help="Spark SQL over the facts and dimensions")
     command.set_defaults(action=_sql)

@@ -73,8 +73,8 @@ def _nominees(products: DataFrame) -> DataFrame:
         .where(F.col("place") <= NOMINEES_PER_CUE)
     )
     key = F.xxhash64("fold", "cue").alias("key")
-    nominated = lookup(cued.select("product_id", key), leaders.select(key, "category"), "key", "inner")
-    return nominated.drop("key").distinct()
+    asked, offered = cued.select("product_id", key), leaders.select(key, "category")
+    return lookup(asked, offered, "key", "inner").drop("key").distinct()
 
 
 def _product_features(market: Marketplace) -> DataFrame:

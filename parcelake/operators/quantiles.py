@@ -62,6 +62,9 @@ def summarize(
         .groupBy(*(F.col(f"cell.{key}").alias(key) for key in keys), "count")
         .agg(
             (F.max("sum") / F.col("count")).alias("mean"),
-            *(F.min(F.when(reaches(rank, p), F.col(value))).alias(name) for name, p in shares.items()),
+            *(
+                F.min(F.when(reaches(rank, share), F.col(value))).alias(name)
+                for name, share in shares.items()
+            ),
         )
     )

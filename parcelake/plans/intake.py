@@ -127,7 +127,7 @@ def csv_orders_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The data lines with their ``faults``: none, a wrong field count, or the leftmost bad field."""
+    """The data lines with their ``faults``: none, a miscount, or the leftmost bad field."""
 
     def check_for(name: Column, index: Column) -> Column:
         reasons = (F.when(name.rlike(names), reason) for reason, _, names in FIELD_RULES)
@@ -164,7 +164,8 @@ def quarantine_lines(lake: Lakehouse, lines: DataFrame) -> tuple[DataFrame, Inbo
     headers = inbox.read_headers(lines)
     checked = check_lines(lines, headers)
     rejected = checked.select("file_path", "line_no", F.inline("faults"), "line_text").drop("index")
-    accepted = checked.where("size(faults) = 0").select(*INBOX_LINES.columns, inbox.dataset_of_file())
+    sound = checked.where("size(faults) = 0")
+    accepted = sound.select(*INBOX_LINES.columns, inbox.dataset_of_file())
     lake.quarantine.replace("rejected_lines", rejected)
     lake.silver.replace("accepted_lines", accepted, partition_by=["dataset"])
     delivery = InboxDelivery(lake.silver.read("accepted_lines"), headers)
@@ -212,7 +213,8 @@ def undeclared_order_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             (value if sql_type in types else F.lit(None)).cast(types[0]).alias(column)
             for column, types in VALUE_COLUMNS.items()
         )
-        return F.struct(F.lit(name).alias("column_name"), F.lit(type_name).alias("column_type"), *values)
+        labels = F.lit(name).alias("column_name"), F.lit(type_name).alias("column_type")
+        return F.struct(*labels, *values)
 
     fact, declared = lake.warehouse.read("fact_orders"), {*ORDERS.columns, DELAY}
     cells = [cell(name, kind, named(name)) for name, kind in fact.dtypes if name not in declared]

@@ -59,7 +59,8 @@ class GatedWarehouse:
 
         checks = side_by_side(self.spark, stage_and_check, GOLD_TABLES)
         if all(check.passed for check in checks):
-            files.leave_mark(self.spark, f"{self.folder}/published/{len(self._marks()):012d}-{name}")
+            number = int(marks[-1].rpartition("/")[2][:12]) + 1 if (marks := self._marks()) else 0
+            files.leave_mark(self.spark, f"{self.folder}/published/{number:012d}-{name}")
         return checks
 
     def live_rows(self) -> list[int]:

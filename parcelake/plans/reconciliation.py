@@ -50,7 +50,8 @@ def _compare(table: str, stored: DataFrame, expected: DataFrame) -> DataFrame:
     summaries = []
     for side in ("stored", "expected"):
         row = F.when(F.col("_side") == side, F.struct(*map(named, columns)))
-        summaries += [F.count(row).alias(f"{side}_rows"), F.array(F.min(row), F.max(row)).alias(side)]
+        summaries.append(F.count(row).alias(f"{side}_rows"))
+        summaries.append(F.array(F.min(row), F.max(row)).alias(side))
 
     def agree(name: str, end: int) -> Column:
         held, wanted = (F.col(side)[end][name] for side in ("stored", "expected"))

@@ -53,8 +53,8 @@ class Database:
         try:
             self._read(table)
         except (Py4JJavaError, PySparkException) as error:
-            absent = rf"{re.escape(table)}\W* (does not exist|doesn't exist|not found|cannot be found)"
-            if re.search(absent, str(error), re.IGNORECASE):
+            absent = "does not exist|doesn't exist|not found|cannot be found"
+            if re.search(rf"{re.escape(table)}\W* ({absent})", str(error), re.IGNORECASE):
                 return False
             raise
         return True
@@ -71,7 +71,8 @@ class Database:
         """Conditions that split the rows evenly, by the prefixes that the database counts."""
         dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self._url)
         prefix = f"CAST({dialect.quoteIdentifier(key)} AS VARCHAR({self._prefix_length}))"
-        census = f"(SELECT p, COUNT(*) AS n FROM (SELECT {prefix} AS p FROM {table}) t GROUP BY p) c"
+        prefixes = f"(SELECT {prefix} AS p FROM {table}) prefixes"
+        census = f"(SELECT p, COUNT(*) AS n FROM {prefixes} GROUP BY p) census"
         loads, listed = [0] * self._read_tasks, [[] for _ in range(self._read_tasks)]
         for text, count in self._read(census).orderBy("n", ascending=False).take(_LISTED_PREFIXES):
             plain = text and re.fullmatch(r"[\w.:/-]+", text)

@@ -92,7 +92,8 @@ class CsvDelivery(Delivery):
         if strict:
             return reader.csv(location, mode="FAILFAST")
         header = reader.csv(location).columns
-        records = reader.csv(location, text_schema([*header, "_broken"]), columnNameOfCorruptRecord="_broken")
+        schema = text_schema([*header, "_broken"])
+        records = reader.csv(location, schema, columnNameOfCorruptRecord="_broken")
         typed = [field.name for field in dataset.schema_for(header) if field.dataType != TEXT]
         trusted = {name: F.when(F.isnull("_broken"), F.col(name)) for name in typed}
         return records.withColumns(trusted).drop("_broken")

@@ -144,7 +144,7 @@ class KeyedTable:
         return F.hash(F.col(first.name).cast(first.dataType))
 
     def _slots_of(self, wanted: DataFrame) -> str:
-        """Parquet checks each of these equalities against its statistics, but not a long IN list."""
+        """Parquet checks these equalities against its statistics, but not a long IN list."""
         slots = wanted.select(self._slot()).distinct().take(_MAX_PROBED_SLOTS + 1)
         if len(slots) > _MAX_PROBED_SLOTS:
             return "true"

@@ -76,7 +76,7 @@ class MergingJob(StreamJob):
         if not known:
             files.leave_mark(self.spark, f"{self.folder}/static/{mark}")
         elif not known[0].endswith(f"/{mark}"):
-            raise ValueError(f"The {name} have changed since {self.folder} began; use a new folder.")
+            raise ValueError(f"The {name} have changed since {self.folder} began; use another.")
 
     @abstractmethod
     def _changes(self) -> DataFrame:

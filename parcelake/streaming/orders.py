@@ -100,7 +100,8 @@ class StateDelay(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, updates: DataFrame, customers: DataFrame):
         super().__init__(spark, folder)
         self._updates = updates
-        self._customers = StoredLookup(f"{folder}/customers", customers.select("customer_id", state()))
+        states = customers.select("customer_id", state())
+        self._customers = StoredLookup(f"{folder}/customers", states)
         counted = f"order_id string, state string, {DELAY} int, {VERSION_SCHEMA}"
         self._counted = KeyedTable(spark, f"{folder}/counted_orders", counted, keys=["order_id"])
         self._totals = KeyedTable(

@@ -151,7 +151,8 @@ def rows_scanned(rows):
     with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         rows.collect()
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    nodes = map(leaves.apply, range(leaves.size()))
+    scans = [node for node in nodes if "parquet" in node.nodeName()]
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 

@@ -31,6 +31,11 @@ def test_refresh_then_sql(tmp_path, capsys):
     assert "21.0" in capsys.readouterr().out
 
 
+def test_reconcile_finds_all_rows_missing_from_an_empty_warehouse(small_dir, capsys):
+    main(["reconcile", small_dir])
+    assert capsys.readouterr().out.count("missing") == 20
+
+
 def test_intake_reports_bad_lines(spark, tmp_path):
     folder = write_csv_exports(tmp_path / "input")
     # A made-up file with a malformed price.

@@ -91,7 +91,11 @@ def test_a_broken_run_publishes_nothing(spark, data_dir, tmp_path):
 def test_every_line_resolves_to_lasting_keys(spark, data_dir):
     assert_same_rows(
         surrogate_keys.star_surrogate_keys(spark, data_dir),
-        [("o1", 1, 2, 1, 1, NAN, 1.0), ("o1", 2, 2, 2, 0, 2.0, 1.0), ("o9", 1, 0, 12, 0, None, None)],
+        [
+            ("o1", 1, 2, 1, 1, NAN, 1.0),
+            ("o1", 2, 2, 2, 0, 2.0, 1.0),
+            ("o9", 1, 0, 12, 0, None, None),
+        ],
     )
 
 
