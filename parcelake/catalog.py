@@ -30,5 +30,7 @@ def _is_job(member: object) -> bool:
 
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL over the exports that states what the job returns, where SQL can state it."""
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
+    statement = files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
