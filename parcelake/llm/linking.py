@@ -46,7 +46,8 @@ class Similarity:
 def shared_buckets(bands: DataFrame) -> DataFrame:
     """The rows of ``bands`` that are not alone in their ``bucket``, with its size as ``crowd``."""
     crowds = store(bands.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
-    return store(lookup(bands, crowds, "bucket", "inner"))
+    # One narrow row a bucket spreads evenly, and hashing those saves sorting all the bands.
+    return store(lookup(bands, crowds.hint("shuffle_hash"), "bucket", "inner"))
 
 
 def link_members(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -85,14 +86,17 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     pairs = pairs.repartition(fixed_partitions(pairs.sparkSession), "left", "right")
     if similarity.screen:
         pairs = similarity.screen(pairs)
-    sets = computed_once(
-        with_both_sides(pairs, texts),
-        ours=similarity.shingles(F.col("left_value")),
-        theirs=similarity.shingles(F.col("right_value")),
+    sets = with_both_sides(pairs, texts).select(
+        "left",
+        "right",
+        similarity.shingles(F.col("left_value")).alias("ours"),
+        similarity.shingles(F.col("right_value")).alias("theirs"),
     )
     overlap = F.size(F.array_intersect("ours", "theirs"))
     similar = similarity.allows(overlap, F.size("ours") + F.size("theirs"))
-    return sets.where(similar).select("left", "right")
+    # In a projection the set operations are compiled; inside ``computed_once`` they would not be.
+    verdicts = sets.select("left", "right", similar.alias("similar"))
+    return computed_once(verdicts, similar=F.col("similar")).where("similar").drop("similar")
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
