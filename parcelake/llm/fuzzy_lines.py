@@ -4,18 +4,23 @@ Everything runs in Spark's own functions.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelake.llm.linking import Similarity, link_members, shared_buckets
 from parcelake.llm.tables import broadcast_if_small, computed_once, store
+from parcelake.llm.text import let
 from parcelake.operators.joins import lookup
 from parcelake.scratch import discard, scratch_scope
 
 _BLANKS = " \t\x0b\x0c\r"
 _UTF32_BYTES = 4
 _THROWS_PER_SLOT = 4
+_VALUE_BITS = 40
+_REPETITION_PROBES = 4
 
 
 @dataclass(frozen=True)
@@ -31,10 +36,20 @@ class LineMatching:
     rows: int = 5
 
     def shingles(self, line: Column) -> Column:
-        """The distinct shingles. A shorter line is its own only shingle."""
-        overlapping = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{self.shingle_chars}}}))"), 1)
-        is_short = F.length(line) <= self.shingle_chars
-        return F.when(is_short, F.array(line)).otherwise(F.array_distinct(overlapping))
+        """The distinct shingles, as 64-bit hashes. A shorter line is its own only shingle."""
+
+        def hashes(wide: Column) -> Column:
+            return F.transform(self.starts(wide), lambda at: F.xxhash64(self.shingle(wide, at)))
+
+        return F.array_distinct(let(_widened(line), hashes))
+
+    def starts(self, wide: Column) -> Column:
+        """The byte at which each shingle of a widened line begins."""
+        last = F.greatest(F.length(wide) - self.shingle_chars * _UTF32_BYTES + 1, F.lit(1))
+        return F.sequence(F.lit(1), last, F.lit(_UTF32_BYTES))
+
+    def shingle(self, wide: Column, start: Column) -> Column:
+        return F.substring(wide, start, self.shingle_chars * _UTF32_BYTES)
 
 
 def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -52,8 +67,19 @@ def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatch
     return _rebuilt(lookup(documents.drop("_kept"), broadcast_if_small(kept), "doc_id"))
 
 
-def _trimmed(line: Column | str) -> Column:
-    return F.btrim(line, F.lit(_BLANKS))
+def _is_filled(line: Column) -> Column:
+    return line.rlike(f"[^{_BLANKS}]")
+
+
+def _trimmed(line: Column) -> Column:
+    """Trimming the end walks along the whole line, so it is done only where there is a blank."""
+    padded = reduce(or_, map(line.endswith, _BLANKS))
+    return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(F.ltrim(line, F.lit(_BLANKS)))
+
+
+def _widened(line: Column) -> Column:
+    """In an encoding of fixed width, a shingle is found without walking along the line."""
+    return F.encode(line, "UTF-32")
 
 
 def _surviving_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
@@ -83,8 +109,8 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     """The first place of each line, found under a 128-bit hash. Copies collapse in their task."""
     return (
         texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", _trimmed("line"))
-        .where("line != ''")
+        .where(_is_filled(F.col("line")))
+        .withColumn("line", _trimmed(F.col("line")))
         .groupBy(F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
         .agg(F.min(F.struct("doc_id", "line_no", "line")).alias("first"))
         .select("high", "low", "first.*")
@@ -96,30 +122,35 @@ def _bands(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
     One hash throws a shingle into one slot of the signature, which keeps its minimum. A short line
     is thrown several times, so that few slots stay empty, and earlier throws win (Dahlgaard et
-    al., "Fast Similarity Sketching", 2017). The lines are already partitioned by their hash, so
-    the shingles live only inside one generated loop and are never shuffled.
+    al., "Fast Similarity Sketching", 2017). Every shingle is hashed, but only the lowest values,
+    a few for each slot, compete; in a repetitive line, which has fewer values than its length
+    suggests, all do. The lines are already partitioned by their hash, so the shingles live only
+    inside one generated loop and are never shuffled.
     """
-    shingles = F.greatest(F.length("line") - matching.shingle_chars + 1, F.lit(1))
-    throws = F.ceil(_THROWS_PER_SLOT * matching.bands * matching.rows / F.col("shingles"))
-    # In an encoding of fixed width, a shingle is found without walking along the line.
-    starts = F.sequence(F.lit(1), F.col("shingles") * _UTF32_BYTES, F.lit(_UTF32_BYTES))
-    shingle = F.substring("line", F.col("start"), matching.shingle_chars * _UTF32_BYTES)
+    line, shingles = F.col("line"), F.col("shingles")
+    throws = F.greatest(
+        _THROWS_PER_SLOT * matching.bands * matching.rows / shingles,
+        _is_repetitive(line, shingles, matching.shingle_chars).cast("double"),
+    )
 
     def choice(first_bit: int, options: int) -> Column:
         return F.shiftright(F.shiftright("hash", first_bit).bitwiseAND(0xFFF) * options, 12)
 
+    hashed = F.xxhash64("throw", matching.shingle(line, F.col("start")))
+    lot = F.shiftrightunsigned("hash", 64 - _VALUE_BITS)
     thrown = (
-        lines.withColumns({"shingles": shingles, "line": F.encode("line", "UTF-32")})
-        .withColumn("throw", F.explode(F.sequence(F.lit(1), throws)))
-        .withColumn("start", F.explode(starts))
-        .withColumn("hash", F.xxhash64("throw", shingle))
-        .withColumns(
-            {
-                "band": choice(0, matching.bands),
-                "row": choice(12, matching.rows),
-                "value": F.shiftleft("throw", 40).bitwiseOR(F.shiftrightunsigned("hash", 24)),
-            }
+        lines.withColumn(
+            "shingles", F.greatest(F.length(line) - matching.shingle_chars + 1, F.lit(1))
         )
+        .withColumns({"limit": (throws * 2**_VALUE_BITS).cast("long") - 1, "line": _widened(line)})
+        .withColumn("throw", F.explode(F.sequence(F.lit(0), F.shiftright("limit", _VALUE_BITS))))
+        .withColumn("start", F.explode(matching.starts(line)))
+        # Exploding the hash keeps the filter from computing it a second time.
+        .withColumn("hash", F.explode(F.array(hashed)))
+        .withColumn("value", F.shiftleft("throw", _VALUE_BITS).bitwiseOR(lot))
+        # The first shingle always competes, so that no line is left without a bucket.
+        .where("value <= limit OR start = 1")
+        .withColumns({"band": choice(0, matching.bands), "row": choice(12, matching.rows)})
     )
     minima = [F.min(F.when(F.col("row") == row, F.col("value"))) for row in range(matching.rows)]
     return (
@@ -133,11 +164,21 @@ def _bands(lines: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
+def _is_repetitive(line: Column, shingles: Column, width: int) -> Column:
+    """Whether one of a few evenly spaced shingles has occurred earlier in the line."""
+
+    def recurs(probe: int) -> Column:
+        start = F.ceil(shingles * (probe / (_REPETITION_PROBES + 1))).cast("int")
+        return F.substring(line, 1, start + width - 2).contains(F.substring(line, start, width))
+
+    return reduce(or_, map(recurs, range(1, _REPETITION_PROBES + 1)))
+
+
 def _rebuilt(documents: DataFrame) -> DataFrame:
     """Cut each text down to its blank lines and those whose numbers are in ``_kept``."""
     lines = F.col("_lines")
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-    filled = F.filter(numbers, lambda number: _trimmed(lines[number]) != "")
+    filled = F.filter(numbers, lambda number: _is_filled(lines[number]))
     kept = F.when(F.col("doc_id").isNull(), numbers).otherwise(F.coalesce("_kept", F.array()))
     rows = computed_once(documents, _lines=F.split("text", "\n"))
     rows = computed_once(rows, _filled=filled, _removed=F.array_except(filled, kept))

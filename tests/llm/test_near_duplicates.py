@@ -111,3 +111,19 @@ def test_lines_equal_brute_force(spark, scalable_plans):
         drop_repeated_lines(documents),
         [*(expected(*row) for row in rows), (None, "one\none", "extra", 2, 0)],
     )
+
+
+def test_lines_at_the_threshold_are_found_whatever_their_length(spark):
+    chance, letters = random.Random(2), "abcdefghijklmnopqrstuvwxyzé語𝄞"
+    texts = []
+    for count in (20, 100, 300, 1500) * 150:
+        line = "".join(chance.choices(letters, k=count + 7))
+        texts.append(f"{line}\n{line[: count * 4 // 5 + 7]}")
+    phrases = ["".join(chance.choices(letters, k=30)) for _ in range(20)]
+    repetitive = [f"{phrase * 20}\n{phrase * 500}" for phrase in phrases]
+    documents = frame(spark, DOCUMENTS, enumerate(texts + repetitive))
+    rebuilt = drop_repeated_lines(documents).select("doc_id", "n_removed")
+    removed = [row.n_removed for row in sorted(rebuilt.collect())]
+    assert max(removed) == 1
+    assert sum(removed[: len(texts)]) >= 0.98 * len(texts)
+    assert all(removed[len(texts) :])
