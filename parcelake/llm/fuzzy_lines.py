@@ -21,6 +21,8 @@ _UTF32_BYTES = 4
 _THROWS_PER_SLOT = 4
 _VALUE_BITS = 40
 _REPETITION_PROBES = 4
+# A task has a group for every line and band, far more than Spark's fast map takes by default.
+_MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ def _widened(line: Column) -> Column:
 
 def _surviving_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     place = F.struct("doc_id", "line_no").alias("id")
-    bands = store(_bands(_distinct_lines(texts), matching))
+    bands = store(_bands(_distinct_lines(texts), matching), _MANY_GROUPS)
     firsts = store(bands.select("doc_id", "line_no").distinct())
     members = shared_buckets(bands)
     discard(bands)
@@ -152,12 +154,16 @@ def _bands(lines: DataFrame, matching: LineMatching) -> DataFrame:
         .where("value <= limit OR start = 1")
         .withColumns({"band": choice(0, matching.bands), "row": choice(12, matching.rows)})
     )
-    minima = [F.min(F.when(F.col("row") == row, F.col("value"))) for row in range(matching.rows)]
+    # The values of other rows rank behind a row's own, so they fill only a slot that is empty.
+    minima = [
+        F.min(F.shiftleft(F.col("row").bitwiseXOR(row), 56).bitwiseOR(F.col("value")))
+        for row in range(matching.rows)
+    ]
     return (
         thrown.groupBy("high", "low", "band")
         .agg(
-            F.first("doc_id").alias("doc_id"),
-            F.first("line_no").alias("line_no"),
+            F.max("doc_id").alias("doc_id"),
+            F.max("line_no").alias("line_no"),
             F.xxhash64("band", *minima).alias("bucket"),
         )
         .select("doc_id", "line_no", "bucket")

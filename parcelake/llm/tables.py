@@ -1,5 +1,7 @@
 """Reading the corpus, and storing what is made from it on the way."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,15 +27,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _LEAST_SPLIT_BYTES else rows
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """``materialize``, and give the disk of its shuffles back now, not at some later collection."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+def store(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """``materialize``, and give the disk of its shuffles back now, not at some later collection.
+
+    Spark runs under the given ``settings`` meanwhile.
+    """
+    conf = rows.sparkSession.conf
+    meanwhile = {_FREE_SHUFFLE_FILES: "true", **(settings or {})}
+    before = {name: conf.get(name) for name in meanwhile}
     try:
+        for name, value in meanwhile.items():
+            conf.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
