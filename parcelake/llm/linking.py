@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelake.llm.tables import computed_once, store
+from parcelake.llm.tables import broadcast_if_small, computed_once, store
 from parcelake.llm.union_find import find_roots
 from parcelake.operators.joins import lookup
 from parcelake.session import fixed_partitions
@@ -47,7 +47,7 @@ def shared_buckets(bands: DataFrame) -> DataFrame:
     """The rows of ``bands`` that are not alone in their ``bucket``, with its size as ``crowd``."""
     crowds = store(bands.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     # One narrow row a bucket spreads evenly, and hashing those saves sorting all the bands.
-    return store(lookup(bands, crowds.hint("shuffle_hash"), "bucket", "inner"))
+    return store(lookup(bands, broadcast_if_small(crowds, "shuffle_hash"), "bucket", "inner"))
 
 
 def link_members(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -34,24 +34,30 @@ def store(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFra
     """
     conf = rows.sparkSession.conf
     meanwhile = {_FREE_SHUFFLE_FILES: "true", **(settings or {})}
-    before = {name: conf.get(name) for name in meanwhile}
+    before = {name: conf.get(name, None) for name in meanwhile}
     try:
         for name, value in meanwhile.items():
             conf.set(name, value)
         return materialize(rows)
     finally:
         for name, value in before.items():
-            conf.set(name, value)
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
+def broadcast_if_small(stored: DataFrame, otherwise: str | None = None) -> DataFrame:
     """Mark a stored table for broadcast if its files hold at most 8 MB; a larger one is shuffled.
 
     It is meant for joins to texts, whose shuffle costs more than Spark's own threshold assumes.
+    ``otherwise`` names a join strategy for the larger table.
     """
     size = stored._jdf.queryExecution().analyzed().stats().sizeInBytes()
     forbidden = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return stored if forbidden or size > _BROADCAST_FILE_BYTES else F.broadcast(stored)
+    if size <= _BROADCAST_FILE_BYTES and not forbidden:
+        return F.broadcast(stored)
+    return stored.hint(otherwise) if otherwise else stored
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
