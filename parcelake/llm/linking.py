@@ -30,7 +30,7 @@ _WITNESSES = 16
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are linked if the Jaccard index of their ``shingles`` reaches ``percent``.
+    """Two texts are linked if the Jaccard index of their distinct ``shingles`` reaches ``percent``.
 
     ``screen`` may set hopeless pairs (``left``, ``right``) aside before their texts are fetched.
     """
@@ -92,8 +92,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         similarity.shingles(F.col("left_value")).alias("ours"),
         similarity.shingles(F.col("right_value")).alias("theirs"),
     )
-    overlap = F.size(F.array_intersect("ours", "theirs"))
-    similar = similarity.allows(overlap, F.size("ours") + F.size("theirs"))
+    # A union fills one hash set, where an intersection fills two.
+    size_sum = F.size("ours") + F.size("theirs")
+    similar = similarity.allows(size_sum - F.size(F.array_union("ours", "theirs")), size_sum)
     # In a projection the set operations are compiled; inside ``computed_once`` they would not be.
     verdicts = sets.select("left", "right", similar.alias("similar"))
     return computed_once(verdicts, similar=F.col("similar")).where("similar").drop("similar")
