@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelake.llm.linking import Similarity, link_members, shared_buckets
@@ -17,12 +17,11 @@ from parcelake.operators.joins import lookup
 from parcelake.scratch import discard, scratch_scope
 
 _BLANKS = " \t\x0b\x0c\r"
+_UTF16_BYTES = 2
 _UTF32_BYTES = 4
 _THROWS_PER_SLOT = 4
 _VALUE_BITS = 40
 _REPETITION_PROBES = 4
-# A task has a group for every line and band, far more than Spark's fast map takes by default.
-_MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
 
 @dataclass(frozen=True)
@@ -41,17 +40,18 @@ class LineMatching:
         """The distinct shingles, as 64-bit hashes. A shorter line is its own only shingle."""
 
         def hashes(wide: Column) -> Column:
-            return F.transform(self.starts(wide), lambda at: F.xxhash64(self.shingle(wide, at)))
+            starts = self.starts(wide, _UTF32_BYTES)
+            return F.transform(starts, lambda at: F.xxhash64(self.shingle(wide, _UTF32_BYTES, at)))
 
-        return F.array_distinct(let(_widened(line), hashes))
+        return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
 
-    def starts(self, wide: Column) -> Column:
-        """The byte at which each shingle of a widened line begins."""
-        last = F.greatest(F.length(wide) - self.shingle_chars * _UTF32_BYTES + 1, F.lit(1))
-        return F.sequence(F.lit(1), last, F.lit(_UTF32_BYTES))
+    def starts(self, wide: Column, char_bytes: int) -> Column:
+        """The byte at which each shingle begins. A fixed width spares walking along the line."""
+        last = F.greatest(F.length(wide) - self.shingle_chars * char_bytes + 1, F.lit(1))
+        return F.sequence(F.lit(1), last, F.lit(char_bytes))
 
-    def shingle(self, wide: Column, start: Column) -> Column:
-        return F.substring(wide, start, self.shingle_chars * _UTF32_BYTES)
+    def shingle(self, wide: Column, char_bytes: int, start: Column) -> Column:
+        return F.substring(wide, start, self.shingle_chars * char_bytes)
 
 
 def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -70,7 +70,7 @@ def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatch
 
 
 def _is_filled(line: Column) -> Column:
-    return line.rlike(f"[^{_BLANKS}]")
+    return F.octet_length(F.ltrim(line, F.lit(_BLANKS))) > 0
 
 
 def _trimmed(line: Column) -> Column:
@@ -79,16 +79,21 @@ def _trimmed(line: Column) -> Column:
     return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(F.ltrim(line, F.lit(_BLANKS)))
 
 
-def _widened(line: Column) -> Column:
-    """In an encoding of fixed width, a shingle is found without walking along the line."""
-    return F.encode(line, "UTF-32")
+def _small_tasks(spark: SparkSession) -> dict[str, str]:
+    """A task has a group for every line and band, and Spark's fast map holds one memory page."""
+    finer = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(finer),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    }
 
 
 def _surviving_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     place = F.struct("doc_id", "line_no").alias("id")
-    bands = store(_bands(_distinct_lines(texts), matching), _MANY_GROUPS)
-    firsts = store(bands.select("doc_id", "line_no").distinct())
-    members = shared_buckets(bands)
+    bands = store(_bands(_distinct_lines(texts), matching), _small_tasks(texts.sparkSession))
+    firsts = store(bands.where("opening").select("doc_id", "line_no"))
+    members = shared_buckets(bands.drop("opening"))
     discard(bands)
 
     wanted = members.select("doc_id", "line_no").distinct().groupBy("doc_id")
@@ -120,38 +125,40 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 
 def _bands(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The ``bucket`` of each line in each band of its MinHash signature.
+    """The ``bucket`` of each line in each band of its MinHash signature; one is its ``opening``.
 
     One hash throws a shingle into one slot of the signature, which keeps its minimum. A short line
     is thrown several times, so that few slots stay empty, and earlier throws win (Dahlgaard et
     al., "Fast Similarity Sketching", 2017). Every shingle is hashed, but only the lowest values,
     a few for each slot, compete; in a repetitive line, which has fewer values than its length
     suggests, all do. The lines are already partitioned by their hash, so the shingles live only
-    inside one generated loop and are never shuffled.
+    inside one generated loop and are never shuffled. Here, unlike in the verification, a character
+    outside the Basic Multilingual Plane counts as two, which halves the bytes to hash.
     """
-    line, shingles = F.col("line"), F.col("shingles")
+    line, wide = F.col("line"), F.col("wide")
+    chars = F.length(wide) / _UTF16_BYTES
+    shingles = F.greatest(chars - matching.shingle_chars + 1, F.lit(1))
+    shingle_bytes = (matching.shingle_chars * (F.octet_length(line) / chars)).cast("int")
     throws = F.greatest(
         _THROWS_PER_SLOT * matching.bands * matching.rows / shingles,
-        _is_repetitive(line, shingles, matching.shingle_chars).cast("double"),
+        _is_repetitive(line.cast("binary"), shingle_bytes).cast("double"),
     )
 
     def choice(first_bit: int, options: int) -> Column:
-        return F.shiftright(F.shiftright("hash", first_bit).bitwiseAND(0xFFF) * options, 12)
+        return F.shiftright("hash", first_bit).bitwiseAND(0xFFF) % options
 
-    hashed = F.xxhash64("throw", matching.shingle(line, F.col("start")))
+    hashed = F.xxhash64("throw", matching.shingle(wide, _UTF16_BYTES, F.col("start")))
     lot = F.shiftrightunsigned("hash", 64 - _VALUE_BITS)
     thrown = (
-        lines.withColumn(
-            "shingles", F.greatest(F.length(line) - matching.shingle_chars + 1, F.lit(1))
-        )
-        .withColumns({"limit": (throws * 2**_VALUE_BITS).cast("long") - 1, "line": _widened(line)})
+        computed_once(lines, wide=F.encode(line, "UTF-16LE"))
+        .withColumn("limit", (throws * 2**_VALUE_BITS).cast("long") - 1)
         .withColumn("throw", F.explode(F.sequence(F.lit(0), F.shiftright("limit", _VALUE_BITS))))
-        .withColumn("start", F.explode(matching.starts(line)))
-        # Exploding the hash keeps the filter from computing it a second time.
-        .withColumn("hash", F.explode(F.array(hashed)))
+        .withColumn("start", F.explode(matching.starts(wide, _UTF16_BYTES)))
+        .withColumn("hash", _pinned(hashed))
         .withColumn("value", F.shiftleft("throw", _VALUE_BITS).bitwiseOR(lot))
-        # The first shingle always competes, so that no line is left without a bucket.
-        .where("value <= limit OR start = 1")
+        # The opening throw always competes, so that no line is left without a bucket.
+        .withColumn("opening", (F.col("start") == 1) & (F.col("throw") == 0))
+        .where("value <= limit OR opening")
         .withColumns({"band": choice(0, matching.bands), "row": choice(12, matching.rows)})
     )
     # The values of other rows rank behind a row's own, so they fill only a slot that is empty.
@@ -164,18 +171,26 @@ def _bands(lines: DataFrame, matching: LineMatching) -> DataFrame:
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.max("line_no").alias("line_no"),
+            F.bool_or("opening").alias("opening"),
             F.xxhash64("band", *minima).alias("bucket"),
         )
-        .select("doc_id", "line_no", "bucket")
+        .select("doc_id", "line_no", "opening", "bucket")
     )
 
 
-def _is_repetitive(line: Column, shingles: Column, width: int) -> Column:
-    """Whether one of a few evenly spaced shingles has occurred earlier in the line."""
+def _pinned(number: Column) -> Column:
+    """The same number, in a form that Catalyst does not compute again for a later filter."""
+    return number.bitwiseOR(F.spark_partition_id().bitwiseAND(0))
+
+
+def _is_repetitive(data: Column, width: Column) -> Column:
+    """Whether one of a few evenly spaced runs of ``width`` bytes has occurred earlier."""
+    runs = F.greatest(F.length(data) - width + 1, F.lit(1))
 
     def recurs(probe: int) -> Column:
-        start = F.ceil(shingles * (probe / (_REPETITION_PROBES + 1))).cast("int")
-        return F.substring(line, 1, start + width - 2).contains(F.substring(line, start, width))
+        start = F.ceil(runs * (probe / (_REPETITION_PROBES + 1))).cast("int")
+        earlier, run = F.substring(data, 1, start + width - 2), F.substring(data, start, width)
+        return earlier.cast("string").contains(run.cast("string"))
 
     return reduce(or_, map(recurs, range(1, _REPETITION_PROBES + 1)))
 

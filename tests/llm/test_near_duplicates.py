@@ -121,9 +121,14 @@ def test_lines_at_the_threshold_are_found_whatever_their_length(spark):
         texts.append(f"{line}\n{line[: count * 4 // 5 + 7]}")
     phrases = ["".join(chance.choices(letters, k=30)) for _ in range(20)]
     repetitive = [f"{phrase * 20}\n{phrase * 500}" for phrase in phrases]
-    documents = frame(spark, DOCUMENTS, enumerate(texts + repetitive))
+    emoji = [chr(0x1F600 + i) for i in range(64)]
+    wide = ["".join(chance.choices(emoji, k=107)) for _ in range(300)]
+    wide = [f"{line}\n{line[:87]}" for line in wide]
+    documents = frame(spark, DOCUMENTS, enumerate(wide + texts + repetitive))
     rebuilt = drop_repeated_lines(documents).select("doc_id", "n_removed")
     removed = [row.n_removed for row in sorted(rebuilt.collect())]
     assert max(removed) == 1
+    assert sum(removed[: len(wide)]) >= 0.98 * len(wide)
+    del removed[: len(wide)]
     assert sum(removed[: len(texts)]) >= 0.98 * len(texts)
     assert all(removed[len(texts) :])
