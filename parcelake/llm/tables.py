@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from parcelake.scratch import materialize
 from parcelake.sources.files import hadoop_path
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _LEAST_TASK_BYTES = 1 << 20
 _LEAST_SPLIT_BYTES = 3 << 20
 _BROADCAST_FILE_BYTES = 8 << 20
@@ -30,10 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def store(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
     """``materialize``, and give the disk of its shuffles back now, not at some later collection.
 
-    Spark runs under the given ``settings`` meanwhile.
+    Spark runs under the given ``settings`` meanwhile. Python gets its rows in batches of about
+    8 MB, because several copies of a batch lie outside the executor's heap.
     """
     conf = rows.sparkSession.conf
-    meanwhile = {_FREE_SHUFFLE_FILES: "true", **(settings or {})}
+    meanwhile = {**_FRUGAL, **(settings or {})}
     before = {name: conf.get(name, None) for name in meanwhile}
     try:
         for name, value in meanwhile.items():

@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
@@ -22,3 +23,13 @@ def test_a_small_table_is_broadcast_unless_that_is_forbidden(spark, threshold, j
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         joined = spark.range(9).join(broadcast_if_small(table, "shuffle_hash"), "id")
         assert join in final_plan(joined)
+
+
+def test_long_texts_reach_python_whole_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"texts": [len(batch)]})
+
+    texts = spark.range(30, numPartitions=1).selectExpr("rpad(string(id), 1 << 20, 'x') AS text")
+    counts = [row.texts for row in store(texts.mapInArrow(sizes, "texts long")).collect()]
+    assert sum(counts) == 30 and max(counts) <= 9
