@@ -4,9 +4,10 @@ The classifier is Gaussian naive Bayes, which skips a missing measure instead of
 the seller's other products as its prior. It consists of sums, so one pass trains a model for each
 fold of the products from all other folds, and no product is judged by its own category.
 
-A product is not scored against every category. It has cues, such as its seller and the cells that
-its measures fall into, and each cue nominates the categories that are most common under it. So any
-of any number of categories can win, at a fixed cost per product.
+Each product gets the best of all categories without being scored against each. Its cues, such as
+its seller and the cells that its measures fall into, nominate the categories that are most common
+under them. The best nominee only sets the score to beat: a category is ruled out for a cell of
+similar products if its upper bound there stays below that score, and all the others are scored.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,7 +23,12 @@ from parcelake.sources.datasets import PRODUCT_MEASURES
 FEATURES = (*PRODUCT_MEASURES, "price")
 FOLDS = 5
 
+# These two decide how the work is done, not what is found. Each width divides the one before it.
 NOMINEES_PER_CUE = 5
+_SEARCH_CELLS = (4.0, 2.0, 1.0)
+
+# Keeps a category whose score ties with the best one after rounding.
+_SLACK = 1e-6
 
 # Cell widths on the logarithmic scale: for one feature, and for all measures together.
 _SINGLE_CELL, _JOINT_CELLS = 0.1, (2.0, 1.0, 0.3, 0.001)
@@ -41,21 +47,61 @@ def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     products = _in_folds(materialize(_product_features(Marketplace(spark, data_dir))))
     known = products.where("known_category IS NOT NULL")
+    classes = materialize(_learn_classes(known))
+    ranges = materialize(_learn_seller_ranges(known))
     nominated = _nominees(products).join(products, "product_id")
-    for keys, table in (
-        (["fold", "category"], _learn_classes(known)),
-        (["fold", "category", "seller_id"], _learn_seller_ranges(known)),
-    ):
-        nominated = lookup(_keyed(nominated, keys), _keyed(table, keys).drop(*keys), "key")
-    prior = F.zeroifnull("seller_products") + _MARKET_WEIGHT * F.col("share")
-    score = sum(map(_log_likelihood, FEATURES), F.log(prior))
-    best = F.max(F.struct(F.round(score, 9), "share", "category"))["category"]
-    predicted = nominated.groupBy("product_id").agg(best.alias("predicted_category"))
+    nominated = _lookup_by(nominated, classes, ["fold", "category"])
+    nominated = _lookup_by(nominated, ranges, ["fold", "category", "seller_id"], "left")
+    to_beat = nominated.groupBy("product_id").agg(F.max(_score()).alias("to_beat"))
+    contenders = _contenders(products.join(to_beat, "product_id"), classes, ranges)
+    best = F.max(F.struct(F.round(_score(), 9), "share", "category"))["category"]
+    predicted = contenders.groupBy("product_id").agg(best.alias("predicted_category"))
     return products.select("product_id", "known_category").join(predicted, "product_id", "left")
 
 
-def _keyed(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.withColumn("key", F.struct(*keys))
+def _lookup_by(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    rows, table = (side.withColumn("key", F.struct(*keys)) for side in (rows, table))
+    return lookup(rows, table.drop(*keys), "key", how).drop("key")
+
+
+def _contenders(products: DataFrame, classes: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each product with every category that may reach its score ``to_beat``.
+
+    A product searches its seller's range and, under a null seller, the whole market. The market
+    underrates only categories of that range, so the higher of two scores is the true one. Each
+    cell inherits the categories that are left in the wider cell around it.
+    """
+
+    def cell(width: float) -> Column:
+        corner = F.array(*(F.floor(F.col(feature) / width) for feature in FEATURES))
+        return F.struct("fold", "seller_id", corner.alias("corner"))
+
+    sellers = F.array_distinct(F.array("seller_id", F.lit(None)))
+    searches = materialize(products.withColumn("seller_id", F.explode(sellers)))
+    sold = _lookup_by(ranges, classes, ["fold", "category"])
+    wider = F.struct("fold", "seller_id")
+    left = sold.unionByName(classes, allowMissingColumns=True)
+    left = left.withColumn("cell", wider).drop("fold", "seller_id")
+
+    extents = [F.min(feature).alias(f"{feature}_low") for feature in FEATURES]
+    extents += [F.max(feature).alias(f"{feature}_high") for feature in FEATURES]
+    for width in _SEARCH_CELLS:
+        cells = searches.groupBy(wider.alias("wider"), cell(width).alias("cell"))
+        cells = cells.agg(F.min("to_beat").alias("to_beat"), *extents)
+        left = (
+            lookup(cells, left.withColumnRenamed("cell", "wider"), "wider", "inner")
+            .withColumns({feature: _likeliest_in_cell(feature) for feature in FEATURES})
+            .where(_score() >= F.col("to_beat") - _SLACK)
+            .select(left.columns)
+        )
+        wider = cell(width)
+    return lookup(searches.withColumn("cell", wider), left, "cell", "inner")
+
+
+def _likeliest_in_cell(feature: str) -> Column:
+    """The value nearest to the class's mean. A cell's products all have the feature, or none."""
+    low, high, mean = (F.col(f"{feature}_{part}") for part in ("low", "high", "mean"))
+    return F.when(mean > high, high).when(mean > low, mean).otherwise(low)
 
 
 def _nominees(products: DataFrame) -> DataFrame:
@@ -136,6 +182,11 @@ def _learn_seller_ranges(known: DataFrame) -> DataFrame:
     return _from_other_folds(sold, ["seller_id", "category"], seller_products=F.count("*"))
 
 
+def _score() -> Column:
+    prior = F.zeroifnull("seller_products") + _MARKET_WEIGHT * F.col("share")
+    return sum(map(_log_likelihood, FEATURES), F.log(prior))
+
+
 def _log_likelihood(feature: str) -> Column:
     """0 if the product lacks the feature; as for three deviations off if only the class does."""
     value, mean, variance = (F.col(feature + part) for part in ("", "_mean", "_variance"))

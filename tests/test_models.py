@@ -289,3 +289,39 @@ def test_any_of_a_thousand_categories_can_win(spark, tmp_path):
     products = [(f"p{i}", f"c{i % 1000}", *measures(i % 1000)) for i in range(6000)]
     known = frame(categories.category_imputation(spark, write_exports(tmp_path, products=products)))
     assert (known.known_category == known.predicted_category).mean() > 0.98
+
+
+def best_of_all_categories(spark, data_dir):
+    """Each product's category by plain naive Bayes, which scores every one."""
+    market = Marketplace(spark, data_dir)
+    products = frame(categories._in_folds(categories._product_features(market)))
+    features, best = list(categories.FEATURES), {}
+    for fold, asked in products.groupby("fold"):
+        known = products[(products.fold != fold) & products.known_category.notna()]
+        values, ranks = asked[features].to_numpy(float), []
+        for name, members in known.groupby("known_category"):
+            seen, share = members[features], len(members) / len(known)
+            variance = ((((seen - seen.mean()) ** 2).sum() + 0.5) / (seen.count() + 2)).to_numpy()
+            fits = -np.log(variance) / 2 - (values - seen.mean().to_numpy()) ** 2 / (2 * variance)
+            fits = np.where(np.isnan(values), 0, np.nan_to_num(fits, nan=-4.5))
+            sold = Counter(members.seller_id.dropna())
+            priors = np.log([sold[seller] + 10 * share for seller in asked.seller_id])
+            ranks.append([(score, share, name) for score in (priors + fits.sum(axis=1)).round(9)])
+        best |= {product: max(row)[2] for product, row in zip(asked.product_id, zip(*ranks))}
+    return best
+
+
+def test_a_rare_category_wins_among_commoner_ones_that_share_all_its_cues(spark, tmp_path, spread):
+    sizes = [(f"common{i}", size) for i in range(7) for size in (5, 100, 100, 2000) * 20]
+    sizes += [("rare", 100)] * 15 + [(None, 100)]
+    products = [(f"p{i}", name, *[size] * 7) for i, (name, size) in enumerate(sizes)]
+    data_dir = write_exports(tmp_path, products=products)
+    predicted = {row[0]: row[2] for row in rows_of(categories.category_imputation(spark, data_dir))}
+    assert predicted[products[-1][0]] == "rare"
+    assert predicted == best_of_all_categories(spark, data_dir)
+
+
+def test_suggested_categories_equal_brute_force(spark, large_dir):
+    suggested = frame(categories.category_imputation(spark, large_dir))
+    expected = suggested.product_id.map(best_of_all_categories(spark, large_dir))
+    assert (suggested.predicted_category != expected).sum() == 0
