@@ -17,11 +17,9 @@ from parcelake.operators.joins import lookup
 from parcelake.scratch import discard, scratch_scope
 
 _BLANKS = " \t\x0b\x0c\r"
-_UTF16_BYTES = 2
 _UTF32_BYTES = 4
 _THROWS_PER_SLOT = 4
 _VALUE_BITS = 40
-_REPETITION_PROBES = 4
 
 
 @dataclass(frozen=True)
@@ -130,34 +128,27 @@ def _bands(lines: DataFrame, matching: LineMatching) -> DataFrame:
     One hash throws a shingle into one slot of the signature, which keeps its minimum. A short line
     is thrown several times, so that few slots stay empty, and earlier throws win (Dahlgaard et
     al., "Fast Similarity Sketching", 2017). Every shingle is hashed, but only the lowest values,
-    a few for each slot, compete; in a repetitive line, which has fewer values than its length
-    suggests, all do. The lines are already partitioned by their hash, so the shingles live only
-    inside one generated loop and are never shuffled. Here, unlike in the verification, a character
-    outside the Basic Multilingual Plane counts as two, which halves the bytes to hash.
+    a few for each slot, compete. The throws follow the number of distinct shingles, so equal sets
+    get equal signatures however long their lines are. The lines are already partitioned by their
+    hash, so the shingles are never shuffled.
     """
-    line, wide = F.col("line"), F.col("wide")
-    chars = F.length(wide) / _UTF16_BYTES
-    shingles = F.greatest(chars - matching.shingle_chars + 1, F.lit(1))
-    shingle_bytes = (matching.shingle_chars * (F.octet_length(line) / chars)).cast("int")
-    throws = F.greatest(
-        _THROWS_PER_SLOT * matching.bands * matching.rows / shingles,
-        _is_repetitive(line.cast("binary"), shingle_bytes).cast("double"),
-    )
+    throws = _THROWS_PER_SLOT * matching.bands * matching.rows / F.size("shingles")
 
     def choice(first_bit: int, options: int) -> Column:
         return F.shiftright("hash", first_bit).bitwiseAND(0xFFF) % options
 
-    hashed = F.xxhash64("throw", matching.shingle(wide, _UTF16_BYTES, F.col("start")))
     lot = F.shiftrightunsigned("hash", 64 - _VALUE_BITS)
     thrown = (
-        computed_once(lines, wide=F.encode(line, "UTF-16LE"))
+        lines.withColumn("shingles", matching.shingles(F.col("line")))
+        .withColumn("lowest", F.array_min("shingles"))
         .withColumn("limit", (throws * 2**_VALUE_BITS).cast("long") - 1)
         .withColumn("throw", F.explode(F.sequence(F.lit(0), F.shiftright("limit", _VALUE_BITS))))
-        .withColumn("start", F.explode(matching.starts(wide, _UTF16_BYTES)))
-        .withColumn("hash", _pinned(hashed))
+        # For an inner explode Catalyst would compute the set again, to see whether it is empty.
+        .withColumn("shingle", F.explode_outer("shingles"))
+        .withColumn("hash", _pinned(F.xxhash64("throw", "shingle")))
         .withColumn("value", F.shiftleft("throw", _VALUE_BITS).bitwiseOR(lot))
         # The opening throw always competes, so that no line is left without a bucket.
-        .withColumn("opening", (F.col("start") == 1) & (F.col("throw") == 0))
+        .withColumn("opening", (F.col("shingle") == F.col("lowest")) & (F.col("throw") == 0))
         .where("value <= limit OR opening")
         .withColumns({"band": choice(0, matching.bands), "row": choice(12, matching.rows)})
     )
@@ -183,18 +174,6 @@ def _pinned(number: Column) -> Column:
     return number.bitwiseOR(F.spark_partition_id().bitwiseAND(0))
 
 
-def _is_repetitive(data: Column, width: Column) -> Column:
-    """Whether one of a few evenly spaced runs of ``width`` bytes has occurred earlier."""
-    runs = F.greatest(F.length(data) - width + 1, F.lit(1))
-
-    def recurs(probe: int) -> Column:
-        start = F.ceil(runs * (probe / (_REPETITION_PROBES + 1))).cast("int")
-        earlier, run = F.substring(data, 1, start + width - 2), F.substring(data, start, width)
-        return earlier.cast("string").contains(run.cast("string"))
-
-    return reduce(or_, map(recurs, range(1, _REPETITION_PROBES + 1)))
-
-
 def _rebuilt(documents: DataFrame) -> DataFrame:
     """Cut each text down to its blank lines and those whose numbers are in ``_kept``."""
     lines = F.col("_lines")

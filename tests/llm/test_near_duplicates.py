@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -132,3 +133,22 @@ def test_lines_at_the_threshold_are_found_whatever_their_length(spark):
     del removed[: len(wide)]
     assert sum(removed[: len(texts)]) >= 0.98 * len(texts)
     assert all(removed[len(texts) :])
+
+
+def test_short_and_long_repetitions_of_the_same_shingles_are_found(spark):
+    chance, letters = random.Random(3), "abcdefghijklmnopqrstuvwxyzé語𝄞"
+
+    def repeated(length, *counts):
+        phrase = "".join(chance.choices(letters, k=length))
+        return "\n".join(phrase * count for count in counts)
+
+    def ruled(*widths):
+        cells = ["", *("".join(chance.choices(letters, k=6)) for _ in range(4)), ""]
+        return "\n".join(("-" * width).join(cells) for width in widths)
+
+    # Junk lines, made up for the test.
+    kinds = [(repeated, 30, 2, 20), (repeated, 20, 3, 12), (repeated, 15, 5, 20), (ruled, 8, 300)]
+    texts = [make(*sizes) for make, *sizes in kinds for _ in range(100)]
+    rebuilt = drop_repeated_lines(frame(spark, DOCUMENTS, enumerate(texts))).collect()
+    found = Counter(r.doc_id // 100 for r in rebuilt if r.text == texts[r.doc_id].split("\n")[0])
+    assert [found[kind] for kind in range(len(kinds))] == [100] * len(kinds)
