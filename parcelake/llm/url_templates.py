@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,13 +37,16 @@ class TemplateTree:
     A branch stands out from its siblings if its share of bad pages differs from theirs by
     ``z_score`` standard errors. Those that do not become ``*``, and so does an only child with
     fewer than ``min_pages``. Those that do are merged if their shares round to the same multiple
-    of ``share_step``. Segments below ``max_depth`` become ``**``.
+    of ``share_step``.
+
+    The tree grows to any depth wherever both good and bad labelled pages lie below a node. Other
+    subtrees have nothing to tell apart, and become ``**`` after ``spelled_depth`` levels.
 
     A template's purity is its share of bad pages after adding ``smoothing`` pages of its host's
     share, which is itself pulled towards ``prior``. It is rejected from ``reject_at`` on.
     """
 
-    max_depth: int = 6
+    spelled_depth: int = 6
     min_pages: int = 3
     z_score: float = 3.0
     share_step: float = 0.1
@@ -71,7 +75,7 @@ def judge_urls(
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     ).withColumn("ruling", _longest_rule(rules))
     bad = F.coalesce(F.col("ruling.verdict") == "block", "bad")
-    leaf = F.struct("host", _segments(F.col("path"), tree.max_depth).alias("segments"))
+    leaf = F.struct("host", _segments(F.col("path")).alias("segments"))
     located = store(located.withColumns({"bad": bad, "leaf": leaf}))
     with scratch_scope(pages.sparkSession) as keep:
         templates = keep(store(_with_purity(_grow(located, tree), tree)))
@@ -94,11 +98,10 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*rulings, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _segments(path: Column, max_depth: int) -> Column:
+def _segments(path: Column) -> Column:
     for wildcard, pattern in _VARIABLES.items():
         path = F.regexp_replace(path, pattern, wildcard)
-    segments = F.slice(F.array_remove(F.split(path, "/"), ""), 1, max_depth + 1)
-    return F.transform(segments, lambda name, i: F.when(i < max_depth, name).otherwise("**"))
+    return F.array_remove(F.split(path, "/"), "")
 
 
 def _totals(prefix: str = "") -> list[Column]:
@@ -108,22 +111,54 @@ def _totals(prefix: str = "") -> list[Column]:
 def _grow(pages: DataFrame, tree: TemplateTree) -> DataFrame:
     """Give each distinct ``leaf`` its template, one level at a time, for all hosts at once.
 
-    Merged branches share a node from then on, so their subtrees are merged with them.
+    Merged branches share a node from then on, so their subtrees are merged with them. A leaf is
+    set aside once the ``rest`` of its segments is empty.
     """
     leaves = store(
         pages.groupBy("leaf")
         .agg(F.count("*"), F.count("bad"), F.count_if("bad"), F.lit(""))
         .toDF("leaf", *_COUNTS, "template")
+        .withColumn("rest", F.col("leaf.segments"))
     )
-    for level in range(leaves.agg(F.max(F.size("leaf.segments"))).first()[0] or 0):
-        parent = F.struct("leaf.host", "template").alias("parent")
-        branch = F.struct(parent, F.get("leaf.segments", level).alias("segment"))
-        placed = leaves.withColumn("branch", branch)
+    levels = [leaves]
+    while not (growing := levels[-1].where(F.size("rest") > 0)).isEmpty():
+        if len(levels) > tree.spelled_depth:
+            growing = store(_skip_to_forks(growing, tree))
+        branch = F.struct(_parent().alias("parent"), F.get("rest", 0).alias("segment"))
+        placed = growing.withColumn("branch", branch)
         branches = placed.where("branch.segment IS NOT NULL").groupBy("branch").agg(*_totals())
         named = lookup(placed, _merged_names(branches, tree), "branch")
-        template = F.concat_ws("/", "template", "name").alias("template")
-        leaves = store(named.select("leaf", *_COUNTS, template))
-    return leaves
+        levels.append(store(_descend(named, F.col("name"), F.lit(1))))
+    return reduce(DataFrame.union, levels).where(F.size("rest") == 0).drop("rest")
+
+
+def _parent() -> Column:
+    return F.struct("leaf.host", "template")
+
+
+def _descend(leaves: DataFrame, names: Column, segments: Column) -> DataFrame:
+    """Add ``names`` to each template, in place of so many ``segments`` of its ``rest``."""
+    template = F.concat_ws("/", "template", names).alias("template")
+    rest = F.slice("rest", segments + 1, F.size("rest")).alias("rest")
+    return leaves.select("leaf", *_COUNTS, template, rest)
+
+
+def _skip_to_forks(leaves: DataFrame, tree: TemplateTree) -> DataFrame:
+    """End pure subtrees with ``**``; in the others, pass the segments that all leaves share.
+
+    These are only children, and taking them together spares a long path one pass for each.
+    """
+    placed = leaves.withColumn("parent", _parent())
+    first, last = F.min("rest").alias("first"), F.max("rest").alias("last")
+    mixed = placed.groupBy("parent").agg(first, last, *_totals())
+    mixed = mixed.where("bad > 0 AND bad < labelled")
+    agreeing = F.zip_with("first", "last", lambda one, other: one.eqNullSafe(other))
+    shared = F.array_position(F.array_append(agreeing, False), False).cast("int") - 1
+    constants = F.when(F.col("pages") >= tree.min_pages, F.slice("first", 1, shared))
+    stem = constants.otherwise(F.array_repeat(F.lit("*"), shared)).alias("stem")
+    stemmed = lookup(placed, mixed.select("parent", stem), "parent")
+    names = F.coalesce("stem", F.array(F.lit("**")))
+    return _descend(stemmed, names, F.size(F.coalesce("stem", "rest")))
 
 
 def _merged_names(branches: DataFrame, tree: TemplateTree) -> DataFrame:

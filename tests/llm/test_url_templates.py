@@ -47,6 +47,23 @@ def test_templates_merge_similar_branches_and_reject_pure_ones(spark, spread, sc
     assert max(row.purity for row in judged) == (60 + 2 * 0.5) / (60 + 2)
 
 
+def test_branches_are_told_apart_at_any_depth(spark, scalable_plans):
+    stems = {"a": "/a/b/c/d/e/f", "b": "/x" * 2000}
+    sections = {"spam": True, "news": False, "more/on/this/ads": True, "more/on/this/blog": False}
+    cases = [
+        (f"{host}{stem}/{name}/{i}", bad, f"{stem}/{name}/**", "block" if bad else "allow")
+        for host, stem in stems.items()
+        for name, bad in sections.items()
+        for i in range(20)
+    ]
+    cases += [("c" + "/y" * 2000, bad, "/*" * 2000, "allow") for bad in (True, False)]
+    rows = [(i, f"http://{url}", bad) for i, (url, bad, *_) in enumerate(cases)]
+    judged = sorted(judge_urls(frame(spark, LABELLED, rows)).collect())
+    assert sum(row.verdict != case[3] for row, case in zip(judged, cases, strict=True)) == 0
+    # Half of the pages under "more" are bad, as among all, so that branch does not stand out.
+    assert [row.template for row in judged] == [case[2].replace("more", "*") for case in cases]
+
+
 def test_spam_hosts_of_the_corpus_are_blocked_without_a_rule(spark, large_dir):
     judged = queries.url_verdicts(spark, large_dir).where("rule IS NULL").collect()
     spam, other = ([r.verdict for r in judged if ("-" in r.host) == s] for s in (True, False))
