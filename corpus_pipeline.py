@@ -47,8 +47,11 @@ def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of the documents' tokens its place in a sequence of 2048."""
-    return queries.plan_sequences(docs)
+    """Give every piece of the documents' tokens its place in a sequence of 2048.
+
+    The pieces carry their token ``ids``, so ``assemble_sequences`` needs no other table.
+    """
+    return queries.pack_tokens(docs)
 
 
 STAGES = [

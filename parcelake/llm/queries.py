@@ -18,7 +18,7 @@ from parcelake.llm.nbsvm import fit_classifier
 from parcelake.llm.packing import pack_pieces
 from parcelake.llm.ppm import score_documents
 from parcelake.llm.pseudonyms import pseudonymize
-from parcelake.llm.tables import read_table
+from parcelake.llm.tables import read_table, store
 from parcelake.llm.text import in_fold
 from parcelake.llm.tokenizing import cut_documents
 from parcelake.llm.url_templates import Rule, judge_urls
@@ -134,10 +134,25 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+def _token_pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return cut_documents(documents, tokenizer_file, END_OF_DOCUMENT_ID, SEQUENCE_LENGTH)
+
+
+def pack_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of the documents goes, with its token ``ids``.
+
+    The ids are joined to the finished plan, which spares them the shuffles of packing.
+    """
+    pieces = _token_pieces(documents, tokenizer_dir)
+    pieces = store(pieces.withColumn("piece", F.monotonically_increasing_id()))
+    places = pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
+    return pieces.join(places.select("piece", "sequence_id", "offset"), "piece").drop("piece")
+
+
 def plan_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents goes, with a checksum in place of its ids."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_documents(documents, tokenizer_file, END_OF_DOCUMENT_ID, SEQUENCE_LENGTH)
+    pieces = _token_pieces(documents, tokenizer_dir)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack_pieces(
         pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_LENGTH

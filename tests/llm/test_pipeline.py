@@ -1,9 +1,15 @@
+import os
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from parcelake.llm import queries
+from parcelake.llm.packing import assemble_sequences
+from parcelake.llm.tokenizing import ID_TYPE
 from tests.llm.corpus import DOCUMENTS, PAGES, edited, frame, prose
 
 TABLES = {
@@ -54,6 +60,23 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
     assert {piece.doc_id for piece in pieces} == set(left)
 
 
+def test_the_result_alone_gives_the_sequences_of_the_rewritten_texts(spark, tmp_path, monkeypatch):
+    stages = [stage for stage in corpus_pipeline.STAGES if stage[0] in ("line_dedup", "packing")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    kept = [prose(0, 40), prose(1, 50), prose(2, 1500)]
+    documents = enumerate([kept[0], f"{kept[0]}\n{kept[1]}", kept[2]])
+    packed = corpus_pipeline.run(spark, write_tables(tmp_path, documents=documents))
+
+    assembled = assemble_sequences(packed, queries.SEQUENCE_LENGTH, pad_id=0).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE).tolist() for row in assembled}
+    tokens = [[] for _ in kept]
+    for piece in packed.orderBy("start").collect():
+        tokens[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
+    file = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
+    encoded = Tokenizer.from_file(file).encode_batch(kept, add_special_tokens=False)
+    assert tokens == [[*text.ids, queries.END_OF_DOCUMENT_ID] for text in encoded]
+
+
 @pytest.mark.parametrize(
     "job",
     [
