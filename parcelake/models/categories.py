@@ -4,10 +4,11 @@ The classifier is Gaussian naive Bayes, which skips a missing measure instead of
 the seller's other products as its prior. It consists of sums, so one pass trains a model for each
 fold of the products from all other folds, and no product is judged by its own category.
 
-Each product gets the best of all categories without being scored against each. Its cues, such as
-its seller and the cells that its measures fall into, nominate the categories that are most common
-under them. The best nominee only sets the score to beat: a category is ruled out for a cell of
-similar products if its upper bound there stays below that score, and all the others are scored.
+Each product gets the best of all categories. A model of a few hundred is sent to the products,
+which are scored where they lie. A larger one is searched: a product's cues, such as its seller and
+the cells that its measures fall into, nominate the categories that are most common under them. The
+best nominee only sets the score to beat: a category is ruled out for a cell of similar products if
+its upper bound there stays below that score, and all the others are scored.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,7 +24,8 @@ from parcelake.sources.datasets import PRODUCT_MEASURES
 FEATURES = (*PRODUCT_MEASURES, "price")
 FOLDS = 5
 
-# These two decide how the work is done, not what is found. Each width divides the one before it.
+# These three decide how the work is done, not what is found. Each width divides the one before it.
+BROADCAST_CATEGORIES = 500
 NOMINEES_PER_CUE = 5
 _SEARCH_CELLS = (4.0, 2.0, 1.0)
 
@@ -49,11 +51,8 @@ def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     known = products.where("known_category IS NOT NULL")
     classes = materialize(_learn_classes(known))
     ranges = materialize(_learn_seller_ranges(known))
-    nominated = _nominees(products).join(products, "product_id")
-    nominated = _lookup_by(nominated, classes, ["fold", "category"])
-    nominated = _lookup_by(nominated, ranges, ["fold", "category", "seller_id"], "left")
-    to_beat = nominated.groupBy("product_id").agg(F.max(_score()).alias("to_beat"))
-    contenders = _contenders(products.join(to_beat, "product_id"), classes, ranges)
+    small = classes.count() <= BROADCAST_CATEGORIES * (FOLDS + 1)
+    contenders = (_score_in_place if small else _search)(products, classes, ranges)
     best = F.max(F.struct(F.round(_score(), 9), "share", "category"))["category"]
     predicted = contenders.groupBy("product_id").agg(best.alias("predicted_category"))
     return products.select("product_id", "known_category").join(predicted, "product_id", "left")
@@ -64,6 +63,36 @@ def _lookup_by(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "i
     return lookup(rows, table.drop(*keys), "key", how).drop("key")
 
 
+def _with_score_to_beat(products: DataFrame, candidates: DataFrame) -> DataFrame:
+    to_beat = candidates.groupBy("product_id").agg(F.max(_score()).alias("to_beat"))
+    return products.join(to_beat, "product_id")
+
+
+def _score_in_place(products: DataFrame, classes: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each product with the categories that tie for its best score, out of all there are.
+
+    Scoring twice is cheaper than sorting or shuffling a row for every product and category. The
+    market underrates only the categories of the seller's range, which are scored apart as well.
+    """
+    model = F.broadcast(classes)
+
+    def candidates(rows: DataFrame) -> DataFrame:
+        sold = _lookup_by(rows.where("seller_id IS NOT NULL"), ranges, ["fold", "seller_id"])
+        sold = sold.join(model, ["fold", "category"])
+        return sold.unionByName(rows.join(model, "fold"), allowMissingColumns=True)
+
+    rated = materialize(_with_score_to_beat(products, candidates(products)))
+    return candidates(rated).where(_score() >= F.col("to_beat") - _SLACK)
+
+
+def _search(products: DataFrame, classes: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The wide rows of ``classes`` are joined last, so that no nominee is shuffled with one."""
+    nominated = _nominees(products).join(products, "product_id")
+    nominated = _lookup_by(nominated, ranges, ["fold", "category", "seller_id"], "left")
+    nominated = _lookup_by(nominated, classes, ["fold", "category"])
+    return _contenders(_with_score_to_beat(products, nominated), classes, ranges)
+
+
 def _contenders(products: DataFrame, classes: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each product with every category that may reach its score ``to_beat``.
 

@@ -2,13 +2,16 @@
 
 import math
 import re
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from parcelake.sources.datasets import EXPORTS, INBOX_LINES, ORDER_UPDATES
@@ -156,6 +159,32 @@ def rows_scanned(rows):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def shuffled_by(spark, job):
+    """The ``rows`` and uncompressed ``bytes`` shuffled for the result of ``job`` and on the way."""
+    total, write = Counter(), DataFrameWriter.parquet
+
+    def add(node):
+        if node.nodeName() == "Exchange":
+            total["rows"] += node.metrics().apply("shuffleRecordsWritten").value()
+            total["bytes"] += node.metrics().apply("dataSize").value()
+        for child in range(node.children().size()):
+            add(node.children().apply(child))
+
+    def measure(rows):
+        plan = rows._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        add(plan)
+
+    def measured_write(writer, path):
+        measure(writer._df)
+        write(writer, path)
+
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, fixed), patch.object(DataFrameWriter, "parquet", measured_write):
+        measure(job())
+    return total
+
+
 def least_distance_sum(points):
     """The least sum of distances to the points, by searching an ever finer grid."""
     points = np.array(points, dtype=float)
