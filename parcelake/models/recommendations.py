@@ -4,11 +4,14 @@ A product scores its number of buyers, raised by how much more of its category t
 bought than the market does. Within a category the order is thus the same for everyone, so the best
 ten that a buyer lacks are among the first ten plus as many as they own: of one of their
 categories, or of the whole market. No other product needs to be looked at.
+
+Most buyers own little, so the fronts of the shelves are sent to them and their candidates are never
+shuffled. The few who own much are spread over the tasks, and meet the shelves in joins.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelake.marketplace import BUYER, Marketplace
@@ -25,6 +28,10 @@ MARKET_WEIGHT = 10
 # The shelf that holds all products. No category has this name.
 _WHOLE_MARKET = ""
 
+# These two decide how the work is done, not what is found.
+FEW_PURCHASES = 100
+_BROADCAST_PLACES = 200_000
+
 # A buyer who owns very much looks far down the shelves, this many places per task and row.
 _PLACES_PER_ROW = 1000
 
@@ -45,25 +52,61 @@ def product_recommendations(
 
 def recommend(owned: DataFrame, top: int) -> DataFrame:
     """``owned`` holds distinct rows of buyer, ``product_id`` and ``category_name``."""
-    shelved = owned.withColumn("shelf", F.explode(F.array("category_name", F.lit(_WHOLE_MARKET))))
-    tastes = shelved.groupBy(BUYER, "shelf").agg(F.count("*").alias("owns"))
-    on_market = F.col("shelf") == _WHOLE_MARKET
-    # On the market's shelf a purchase rules out its whole category, whose own shelf offers it.
-    offer = F.when(on_market, F.col("category_name")).otherwise(F.col("product_id")).alias("offer")
-    ruled_out = shelved.select(BUYER, "shelf", offer).distinct()
+    shelves = materialize(_shelves(_shelved(owned)))
+    purchases = owned.groupBy(BUYER).count()
+    collectors = materialize(purchases.where(F.col("count") > FEW_PURCHASES).select(BUYER))
 
     market_share = F.col("shelf_buyers") / max(owned.count(), 1)
-    favour = F.when(on_market, 0).otherwise(F.col("owns") / market_share)
+    favour = F.when(F.col("shelf") == _WHOLE_MARKET, 0).otherwise(F.col("owns") / market_share)
     score = (F.col("buyers") * (MARKET_WEIGHT + favour)).alias("score")
     best_first = Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id")
-    # Spark underrates the exploded places, and would broadcast them if this join were inner.
-    return (
-        lookup(_places_to_look(tastes, top), _shelves(shelved), "place")
-        .select(BUYER, "shelf", offer, "product_id", score)
-        .join(ruled_out, ruled_out.columns, "left_anti")
-        .select(BUYER, F.row_number().over(best_first).alias("position"), "product_id")
-        .where((F.col("position") <= top) & F.isnotnull("product_id"))
+
+    def best(candidates: DataFrame) -> DataFrame:
+        return (
+            candidates.select(BUYER, "product_id", score)
+            .select(BUYER, F.row_number().over(best_first).alias("position"), "product_id")
+            .where((F.col("position") <= top) & F.isnotnull("product_id"))
+        )
+
+    near = _candidates_in_front(lookup(owned, collectors, BUYER, "left_anti"), shelves, top)
+    far = _candidates_far_down(lookup(owned, collectors, BUYER, "left_semi"), shelves, top)
+    return best(near).union(best(far))
+
+
+def _shelved(owned: DataFrame) -> DataFrame:
+    return owned.withColumn("shelf", F.explode(F.array("category_name", F.lit(_WHOLE_MARKET))))
+
+
+def _offer() -> Column:
+    """On the market's shelf a purchase rules out its whole category, whose own shelf offers it."""
+    on_market = F.col("shelf") == _WHOLE_MARKET
+    return F.when(on_market, F.col("category_name")).otherwise(F.col("product_id"))
+
+
+def _candidates_in_front(owned: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
+    """For buyers of at most ``FEW_PURCHASES`` products, each of whom stays in one task."""
+    fronts = materialize(shelves.where(F.col("place.rank") <= FEW_PURCHASES + top))
+    if fronts.count() <= _BROADCAST_PLACES:
+        fronts = F.broadcast(fronts)
+    places = (
+        _shelved(owned.repartition(fixed_partitions(owned.sparkSession), BUYER))
+        .groupBy(BUYER, "shelf")
+        .agg(F.count("*").alias("owns"), F.collect_set(_offer()).alias("ruled_out"))
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("owns") + top)))
+        .withColumn("place", F.struct("shelf", "rank"))
     )
+    # Spark underrates the exploded places, and would broadcast them if this join were inner.
+    ruled_out = F.array_contains("ruled_out", _offer()).eqNullSafe(True)
+    return lookup(places, fronts, "place").where(~ruled_out)
+
+
+def _candidates_far_down(owned: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
+    """For buyers of any number of products."""
+    shelved = _shelved(owned)
+    tastes = shelved.groupBy(BUYER, "shelf").agg(F.count("*").alias("owns"))
+    ruled_out = shelved.select(BUYER, "shelf", _offer().alias("offer")).distinct()
+    seen = lookup(_places_to_look(tastes, top), shelves, "place").withColumn("offer", _offer())
+    return seen.join(ruled_out, ruled_out.columns, "left_anti")
 
 
 def _shelves(shelved: DataFrame) -> DataFrame:
