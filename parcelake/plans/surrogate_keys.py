@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelake.lakehouse import Lakehouse
-from parcelake.marketplace import Marketplace
 from parcelake.operators.joins import lookup
 from parcelake.operators.ordered import scan_in_order
+from parcelake.scratch import materialize, scratch_scope
 from parcelake.session import side_by_side
-from parcelake.sources.datasets import CUSTOMERS, ORDER_ITEMS, PRODUCTS, SELLERS, Dataset
+from parcelake.sources.datasets import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, Dataset
 from parcelake.sources.deliveries import ParquetDelivery, PriorDelivery
 from parcelake.sources.keyed_table import KeyedTable
 
@@ -33,17 +33,24 @@ class KeyedDimension:
         members = exports.read(self.dataset).where(F.isnotnull(self.id))
         attributes, held = F.struct(*self.dataset.columns), self.table.read()
         highest = held.agg(F.max(self.key)).first()[0]
-        known = held.select(self.id, self.key, attributes.alias("before"))
-        matched = members.distinct().join(known, self.id, "left")
-
-        new = matched.where(F.isnull(self.key)).select(*members.columns, F.lit(1).alias("members"))
-        numbered = scan_in_order(new, [], [self.id], sums=["members"])
-        rows = numbered.withColumn(self.key, F.col("running_members") + (highest or UNKNOWN_MEMBER))
-        if highest is None:
-            others = self.table.spark.range(UNKNOWN_MEMBER, UNKNOWN_MEMBER + 1, 1, 1).toDF(self.key)
-        else:
-            others = matched.where(attributes != F.col("before"))
-        self.table.commit(self.table.next_commit(), rows.unionByName(others, True))
+        with scratch_scope(self.table.spark):
+            if highest is None:
+                new = members.distinct()
+                unknown = self.table.spark.range(UNKNOWN_MEMBER, UNKNOWN_MEMBER + 1, 1, 1)
+                others = unknown.toDF(self.key)
+            else:
+                known = held.select(self.id, self.key, attributes.alias("before"))
+                matched = lookup(members, known, self.id)
+                differing = matched.where(~F.equal_null(attributes, "before"))
+                changes = materialize(differing.drop("before").distinct())
+                new, others = changes.where(F.isnull(self.key)), changes.dropna(subset=self.key)
+            rows = self._numbered(new, highest or UNKNOWN_MEMBER)
+            self.table.commit(self.table.next_commit(), rows.unionByName(others, True))
+
+    def _numbered(self, new: DataFrame, highest: int) -> DataFrame:
+        counted = new.select(*self.dataset.columns, F.lit(1).alias("members"))
+        numbered = scan_in_order(counted, [], [self.id], sums=["members"])
+        return numbered.withColumn(self.key, F.col("running_members") + highest)
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Add the key of each row's id, or that of the unknown member."""
@@ -51,6 +58,18 @@ class KeyedDimension:
         return lookup(rows, keys, self.id).fillna({self.key: UNKNOWN_MEMBER})
 
 
+def _keyed_once(rows: DataFrame, *dimensions: KeyedDimension) -> DataFrame:
+    """The distinct ``rows``, with a key in place of each dimension's id.
+
+    An id is dropped as soon as it has its key, so every shuffle is narrower than the one before.
+    Ids that lead nowhere share a key, and stay until the repeats are gone.
+    """
+    for dimension in dimensions:
+        unresolved = F.when(F.col(dimension.key) == UNKNOWN_MEMBER, F.col(dimension.id))
+        rows = dimension.resolve(rows).withColumn(dimension.id, unresolved)
+    return rows.distinct().drop(*(dimension.id for dimension in dimensions))
+
+
 def star_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key the dimensions by the prior and then the current exports, and store the keyed line fact.
 
@@ -64,12 +83,12 @@ def star_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         dimension.load(ParquetDelivery(spark, data_dir))
         return dimension
 
-    dimensions = side_by_side(spark, loaded, (CUSTOMERS, PRODUCTS, SELLERS))
-    market, amounts = Marketplace(spark, data_dir), ("price", "freight_value")
-    lines = market.lines("product_id", "seller_id", *amounts)
-    lines = lookup(lines, market.orders("customer_id"), "order_id")
-    for dimension in dimensions:
-        lines = dimension.resolve(lines)
-    keys = (dimension.key for dimension in dimensions)
+    customers, products, sellers = side_by_side(spark, loaded, (CUSTOMERS, PRODUCTS, SELLERS))
+    exports, amounts = ParquetDelivery(spark, data_dir), ("price", "freight_value")
+    orders = _keyed_once(exports.read(ORDERS).select(*ORDERS.key, "customer_id"), customers)
+    lines = exports.read(ORDER_ITEMS).select(*ORDER_ITEMS.key, "product_id", "seller_id", *amounts)
+    lines = lookup(_keyed_once(lines, sellers, products), orders, "order_id")
+    lines = lines.fillna({customers.key: UNKNOWN_MEMBER})
+    keys = (customers.key, products.key, sellers.key)
     gold.replace("keyed_fact_items", lines.select(*ORDER_ITEMS.key, *keys, *amounts))
     return gold.read("keyed_fact_items")
