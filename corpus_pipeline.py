@@ -18,9 +18,12 @@ from parcelake.scratch import discard, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    They are scored here and now, in small batches, whatever the settings of a later write.
+    """
     scored = queries.with_quality_scores(_boxed(docs), read_table(spark, sf_dir, "labels"))
-    return _unboxed(scored.where("predicted = 1"), docs)
+    return store(_unboxed(scored.where("predicted = 1"), docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,17 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     ends = np.cumsum(lengths + _ROW_OVERHEAD_BYTES)
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
-    return (slice(low, high) for low, high in pairwise([0, *cuts.tolist(), len(texts)]))
+    yield from (slice(low, high) for low, high in pairwise([0, *cuts.tolist(), len(texts)]))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, from Arrow's allocator and the one that NumPy uses.
+
+    Workers outlive their tasks, and would otherwise hold the peak of each allocator for good.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array, before: bytes = b"", after: bytes = b"") -> Ragged:

@@ -10,11 +10,12 @@ from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelake.llm import arrays
-from parcelake.llm.tables import store
+from parcelake.llm.tables import frugal, store
 from parcelake.operators.joins import lookup
 from parcelake.scratch import scratch_scope
 
@@ -94,12 +95,9 @@ def fit_classifier(
         shared = documents.sparkSession.sparkContext.broadcast(ratios)
 
         def solve(shard: pa.Table) -> pa.Table:
-            shard = shard.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
-            features = shard["features"].combine_chunks()
-            bounds = arrays.bounds_of(features.value_lengths().to_numpy())
-            signs = 2.0 * shard["label"].to_numpy() - 1
-            rows = np.split(features.flatten().to_numpy().astype(np.intp), bounds[1:-1])
-            weights = dual_coordinate_descent(rows, signs, shared.value, training)
+            arrays.release_memory()
+            weights = dual_coordinate_descent(*_in_order(shard), shared.value, training)
+            arrays.release_memory()
             # The last entry counts the rows, by which the shards' weights are averaged.
             weighted = np.append(weights, 1.0) * len(shard)
             used = np.flatnonzero(weighted)
@@ -165,6 +163,13 @@ def dual_coordinate_descent(
     return np.append(weights, bias)
 
 
+def _in_order(shard: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The rows and their signs in a repeatable order. The rows are views, not copies."""
+    order = pc.sort_indices(shard, [("doc_id", "ascending"), ("text_hash", "ascending")]).to_numpy()
+    rows = [row.values.to_numpy() for row in shard["features"]]
+    return [rows[i] for i in order], 2.0 * shard["label"].to_numpy()[order] - 1
+
+
 def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
@@ -187,7 +192,8 @@ def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
 
 def _summed_vector(entries: DataFrame, length: int) -> np.ndarray:
     """Add up the ``value`` of each ``feature`` below ``length``, which bounds what is collected."""
-    totals = entries.groupBy("feature").agg(F.sum("value").alias("value")).toArrow()
+    with frugal(entries.sparkSession):
+        totals = entries.groupBy("feature").agg(F.sum("value").alias("value")).toArrow()
     vector = np.zeros(length)
     vector[totals["feature"].to_numpy()] = totals["value"].to_numpy()
     return vector

@@ -1,6 +1,7 @@
 """Packing pieces of documents into training sequences with little padding."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from parcelake.llm.tokenizing import ID_TYPE
 from parcelake.operators.ordered import scan_in_order
 
 _MAX_SIZES = 256
-_SLOTS = "_size long, _first_rank long, _last_rank long, _copies long, _first_sequence long"
+_SLOTS = ("_size", "_first_rank", "_last_rank", "_copies", "_first_sequence")
 
 
 def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
@@ -31,7 +32,9 @@ def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
     histogram = dict(sized.groupBy("_size").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {max_length}.")
-    slots = pieces.sparkSession.createDataFrame(_slots(histogram, capacity), _SLOTS)
+    # A list of rows would start a second pool of Python workers on the executors; Arrow needs none.
+    plan = np.array(list(_slots(histogram, capacity)), np.int64).reshape(-1, len(_SLOTS))
+    slots = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_SLOTS, plan.T))))
 
     rank = F.col("running__pieces")
     ranked = scan_in_order(sized, ["_size"], ["doc_id", "start"], sums=["_pieces"])

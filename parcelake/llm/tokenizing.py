@@ -39,6 +39,8 @@ def cut_documents(
                 ids, bounds = encoder.encode(batch["text"][block])
                 ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 yield _pieces(batch["doc_id"][block], ids, bounds, max_length)
+        del encoder
+        arrays.release_memory()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, ids binary"
