@@ -3,6 +3,7 @@
 Everything runs in Spark's own functions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -21,6 +22,9 @@ _UTF32_BYTES = 4
 _THROWS_PER_SLOT = 4
 _VALUE_BITS = 40
 
+# About one slot in 55 stays empty by chance. Far more show that a line repeats its shingles.
+_SLOTS_PER_GAP = 15
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -34,12 +38,12 @@ class LineMatching:
     bands: int = 12
     rows: int = 5
 
-    def shingles(self, line: Column) -> Column:
-        """The distinct shingles, as 64-bit hashes. A shorter line is its own only shingle."""
+    def shingles(self, line: Column, digest: Callable[[Column], Column] = F.xxhash64) -> Column:
+        """The distinct shingles, by default as 64-bit hashes. A shorter line is one shingle."""
 
         def hashes(wide: Column) -> Column:
             starts = self.starts(wide, _UTF32_BYTES)
-            return F.transform(starts, lambda at: F.xxhash64(self.shingle(wide, _UTF32_BYTES, at)))
+            return F.transform(starts, lambda at: digest(self.shingle(wide, _UTF32_BYTES, at)))
 
         return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
 
@@ -84,24 +88,25 @@ def _small_tasks(spark: SparkSession) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(finer),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
         "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+        "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+        # Buckets hardly repeat, so a dictionary of them would be built only to be dropped.
+        "parquet.enable.dictionary": "false",
     }
 
 
 def _surviving_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    place = F.struct("doc_id", "line_no").alias("id")
-    bands = store(_bands(_distinct_lines(texts), matching), _small_tasks(texts.sparkSession))
-    firsts = store(bands.where("opening").select("doc_id", "line_no"))
-    members = shared_buckets(bands.drop("opening"))
-    discard(bands)
-
-    wanted = members.select("doc_id", "line_no").distinct().groupBy("doc_id")
-    wanted = store(wanted.agg(F.collect_list("line_no").alias("line_nos")))
-    lines = (
-        lookup(texts, broadcast_if_small(wanted), "doc_id", "inner")
-        .select("doc_id", "line_nos", F.split("text", "\n").alias("lines"))
-        .withColumn("line_no", F.explode("line_nos"))
-        .select(place, _trimmed(F.get("lines", "line_no")).alias("text"))
-    )
+    place, small_tasks = F.struct("doc_id", "line_no").alias("id"), _small_tasks(texts.sparkSession)
+    signed = store(_signed_by_length(_distinct_lines(_lines(texts)), matching), small_tasks)
+    repetitive = _distinct_lines(_lines_at(texts, signed.where("sparse")))
+    signed_again = store(_signed_by_set(repetitive, matching), small_tasks)
+    signatures = signed.where("NOT sparse").union(signed_again)
+    buckets = F.array(*(f"bucket_{band}" for band in range(matching.bands)))
+    bands = signatures.select("doc_id", "line_no", F.explode(buckets).alias("bucket"))
+    members = shared_buckets(bands.where("bucket IS NOT NULL"))
+    firsts = store(signed.select("doc_id", "line_no"))
+    discard(signed, signed_again)
+
+    lines = _lines_at(texts, members).select(place, F.col("line").alias("text"))
     repeats = link_members(
         members.select("bucket", "crowd", place),
         store(lines.distinct()),
@@ -110,46 +115,83 @@ def _surviving_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     return firsts.join(repeats.select("id.*"), ["doc_id", "line_no"], "left_anti")
 
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """The first place of each line, found under a 128-bit hash. Copies collapse in their task."""
+def _lines(texts: DataFrame) -> DataFrame:
     return (
         texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(_is_filled(F.col("line")))
         .withColumn("line", _trimmed(F.col("line")))
-        .groupBy(F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
+    )
+
+
+def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    wanted = places.select("doc_id", "line_no").distinct().groupBy("doc_id")
+    wanted = store(wanted.agg(F.collect_list("line_no").alias("line_nos")))
+    return (
+        lookup(texts, broadcast_if_small(wanted), "doc_id", "inner")
+        .select("doc_id", "line_nos", F.split("text", "\n").alias("lines"))
+        .withColumn("line_no", F.explode("line_nos"))
+        .select("doc_id", "line_no", _trimmed(F.get("lines", "line_no")).alias("line"))
+    )
+
+
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """The first place of each line, found under a 128-bit hash. Copies collapse in their task."""
+    return (
+        lines.groupBy(F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
         .agg(F.min(F.struct("doc_id", "line_no", "line")).alias("first"))
         .select("high", "low", "first.*")
     )
 
 
-def _bands(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The ``bucket`` of each line in each band of its MinHash signature; one is its ``opening``.
+def _signed_by_length(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Sign the lines as if none repeated a shingle. That builds no sets and is compiled whole."""
+    wide = F.col("wide")
+    lines = lines.withColumn("wide", F.encode("line", "UTF-32"))
+    return _signatures(
+        lines.withColumn("items", matching.starts(wide, _UTF32_BYTES)),
+        lambda start: F.crc32(matching.shingle(wide, _UTF32_BYTES, start)),
+        matching,
+    )
+
+
+def _signed_by_set(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Sign the distinct shingles, which fill the slots however often a line repeats them."""
+    lines = lines.withColumn("items", matching.shingles(F.col("line"), F.crc32))
+    return _signatures(lines, lambda shingle: shingle, matching)
+
+
+def _signatures(
+    lines: DataFrame, shingle_of: Callable[[Column], Column], matching: LineMatching
+) -> DataFrame:
+    """Each line's ``bucket_<band>`` in every band of the MinHash signature of its ``items``.
 
     One hash throws a shingle into one slot of the signature, which keeps its minimum. A short line
     is thrown several times, so that few slots stay empty, and earlier throws win (Dahlgaard et
     al., "Fast Similarity Sketching", 2017). Every shingle is hashed, but only the lowest values,
-    a few for each slot, compete. The throws follow the number of distinct shingles, so equal sets
-    get equal signatures however long their lines are. The lines are already partitioned by their
-    hash, so the shingles are never shuffled.
+    a few for each slot, compete. The number of items thus decides which slots stay empty, and
+    never what a filled one holds; a signature with too many gaps is ``sparse``. The lines are
+    already partitioned by their hash, so the shingles are never shuffled.
+
+    ``shingle_of`` gives an item's shingle as a 32-bit checksum. That is cheap, and enough to find
+    candidates; they are verified on 64-bit hashes.
     """
-    throws = _THROWS_PER_SLOT * matching.bands * matching.rows / F.size("shingles")
+    slots = matching.bands * matching.rows
+    throws = _THROWS_PER_SLOT * slots / F.size("items")
 
     def choice(first_bit: int, options: int) -> Column:
         return F.shiftright("hash", first_bit).bitwiseAND(0xFFF) % options
 
+    numbered = F.shiftleft("throw", 32).bitwiseOR(shingle_of(F.col("item")))
     lot = F.shiftrightunsigned("hash", 64 - _VALUE_BITS)
     thrown = (
-        lines.withColumn("shingles", matching.shingles(F.col("line")))
-        .withColumn("lowest", F.array_min("shingles"))
-        .withColumn("limit", (throws * 2**_VALUE_BITS).cast("long") - 1)
+        lines.withColumn("limit", _pinned((throws * 2**_VALUE_BITS).cast("long") - 1))
         .withColumn("throw", F.explode(F.sequence(F.lit(0), F.shiftright("limit", _VALUE_BITS))))
-        # For an inner explode Catalyst would compute the set again, to see whether it is empty.
-        .withColumn("shingle", F.explode_outer("shingles"))
-        .withColumn("hash", _pinned(F.xxhash64("throw", "shingle")))
+        # For an inner explode Catalyst would compute the items again, to see whether there are any.
+        .select("*", F.posexplode_outer("items").alias("item_no", "item"))
+        .withColumn("hash", _pinned(F.xxhash64(numbered)))
         .withColumn("value", F.shiftleft("throw", _VALUE_BITS).bitwiseOR(lot))
-        # The opening throw always competes, so that no line is left without a bucket.
-        .withColumn("opening", (F.col("shingle") == F.col("lowest")) & (F.col("throw") == 0))
-        .where("value <= limit OR opening")
+        # The opening throw always competes, so that every line has a signature.
+        .where("value <= limit OR (item_no = 0 AND throw = 0)")
         .withColumns({"band": choice(0, matching.bands), "row": choice(12, matching.rows)})
     )
     # The values of other rows rank behind a row's own, so they fill only a slot that is empty.
@@ -157,16 +199,19 @@ def _bands(lines: DataFrame, matching: LineMatching) -> DataFrame:
         F.min(F.shiftleft(F.col("row").bitwiseXOR(row), 56).bitwiseOR(F.col("value")))
         for row in range(matching.rows)
     ]
-    return (
-        thrown.groupBy("high", "low", "band")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.max("line_no").alias("line_no"),
-            F.bool_or("opening").alias("opening"),
-            F.xxhash64("band", *minima).alias("bucket"),
-        )
-        .select("doc_id", "line_no", "opening", "bucket")
+    place = [F.max(name).alias(name) for name in ("doc_id", "line_no")]
+    bands = thrown.groupBy("high", "low", "band").agg(
+        *place,
+        sum((minimum < 1 << 56).cast("int") for minimum in minima).alias("filled"),
+        F.xxhash64("band", *minima).alias("bucket"),
     )
+    buckets = [
+        F.max(F.when(F.col("band") == band, F.col("bucket"))).alias(f"bucket_{band}")
+        for band in range(matching.bands)
+    ]
+    sparse = (slots - F.sum("filled")) * _SLOTS_PER_GAP > slots
+    signed = bands.groupBy("high", "low").agg(*place, sparse.alias("sparse"), *buckets)
+    return signed.drop("high", "low")
 
 
 def _pinned(number: Column) -> Column:
