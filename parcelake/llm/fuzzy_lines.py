@@ -5,17 +5,24 @@ Everything runs in Spark's own functions.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from parcelake.llm.linking import Similarity, link_members, shared_buckets
+from pyspark.sql.types import IntegralType
+
+from parcelake.llm.linking import (
+    Similarity,
+    crowds_by_sorting,
+    link_members,
+    members_of,
+    with_both_sides,
+)
 from parcelake.llm.tables import broadcast_if_small, computed_once, store
 from parcelake.llm.text import let
 from parcelake.operators.joins import lookup
-from parcelake.scratch import discard, scratch_scope
+from parcelake.scratch import scratch_scope
 
 _BLANKS = " \t\x0b\x0c\r"
 _UTF32_BYTES = 4
@@ -25,6 +32,11 @@ _VALUE_BITS = 40
 # About one slot in 55 stays empty by chance. Far more show that a line repeats its shingles.
 _SLOTS_PER_GAP = 15
 
+# These decide how the work is done, not what is found.
+_PREVIEW_ONE_IN = 256
+_BITMAP_WORDS = 32
+_BITMAP_CROWD = 4
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -66,8 +78,7 @@ def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatch
     """
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     with scratch_scope(documents.sparkSession) as keep:
-        survivors = _surviving_lines(texts, matching).groupBy("doc_id")
-        kept = keep(store(survivors.agg(F.collect_list("line_no").alias("_kept"))))
+        kept = keep(store(_surviving_lines(texts, matching)))
     return _rebuilt(lookup(documents.drop("_kept"), broadcast_if_small(kept), "doc_id"))
 
 
@@ -95,24 +106,99 @@ def _small_tasks(spark: SparkSession) -> dict[str, str]:
 
 
 def _surviving_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    place, small_tasks = F.struct("doc_id", "line_no").alias("id"), _small_tasks(texts.sparkSession)
+    """Each ``doc_id`` with the numbers of the lines that stay as ``_kept``, blank ones aside."""
+    small_tasks = _small_tasks(texts.sparkSession)
     signed = store(_signed_by_length(_distinct_lines(_lines(texts)), matching), small_tasks)
     repetitive = _distinct_lines(_lines_at(texts, signed.where("sparse")))
     signed_again = store(_signed_by_set(repetitive, matching), small_tasks)
     signatures = signed.where("NOT sparse").union(signed_again)
     buckets = F.array(*(f"bucket_{band}" for band in range(matching.bands)))
     bands = signatures.select("doc_id", "line_no", F.explode(buckets).alias("bucket"))
-    members = shared_buckets(bands.where("bucket IS NOT NULL"))
-    firsts = store(signed.select("doc_id", "line_no"))
-    discard(signed, signed_again)
-
-    lines = _lines_at(texts, members).select(place, F.col("line").alias("text"))
-    repeats = link_members(
-        members.select("bucket", "crowd", place),
-        store(lines.distinct()),
-        Similarity(matching.percent, matching.shingles),
+    bands = bands.where("bucket IS NOT NULL")
+    preview = bands.where(F.xxhash64("doc_id", "line_no") % _PREVIEW_ONE_IN == 0)
+    members = members_of(bands, crowds_by_sorting(bands, preview, _PREVIEW_ONE_IN))
+
+    line_id, place = _line_ids(members)
+    lines = store(_lines_at(texts, members).select(line_id, F.col("line").alias("text")).distinct())
+    members = members.select("bucket", "crowd", line_id)
+    # A bitmap costs as much as a set of shingles, so it pays only for a line that meets several.
+    busy = store(members.where(F.col("crowd") >= _BITMAP_CROWD).select("id").distinct())
+    busy_lines = lookup(lines, broadcast_if_small(busy), "id", "left_semi")
+    screen = partial(_hopeful, store(_bitmaps(busy_lines, matching), small_tasks), matching)
+    repeats = link_members(members, lines, Similarity(matching.percent, matching.shingles, screen))
+
+    repeats = repeats.select(*place).withColumnRenamed("line_no", "repeat_no")
+    numbers = signed.select("doc_id", "line_no").unionByName(repeats, allowMissingColumns=True)
+    kept = F.array_except(F.collect_list("line_no"), F.collect_list("repeat_no"))
+    # A document's lines lie in different tasks, so nothing is gained by listing them there first.
+    return numbers.repartition("doc_id").groupBy("doc_id").agg(kept.alias("_kept"))
+
+
+def _line_ids(places: DataFrame) -> tuple[Column, list[Column]]:
+    """An ``id`` that sorts like ``doc_id`` and ``line_no``, and the way back to these two.
+
+    It is one number if both fit into it, since Spark joins and aggregates structs slowly.
+    """
+    if isinstance(places.schema["doc_id"].dataType, IntegralType):
+        bounds = places.agg(F.min("doc_id"), F.max("doc_id"), F.max("line_no")).first()
+        *doc_bits, line_bits = ((bound or 0).bit_length() for bound in bounds)
+        if max(doc_bits) + line_bits < 64:
+            packed = F.shiftleft(F.col("doc_id").cast("long"), line_bits) + F.col("line_no")
+            return packed.alias("id"), [
+                F.shiftright("id", line_bits).alias("doc_id"),
+                F.col("id").bitwiseAND(2**line_bits - 1).cast("int").alias("line_no"),
+            ]
+    return F.struct("doc_id", "line_no").alias("id"), [F.col("id.doc_id"), F.col("id.line_no")]
+
+
+def _bitmaps(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``id`` with a bitmap in which every shingle of its ``text`` has set one bit.
+
+    Beside the ``words`` stand the number of bits that are ``on``, and the most shingles that can be
+    ``hidden`` behind the bit of another.
+    """
+    wide = F.col("wide")
+    shingles = (
+        lines.repartition("id")
+        .select("id", F.xxhash64("text").alias("digest"), F.encode("text", "UTF-32").alias("wide"))
+        .withColumn("starts", matching.starts(wide, _UTF32_BYTES))
+        .withColumn("size", F.size("starts"))
+        .withColumn("start", F.explode_outer("starts"))
+        .withColumn("hash", F.xxhash64(matching.shingle(wide, _UTF32_BYTES, F.col("start"))))
+        .withColumn("word_no", F.shiftrightunsigned("hash", 6) % _BITMAP_WORDS)
+    )
+    line = ["id", "digest", "size"]
+    words = shingles.groupBy(*line, "word_no").agg(
+        F.expr("bit_or(shiftleft(1L, int(hash & 63)))").alias("word")
+    )
+    in_order = (
+        F.bit_or(F.when(F.col("word_no") == number, F.col("word")).otherwise(0))
+        for number in range(_BITMAP_WORDS)
+    )
+    on = F.sum(F.bit_count("word"))
+    bitmap = F.struct(
+        F.array(*in_order).alias("words"), on.alias("on"), (F.col("size") - on).alias("hidden")
+    )
+    return words.groupBy(*line).agg(bitmap.alias("bitmap")).select("id", "bitmap")
+
+
+def _hopeful(bitmaps: DataFrame, matching: LineMatching, pairs: DataFrame) -> DataFrame:
+    """Leave out the pairs whose bitmaps prove that they do not match; no match is lost.
+
+    A bit that only one line has stands for a shingle that the other lacks (Sandes et al., "Bitmap
+    Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2020). At best, all
+    other shingles of one line are shared. A pair that lacks a bitmap stays.
+    """
+    ours, theirs = F.col("left_value"), F.col("right_value")
+    both = F.zip_with(ours.words, theirs.words, lambda one, two: F.bit_count(one.bitwiseAND(two)))
+    overlap = F.col("common") + F.least(ours.hidden, theirs.hidden)
+    union = overlap + ours.on + theirs.on - 2 * F.col("common")
+    return (
+        with_both_sides(pairs, bitmaps, "left")
+        .withColumn("common", _pinned(F.aggregate(both, F.lit(0), lambda so_far, n: so_far + n)))
+        .where(F.isnull("common") | (100 * overlap >= matching.percent * union))
+        .select("left", "right")
     )
-    return firsts.join(repeats.select("id.*"), ["doc_id", "line_no"], "left_anti")
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -181,27 +267,26 @@ def _signatures(
     def choice(first_bit: int, options: int) -> Column:
         return F.shiftright("hash", first_bit).bitwiseAND(0xFFF) % options
 
-    numbered = F.shiftleft("throw", 32).bitwiseOR(shingle_of(F.col("item")))
+    numbered = F.shiftleft("throw", 32).bitwiseOR(F.col("shingle"))
     lot = F.shiftrightunsigned("hash", 64 - _VALUE_BITS)
     thrown = (
         lines.withColumn("limit", _pinned((throws * 2**_VALUE_BITS).cast("long") - 1))
-        .withColumn("throw", F.explode(F.sequence(F.lit(0), F.shiftright("limit", _VALUE_BITS))))
+        .withColumn("throws", F.sequence(F.lit(0), F.shiftright("limit", _VALUE_BITS)))
         # For an inner explode Catalyst would compute the items again, to see whether there are any.
         .select("*", F.posexplode_outer("items").alias("item_no", "item"))
+        .withColumn("shingle", _pinned(shingle_of(F.col("item"))))
+        .withColumn("throw", F.explode_outer("throws"))
         .withColumn("hash", _pinned(F.xxhash64(numbered)))
         .withColumn("value", F.shiftleft("throw", _VALUE_BITS).bitwiseOR(lot))
         # The opening throw always competes, so that every line has a signature.
         .where("value <= limit OR (item_no = 0 AND throw = 0)")
-        .withColumns({"band": choice(0, matching.bands), "row": choice(12, matching.rows)})
+        .withColumn("band", choice(0, matching.bands))
+        .withColumn("rank", F.shiftleft(choice(12, matching.rows), 56).bitwiseOR(F.col("value")))
     )
     # The values of other rows rank behind a row's own, so they fill only a slot that is empty.
-    minima = [
-        F.min(F.shiftleft(F.col("row").bitwiseXOR(row), 56).bitwiseOR(F.col("value")))
-        for row in range(matching.rows)
-    ]
-    place = [F.max(name).alias(name) for name in ("doc_id", "line_no")]
-    bands = thrown.groupBy("high", "low", "band").agg(
-        *place,
+    minima = [F.min(F.col("rank").bitwiseXOR(row << 56)) for row in range(matching.rows)]
+    line = ["high", "low", "doc_id", "line_no"]
+    bands = thrown.groupBy(*line, "band").agg(
         sum((minimum < 1 << 56).cast("int") for minimum in minima).alias("filled"),
         F.xxhash64("band", *minima).alias("bucket"),
     )
@@ -210,7 +295,7 @@ def _signatures(
         for band in range(matching.bands)
     ]
     sparse = (slots - F.sum("filled")) * _SLOTS_PER_GAP > slots
-    signed = bands.groupBy("high", "low").agg(*place, sparse.alias("sparse"), *buckets)
+    signed = bands.groupBy(*line).agg(sparse.alias("sparse"), *buckets)
     return signed.drop("high", "low")
 
 
@@ -226,11 +311,13 @@ def _rebuilt(documents: DataFrame) -> DataFrame:
     filled = F.filter(numbers, lambda number: _is_filled(lines[number]))
     kept = F.when(F.col("doc_id").isNull(), numbers).otherwise(F.coalesce("_kept", F.array()))
     rows = computed_once(documents, _lines=F.split("text", "\n"))
-    rows = computed_once(rows, _filled=filled, _removed=F.array_except(filled, kept))
+    rows = rows.withColumn("_filled", filled)
+    rows = rows.withColumn("_removed", F.array_except("_filled", kept))
     staying = F.transform(F.array_except(numbers, "_removed"), lambda number: lines[number])
+    shortened = F.array_join(staying, "\n")
     return rows.withColumns(
         {
-            "text": F.array_join(staying, "\n"),
+            "text": F.when(F.array_size("_removed") > 0, shortened).otherwise(F.col("text")),
             "n_lines": F.zeroifnull(F.array_size("_filled")).cast("long"),
             "n_removed": F.zeroifnull(F.array_size("_removed")).cast("long"),
         }

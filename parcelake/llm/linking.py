@@ -23,9 +23,11 @@ from parcelake.llm.union_find import find_roots
 from parcelake.operators.joins import lookup
 from parcelake.session import fixed_partitions
 
-# These two decide how the work is done, not what is found.
+# These decide how the work is done, not what is found.
 SMALL_BUCKET = 16
 _WITNESSES = 16
+_SLICE_ROWS = 1 << 16
+_SLICES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -46,10 +48,53 @@ class Similarity:
 def shared_buckets(bands: DataFrame) -> DataFrame:
     """The rows of ``bands`` that are not alone in their ``bucket``, with its size as ``crowd``."""
     crowds = store(bands.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
+    return members_of(bands, crowds)
+
+
+def members_of(bands: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The rows of ``bands`` whose ``bucket`` is in the stored ``crowds``, with its ``crowd``."""
     # One narrow row a bucket spreads evenly, and hashing those saves sorting all the bands.
     return store(lookup(bands, broadcast_if_small(crowds, "shuffle_hash"), "bucket", "inner"))
 
 
+def crowds_by_sorting(bands: DataFrame, preview: DataFrame, one_in: int) -> DataFrame:
+    """Each ``bucket`` that several rows of ``bands`` have, with their exact number as ``crowd``.
+
+    Where nearly all buckets occur once, grouping by them would shuffle a row for each. Here they
+    travel in arrays, one for each slice of the hash values, and equal ones meet when it is sorted.
+
+    ``preview`` holds about one in ``one_in`` of the rows and has no bearing on the result. It sizes
+    the slices and reveals the large buckets, which are counted apart so that they swell no array.
+    """
+    seen = store(preview.groupBy("bucket").count())
+    large = store(seen.where("count > 1").select("bucket", F.col("bucket").alias("large")))
+    slices = (seen.agg(F.sum("count")).first()[0] or 0) * one_in // _SLICE_ROWS + 1
+    listed = F.collect_list(F.when(F.isnull("large"), F.col("bucket")))
+    repeats = (
+        lookup(bands.select("bucket"), broadcast_if_small(large), "bucket")
+        .groupBy(F.pmod("bucket", F.lit(slices)), "large")
+        .agg(F.count("large").alias("rows"), F.sort_array(listed).alias("sorted"))
+        .select("*", F.posexplode_outer("sorted").alias("at", "small"))
+        .where("rows > 1 OR small = get(sorted, at - 1)")
+    )
+    crowds = repeats.groupBy(F.coalesce("large", "small").alias("bucket")).agg(
+        F.greatest(F.max("rows"), F.count("*") + 1).alias("crowd")
+    )
+    # A task keeps its arrays in memory, so those on both sides of the shuffle get bounded input.
+    tasks = slices // _SLICES_PER_TASK + 1
+    bounded = {
+        "spark.sql.files.maxPartitionBytes": "16m",
+        "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_SLICE_ROWS),
+        # Operators that are not compiled together would copy an array for each of its elements.
+        "spark.sql.codegen.wholeStage": "true",
+    }
+    return store(crowds, bounded)
+
+
 def link_members(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``id`` that a chain of links joins to a smaller one, with the smallest as ``root``.
 
@@ -71,10 +116,10 @@ def link_members(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     return roots if more.isEmpty() else find_roots(roots.union(more))
 
 
-def with_both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
+def with_both_sides(pairs: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``left_value`` and ``right_value`` from a table of two columns, id and value."""
     for side in ("left", "right"):
-        pairs = lookup(pairs, values.toDF(side, f"{side}_value"), side, "inner")
+        pairs = lookup(pairs, values.toDF(side, f"{side}_value"), side, how)
     return pairs
 
 
