@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -19,7 +19,7 @@ from parcelake.llm.linking import (
     members_of,
     with_both_sides,
 )
-from parcelake.llm.tables import broadcast_if_small, computed_once, store
+from parcelake.llm.tables import broadcast_if_small, computed_once, frugal, store
 from parcelake.llm.text import let
 from parcelake.operators.joins import lookup
 from parcelake.scratch import scratch_scope
@@ -28,15 +28,22 @@ _BLANKS = " \t\x0b\x0c\r"
 _UTF32_BYTES = 4
 _THROWS_PER_SLOT = 4
 _VALUE_BITS = 40
+_CHOICE_BITS = 12
+_EMPTY = 2**63 - 1
 
 # About one slot in 55 stays empty by chance. Far more show that a line repeats its shingles.
 _SLOTS_PER_GAP = 15
 
 # These decide how the work is done, not what is found.
+_BLOCK_ITEMS = 8  # A power of two.
+_PARTS_PER_TASK = 8
 _PREVIEW_ONE_IN = 256
 _BITMAP_WORDS = 32
 _BITMAP_CROWD = 4
 
+# Buckets and lines hardly repeat, so a dictionary of them would be built only to be dropped.
+_PLAIN_FILES = {"parquet.enable.dictionary": "false"}
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -59,6 +66,10 @@ class LineMatching:
 
         return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
 
+    def count(self, chars: Column) -> Column:
+        """The number of shingles in a line of so many characters, repeated ones included."""
+        return F.greatest(chars - self.shingle_chars + 1, F.lit(1))
+
     def starts(self, wide: Column, char_bytes: int) -> Column:
         """The byte at which each shingle begins. A fixed width spares walking along the line."""
         last = F.greatest(F.length(wide) - self.shingle_chars * char_bytes + 1, F.lit(1))
@@ -77,7 +88,7 @@ def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatch
     an id are taken for copies of one document and lose the same lines.
     """
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    with scratch_scope(documents.sparkSession) as keep:
+    with scratch_scope(documents.sparkSession) as keep, frugal(texts.sparkSession, _PLAIN_FILES):
         kept = keep(store(_surviving_lines(texts, matching)))
     return _rebuilt(lookup(documents.drop("_kept"), broadcast_if_small(kept), "doc_id"))
 
@@ -92,25 +103,26 @@ def _trimmed(line: Column) -> Column:
     return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(F.ltrim(line, F.lit(_BLANKS)))
 
 
-def _small_tasks(spark: SparkSession) -> dict[str, str]:
-    """A task has a group for every line and band, and Spark's fast map holds one memory page."""
-    finer = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return {
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(finer),
+def _store_in_small_parts(rows: DataFrame) -> DataFrame:
+    """A part has a group for every line and band, and Spark's fast map holds one memory page.
+
+    A task works through several parts in turn, so that the table is not read from tiny files.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small_parts = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(_PARTS_PER_TASK * tasks),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
         "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
         "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
-        # Buckets hardly repeat, so a dictionary of them would be built only to be dropped.
-        "parquet.enable.dictionary": "false",
     }
+    return store(rows.coalesce(tasks), small_parts)
 
 
 def _surviving_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Each ``doc_id`` with the numbers of the lines that stay as ``_kept``, blank ones aside."""
-    small_tasks = _small_tasks(texts.sparkSession)
-    signed = store(_signed_by_length(_distinct_lines(_lines(texts)), matching), small_tasks)
+    signed = _store_in_small_parts(_signed_by_length(_distinct_lines(_lines(texts)), matching))
     repetitive = _distinct_lines(_lines_at(texts, signed.where("sparse")))
-    signed_again = store(_signed_by_set(repetitive, matching), small_tasks)
+    signed_again = _store_in_small_parts(_signed_by_set(repetitive, matching))
     signatures = signed.where("NOT sparse").union(signed_again)
     buckets = F.array(*(f"bucket_{band}" for band in range(matching.bands)))
     bands = signatures.select("doc_id", "line_no", F.explode(buckets).alias("bucket"))
@@ -118,13 +130,17 @@ def _surviving_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     preview = bands.where(F.xxhash64("doc_id", "line_no") % _PREVIEW_ONE_IN == 0)
     members = members_of(bands, crowds_by_sorting(bands, preview, _PREVIEW_ONE_IN))
 
-    line_id, place = _line_ids(members)
-    lines = store(_lines_at(texts, members).select(line_id, F.col("line").alias("text")).distinct())
+    candidates = store(members.groupBy("doc_id", "line_no").agg(F.max("crowd").alias("crowd")))
+    line_id, place = _line_ids(candidates)
+    lines = store(_lines_at(texts, candidates).select(line_id, F.col("line").alias("text")))
+    # Only rows that share a ``doc_id`` can have a line fetched twice.
+    if lines.count() > candidates.count():
+        lines = store(lines.distinct())
     members = members.select("bucket", "crowd", line_id)
     # A bitmap costs as much as a set of shingles, so it pays only for a line that meets several.
-    busy = store(members.where(F.col("crowd") >= _BITMAP_CROWD).select("id").distinct())
+    busy = store(candidates.where(F.col("crowd") >= _BITMAP_CROWD).select(line_id))
     busy_lines = lookup(lines, broadcast_if_small(busy), "id", "left_semi")
-    screen = partial(_hopeful, store(_bitmaps(busy_lines, matching), small_tasks), matching)
+    screen = partial(_hopeful, _store_in_small_parts(_bitmaps(busy_lines, matching)), matching)
     repeats = link_members(members, lines, Similarity(matching.percent, matching.shingles, screen))
 
     repeats = repeats.select(*place).withColumnRenamed("line_no", "repeat_no")
@@ -232,10 +248,15 @@ def _distinct_lines(lines: DataFrame) -> DataFrame:
 def _signed_by_length(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Sign the lines as if none repeated a shingle. That builds no sets and is compiled whole."""
     wide = F.col("wide")
-    lines = lines.withColumn("wide", F.encode("line", "UTF-32"))
+
+    def checksum(number: Column) -> Column:
+        start = F.shiftleft(number, _UTF32_BYTES.bit_length() - 1).bitwiseOR(1)
+        return F.crc32(matching.shingle(wide, _UTF32_BYTES, start))
+
     return _signatures(
-        lines.withColumn("items", matching.starts(wide, _UTF32_BYTES)),
-        lambda start: F.crc32(matching.shingle(wide, _UTF32_BYTES, start)),
+        lines.withColumn("wide", F.coalesce(F.encode("line", "UTF-32"), F.lit(b""))),
+        matching.count((F.length(wide) / _UTF32_BYTES).cast("int")),
+        checksum,
         matching,
     )
 
@@ -243,13 +264,13 @@ def _signed_by_length(lines: DataFrame, matching: LineMatching) -> DataFrame:
 def _signed_by_set(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Sign the distinct shingles, which fill the slots however often a line repeats them."""
     lines = lines.withColumn("items", matching.shingles(F.col("line"), F.crc32))
-    return _signatures(lines, lambda shingle: shingle, matching)
+    return _signatures(lines, F.size("items"), partial(F.get, "items"), matching)
 
 
 def _signatures(
-    lines: DataFrame, shingle_of: Callable[[Column], Column], matching: LineMatching
+    lines: DataFrame, items: Column, shingle_at: Callable[[Column], Column], matching: LineMatching
 ) -> DataFrame:
-    """Each line's ``bucket_<band>`` in every band of the MinHash signature of its ``items``.
+    """Each line's ``bucket_<band>`` in every band of the MinHash signature of so many ``items``.
 
     One hash throws a shingle into one slot of the signature, which keeps its minimum. A short line
     is thrown several times, so that few slots stay empty, and earlier throws win (Dahlgaard et
@@ -258,47 +279,88 @@ def _signatures(
     never what a filled one holds; a signature with too many gaps is ``sparse``. The lines are
     already partitioned by their hash, so the shingles are never shuffled.
 
-    ``shingle_of`` gives an item's shingle as a 32-bit checksum. That is cheap, and enough to find
-    candidates; they are verified on 64-bit hashes.
+    ``shingle_at`` gives the shingle of an item, counted from 0, as a 32-bit checksum. That is
+    cheap, and enough to find candidates; they are verified on 64-bit hashes.
     """
-    slots = matching.bands * matching.rows
-    throws = _THROWS_PER_SLOT * slots / F.size("items")
+    slots, rows = matching.bands * matching.rows, range(matching.rows)
+    minima = [F.col(f"minimum_{row}") for row in rows]
 
-    def choice(first_bit: int, options: int) -> Column:
-        return F.shiftright("hash", first_bit).bitwiseAND(0xFFF) % options
+    def ranked(row: int) -> Column:
+        """The values of other rows rank behind a row's own, so they fill only an empty slot."""
+        return reduce(F.least, (minima[other].bitwiseOR((row ^ other) << 56) for other in rows))
 
-    numbered = F.shiftleft("throw", 32).bitwiseOR(F.col("shingle"))
-    lot = F.shiftrightunsigned("hash", 64 - _VALUE_BITS)
-    thrown = (
-        lines.withColumn("limit", _pinned((throws * 2**_VALUE_BITS).cast("long") - 1))
-        .withColumn("throws", F.sequence(F.lit(0), F.shiftright("limit", _VALUE_BITS)))
-        # For an inner explode Catalyst would compute the items again, to see whether there are any.
-        .select("*", F.posexplode_outer("items").alias("item_no", "item"))
-        .withColumn("shingle", _pinned(shingle_of(F.col("item"))))
-        .withColumn("throw", F.explode_outer("throws"))
-        .withColumn("hash", _pinned(F.xxhash64(numbered)))
-        .withColumn("value", F.shiftleft("throw", _VALUE_BITS).bitwiseOR(lot))
-        # The opening throw always competes, so that every line has a signature.
-        .where("value <= limit OR (item_no = 0 AND throw = 0)")
-        .withColumn("band", choice(0, matching.bands))
-        .withColumn("rank", F.shiftleft(choice(12, matching.rows), 56).bitwiseOR(F.col("value")))
-    )
-    # The values of other rows rank behind a row's own, so they fill only a slot that is empty.
-    minima = [F.min(F.col("rank").bitwiseXOR(row << 56)) for row in range(matching.rows)]
-    line = ["high", "low", "doc_id", "line_no"]
-    bands = thrown.groupBy(*line, "band").agg(
-        sum((minimum < 1 << 56).cast("int") for minimum in minima).alias("filled"),
-        F.xxhash64("band", *minima).alias("bucket"),
+    filled = (F.shiftleft((minima[row] < _EMPTY).cast("long"), row) for row in rows)
+    bands = _minima(_throws(lines, items, shingle_at, slots), matching).withColumns(
+        {
+            "filled": F.bit_count(reduce(lambda so_far, bit: so_far.bitwiseOR(bit), filled)),
+            "bucket": F.xxhash64("band", *map(ranked, rows)),
+        }
     )
     buckets = [
         F.max(F.when(F.col("band") == band, F.col("bucket"))).alias(f"bucket_{band}")
         for band in range(matching.bands)
     ]
     sparse = (slots - F.sum("filled")) * _SLOTS_PER_GAP > slots
-    signed = bands.groupBy(*line).agg(sparse.alias("sparse"), *buckets)
+    signed = bands.groupBy("high", "low", "doc_id", "line_no").agg(sparse.alias("sparse"), *buckets)
     return signed.drop("high", "low")
 
 
+def _throws(
+    lines: DataFrame, items: Column, shingle_at: Callable[[Column], Column], slots: int
+) -> DataFrame:
+    """A row with the ``hash`` and ``value`` of each throw that is low enough to compete.
+
+    Items are hashed in blocks, which lets the processor work on several at once. A line's last
+    block repeats its last item, and that changes no minimum.
+    """
+    limit = (_THROWS_PER_SLOT * slots / items * 2**_VALUE_BITS).cast("long") - 1
+    block = {
+        f"shingle_{at}": _pinned(shingle_at(F.least(F.col("first").bitwiseOR(at), "last")))
+        for at in range(_BLOCK_ITEMS)
+    }
+    hashes = (F.xxhash64(F.shiftleft("throw", 32).bitwiseOR(F.col(name))) for name in block)
+    lot = F.shiftrightunsigned("hash", 64 - _VALUE_BITS)
+    return (
+        lines.withColumns({"last": _pinned(items - 1), "limit": _pinned(F.zeroifnull(limit))})
+        .withColumn("throws", F.sequence(F.lit(0), F.shiftright("limit", _VALUE_BITS)))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_BLOCK_ITEMS))))
+        .withColumns(block)
+        # For an inner explode Catalyst would compute them again, to see whether there are any.
+        .withColumn("throw", F.explode_outer("throws"))
+        .withColumn("throw", F.zeroifnull("throw"))
+        .select("*", F.posexplode(F.array(*hashes)).alias("at", "hash"))
+        .withColumn("value", F.shiftleft("throw", _VALUE_BITS).bitwiseOR(lot))
+        # The opening throw always competes, so that every line has a signature.
+        .where("value <= limit OR (first = 0 AND at = 0 AND throw = 0)")
+    )
+
+
+def _minima(throws: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line and ``band`` with the lowest value in each slot, or ``_EMPTY``: ``minimum_<row>``.
+
+    This runs for every throw, so it uses bit operations. Arithmetic would be checked for overflow,
+    and a ``when`` would branch at random.
+    """
+    choice_mask = 2**_CHOICE_BITS - 1
+    band = F.col("hash").bitwiseAND(choice_mask) % matching.bands
+    own_row = F.shiftright("hash", _CHOICE_BITS).bitwiseAND(choice_mask) % matching.rows
+    other_rows = F.bitwise_not(F.call_function("shiftleft", F.lit(1).cast("long"), own_row))
+    # Every key is hashed and compared, so a line's number and its band share one.
+    line_band = F.shiftleft(F.col("line_no").cast("long"), _CHOICE_BITS).bitwiseOR(band)
+
+    def minimum(row: int) -> Column:
+        empty_if_other = F.shiftright(F.shiftleft("other_rows", 63 - row), 63).bitwiseAND(_EMPTY)
+        return F.min(F.col("value").bitwiseOR(empty_if_other)).alias(f"minimum_{row}")
+
+    return (
+        throws.withColumns({"line_band": line_band, "other_rows": other_rows})
+        .groupBy("high", "low", "doc_id", "line_band")
+        .agg(*map(minimum, range(matching.rows)))
+        .withColumn("line_no", F.shiftright("line_band", _CHOICE_BITS).cast("int"))
+        .withColumn("band", F.col("line_band").bitwiseAND(choice_mask))
+    )
+
+
 def _pinned(number: Column) -> Column:
     """The same number, in a form that Catalyst does not compute again for a later filter."""
     return number.bitwiseOR(F.spark_partition_id().bitwiseAND(0))

@@ -69,11 +69,11 @@ def crowds_by_sorting(bands: DataFrame, preview: DataFrame, one_in: int) -> Data
     seen = store(preview.groupBy("bucket").count())
     large = store(seen.where("count > 1").select("bucket", F.col("bucket").alias("large")))
     slices = (seen.agg(F.sum("count")).first()[0] or 0) * one_in // _SLICE_ROWS + 1
-    listed = F.collect_list(F.when(F.isnull("large"), F.col("bucket")))
     repeats = (
         lookup(bands.select("bucket"), broadcast_if_small(large), "bucket")
+        .withColumn("listed", F.when(F.isnull("large"), F.col("bucket")))
         .groupBy(F.pmod("bucket", F.lit(slices)), "large")
-        .agg(F.count("large").alias("rows"), F.sort_array(listed).alias("sorted"))
+        .agg(F.count("large").alias("rows"), F.sort_array(F.collect_list("listed")).alias("sorted"))
         .select("*", F.posexplode_outer("sorted").alias("at", "small"))
         .where("rows > 1 OR small = get(sorted, at - 1)")
     )
@@ -146,15 +146,21 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    """A text that meets many others in its buckets is the likeliest to be similar to them."""
+    """A text that meets many others in its buckets is the likeliest to be similar to them.
+
+    A bucket of two is one pair whichever is its centre, so it stays out of the joins.
+    """
+    couples = members.where("crowd = 2").groupBy("bucket")
+    couples = couples.agg(F.max("id").alias("id"), F.min("id").alias("centre"))
     reach = members.groupBy("id").agg(F.sum("crowd").alias("reach"))
+    several = members.where("crowd > 2").select("bucket", "id")
     centres = (
-        lookup(members, reach, "id", "inner")
+        lookup(several, reach, "id", "inner")
         .groupBy("bucket")
         .agg(F.min(F.struct(-F.col("reach"), "id"))["id"].alias("centre"))
     )
-    others = lookup(members, centres, "bucket", "inner").where("id != centre")
-    return _as_pairs(others, "id", "centre").distinct()
+    others = lookup(several, centres, "bucket", "inner").unionByName(couples)
+    return _as_pairs(others.where("id != centre"), "id", "centre").distinct()
 
 
 def _contested(entries: DataFrame) -> DataFrame:

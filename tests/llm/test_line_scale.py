@@ -4,7 +4,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from parcelake.llm import fuzzy_lines, linking
+from parcelake.llm import fuzzy_lines, linking, tables
 from tests.llm.corpus import DOCUMENTS, edited, frame, prose, shingles
 from tests.support import assert_same_rows, settings, shuffled_by
 
@@ -23,6 +23,35 @@ def test_lines_that_match_nothing_are_not_shuffled_once_for_every_band(spark):
     assert shuffled_by(spark, job)["rows"] < 6 * len(texts)
 
 
+def test_signatures_are_stored_in_no_more_files_than_shuffle_partitions(spark, monkeypatch):
+    files, materialize = [], tables.materialize
+
+    def counting(rows):
+        table = materialize(rows)
+        if "bucket_0" in table.columns:
+            files.append(len(table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(tables, "materialize", counting)
+    documents = frame(spark, DOCUMENTS, [(i, prose(i, 9)) for i in range(300)])
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": "1000",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    }
+    with settings(spark, as_if_large):
+        fuzzy_lines.drop_repeated_lines(documents)
+    assert 1 < max(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_buckets_of_two_are_paired_without_looking_for_a_centre(spark):
+    couples = [(i // 2 * 6 + band, 2, i) for i in range(400) for band in range(6)]
+    rows = [*couples, (-1, 3, 500), (-1, 3, 7), (-1, 3, -5), (-2, 2, 9), (-2, 2, 9)]
+    members = frame(spark, pa.schema(dict.fromkeys(["bucket", "crowd", "id"], pa.int64())), rows)
+    expected = [(i, i + 1) for i in range(0, 400, 2)] + [(-5, 7), (7, 500)]
+    assert_same_rows(linking._pairs_with_centres(members), expected)
+    assert shuffled_by(spark, lambda: linking._pairs_with_centres(members))["rows"] < 2 * len(rows)
+
+
 @pytest.mark.parametrize("previewed", [0, 40, 5000])
 def test_crowds_are_exact_whatever_the_preview_shows(spark, previewed):
     chance = random.Random(6)

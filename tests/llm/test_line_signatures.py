@@ -1,8 +1,11 @@
 import random
+import zlib
+
+import pytest
 
 from parcelake.llm import fuzzy_lines
 from tests.llm.corpus import DOCUMENTS, frame
-from tests.support import final_plan
+from tests.support import assert_same_rows, final_plan
 
 
 def test_only_repetitive_lines_need_their_set_of_shingles_to_be_signed(spark):
@@ -20,3 +23,52 @@ def test_only_repetitive_lines_need_their_set_of_shingles_to_be_signed(spark):
     for row in settled:
         shared = set(row[-matching.bands :]) & set(by_set[row.doc_id][-matching.bands :])
         assert row.doc_id < len(plain) and len(shared) >= matching.bands - 1
+
+
+def xxhash64(*numbers):
+    """Spark's ``xxhash64`` of long integers."""
+    p1, p2, p3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+    p4, p5, mask = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5, 2**64 - 1
+
+    def rotated(value, bits):
+        return (value << bits | (value & mask) >> 64 - bits) & mask
+
+    state = 42
+    for number in numbers:
+        state = rotated(state + p5 + 8 ^ rotated(number * p2, 31) * p1, 27) * p1 + p4 & mask
+        for bits, factor in (33, p2), (29, p3), (32, 1):
+            state = (state ^ state >> bits) * factor & mask
+    return state - (state >> 63 << 64)
+
+
+def plain_signature(line, bands, rows):
+    """Whether the line is sparse, and its buckets, found one throw at a time."""
+    items = [line[at : at + 8].encode("utf-32-be") for at in range(max(len(line) - 7, 1))]
+    limit, thrown = int(4 * bands * rows / len(items) * 2**40) - 1, [[] for _ in range(bands)]
+    for at, item in enumerate(items):
+        for throw in range((limit >> 40) + 1):
+            bits = xxhash64(throw << 32 | zlib.crc32(item)) % 2**64
+            value = throw << 40 | bits >> 24
+            if value <= limit or at == throw == 0:
+                thrown[bits % 4096 % bands].append(((bits >> 12) % 4096 % rows, value))
+
+    def bucket(band):
+        ranks = ([(row ^ hit) << 56 | value for hit, value in thrown[band]] for row in range(rows))
+        return xxhash64(band, *map(min, ranks)) if thrown[band] else None
+
+    gaps = bands * rows - sum(len(dict(hits)) for hits in thrown)
+    return gaps * 15 > bands * rows, *map(bucket, range(bands))
+
+
+@pytest.mark.parametrize("bands, rows", [(12, 5), (3, 1)])
+def test_signatures_do_not_depend_on_where_a_block_of_shingles_ends(spark, bands, rows):
+    # Junk lines, made up for the test.
+    chance, matching = random.Random(7), fuzzy_lines.LineMatching(bands=bands, rows=rows)
+    lengths = [*range(1, 34), *range(244, 250), 3000]
+    texts = ["".join(chance.choices("abcdefghijklé語𝄞", k=k)) for k in lengths]
+    texts += [text * 200 for text in texts[:12]]
+    lines = fuzzy_lines._lines(frame(spark, DOCUMENTS, enumerate(texts)))
+    assert_same_rows(
+        fuzzy_lines._signed_by_length(fuzzy_lines._distinct_lines(lines), matching),
+        [(doc_id, 0, *plain_signature(text, bands, rows)) for doc_id, text in enumerate(texts)],
+    )
